@@ -1,0 +1,32 @@
+"""Weekly price, macro and search-interest series against their reference SQL."""
+
+import pytest
+
+from tests.compare import assert_frames_match, duck
+from weekcast.plans import reference_sql
+from weekcast.plans import weekly as W
+
+CASES = [
+    ("dedup_bars_keep_last", W.dedup_bars_job, ["symbol", "ts"]),
+    ("daily_ohlcv", W.daily_ohlcv_job, ["symbol", "date"]),
+    ("parse_search_exports", W.parse_search_exports_job, ["export_id", "month"]),
+    ("weekly_close_prices", W.weekly_close_prices_job, ["symbol", "week"]),
+    ("weekly_mean_close", W.weekly_mean_close_job, ["symbol", "week"]),
+    ("weekly_ohlcv_bars", W.weekly_ohlcv_bars_job, ["symbol", "week"]),
+    ("microstructure_table", W.microstructure_table_job, ["symbol", "week"]),
+    ("weekly_gap_report", W.weekly_gap_report_job, ["symbol"]),
+    ("weekly_macro_series", W.weekly_macro_series_job, ["name", "week"]),
+    ("forward_fill_macro", W.forward_fill_macro_job, ["name", "week"]),
+    ("upsample_monthly_asof", W.upsample_monthly_asof_job, ["series_code", "week"]),
+    ("point_in_time_macro_weekly", W.point_in_time_macro_weekly_job, ["name", "week"]),
+    ("weekly_search_interest", W.weekly_search_interest_job, ["security_id", "week"]),
+]
+
+
+@pytest.mark.parametrize("name,job,keys", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, job, keys, scale):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    expected = duck(root, reference_sql.load(name))
+    assert_frames_match(job(spark, root), expected, keys)
