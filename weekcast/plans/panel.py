@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from weekcast.operators.align import align_on_keys
 from weekcast.operators.windows import forward_fill
 from weekcast.plans.assets import assets, benchmark_series
-from weekcast.plans.weekly import (DEFAULT_START, microstructure_table, weekly_close_prices,
-                                   weekly_macro_series, weekly_search_interest)
+from weekcast.plans.weekly import (DEFAULT_START, add_microstructure, closes_from_current, current_bars,
+                                   ohlcv_from_current, weekly_close_prices, weekly_macro_series,
+                                   weekly_search_interest)
+from weekcast.sources.bars import OHLCV_FIELDS, require_columns
 from weekcast.session import fresh_run_dir
 from weekcast.sources.stages import StageStore
 from weekcast.sources.tables import Tables
@@ -47,14 +49,14 @@ def macro_block(weekly_macro: DataFrame, last=MACRO_LAST, filled=MACRO_FILLED) -
 
 def asset_sources(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame,
                   securities: DataFrame) -> list[DataFrame]:
-    """Per-asset weekly sources, each unique on (security_id, week) and carrying the symbol."""
+    """Per-asset weekly sources, each unique on (security_id, week)."""
     a = assets(securities)
-    price = weekly.join(a, "symbol").select("security_id", "symbol", "week", F.col("close").alias("price"))
+    price = weekly.join(a, "symbol").select("security_id", "week", F.col("close").alias("price"))
     bench = (benchmark_series(weekly, a).join(a, "benchmark_symbol")
-             .select("security_id", "symbol", "week", F.col("close").alias("bench")))
-    gt = search_weekly.join(a, "security_id").select("security_id", "symbol", "week", "gt_interest")
+             .select("security_id", "week", F.col("close").alias("bench")))
+    gt = search_weekly.join(a, "security_id").select("security_id", "week", "gt_interest")
     m = (micro.join(a, "symbol")
-              .select("security_id", "symbol", F.date_add("week", 3).alias("week"),
+              .select("security_id", F.date_add("week", 3).alias("week"),
                       *[F.col(k).alias(v) for k, v in MICRO_COLUMNS.items()]))
     return [price, bench, gt, m]
 
@@ -65,6 +67,7 @@ def aligned_panel(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame,
     merged = align_on_keys(asset_sources(weekly, micro, search_weekly, securities), ["security_id", "week"])
     macro = macro_block(weekly_macro)
     out = merged.join(F.broadcast(macro), "week", "left")
+    out = out.join(assets(securities).select("security_id", "symbol"), "security_id", "left")
     return out.select(*PANEL_COLUMNS)
 
 
@@ -75,9 +78,11 @@ def complete_rows(aligned: DataFrame) -> DataFrame:
 def panel_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
     bars = t.bars()
+    require_columns(bars, OHLCV_FIELDS)
+    current = current_bars(bars, DEFAULT_START)
     return {
-        "weekly": weekly_close_prices(bars, DEFAULT_START),
-        "micro": microstructure_table(bars, DEFAULT_START),
+        "weekly": closes_from_current(current),
+        "micro": add_microstructure(ohlcv_from_current(current)),
         "search_weekly": weekly_search_interest(t.search_exports()),
         "securities": t.securities(),
         "weekly_macro": weekly_macro_series(t.macro_observations(), t.macro_catalog(), DEFAULT_START),

@@ -34,11 +34,28 @@ SYMBOL = ["symbol"]
 
 # ---------------------------------------------------------------- prices
 
+PANEL_BAR_FIELDS = ["adj_close", *B.OHLCV_FIELDS]
+
+
+def current_bars(bars: DataFrame, start: str | None = DEFAULT_START, values=PANEL_BAR_FIELDS) -> DataFrame:
+    """Current delivery of each (symbol, ts) from ``start``: the one shared de-duplication pass."""
+    return B.current_values(B.since(bars, start), values)
+
+
+def closes_from_current(current: DataFrame) -> DataFrame:
+    """(symbol, week, close) from current bars: adjusted close of the week's latest bar that has one."""
+    return resample_weekly(current.select("symbol", "ts", "adj_close"), SYMBOL, "ts",
+                           {"adj_close": "last"}, day="MON").withColumnRenamed("adj_close", "close")
+
+
+def ohlcv_from_current(current: DataFrame) -> DataFrame:
+    """Saturday-to-Friday OHLCV bars from current bars."""
+    return ohlcv_bars(current.select("symbol", "ts", *B.OHLCV_FIELDS), SYMBOL, "ts", day="FRI")
+
+
 def weekly_close_prices(bars: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """(symbol, week, close): adjusted close of the week's latest bar that has one."""
-    current = B.current_values(B.since(bars, start), ["adj_close"])
-    return resample_weekly(current, SYMBOL, "ts", {"adj_close": "last"}, day="MON") \
-        .withColumnRenamed("adj_close", "close")
+    return closes_from_current(current_bars(bars, start, ["adj_close"]))
 
 
 def weekly_mean_close(bars: DataFrame, start: str | None = None) -> DataFrame:
@@ -51,8 +68,7 @@ def weekly_mean_close(bars: DataFrame, start: str | None = None) -> DataFrame:
 def weekly_ohlcv(bars: DataFrame, start: str | None = None) -> DataFrame:
     """(symbol, week, open, high, low, close, volume) on Saturday-to-Friday weeks."""
     B.require_columns(bars, B.OHLCV_FIELDS)
-    current = B.current_values(B.since(bars, start), B.OHLCV_FIELDS)
-    return ohlcv_bars(current, SYMBOL, "ts", day="FRI")
+    return ohlcv_from_current(current_bars(bars, start, B.OHLCV_FIELDS))
 
 
 def add_microstructure(weekly: DataFrame, keys=("symbol",), order: str = "week",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import importlib
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -63,3 +65,13 @@ def output_root(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks() -> None:
+    """Serialise this package's Python functions by value into the tasks that run them.
+
+    Executors then need only PySpark, NumPy and pandas, not an installed copy
+    of this package, for the few operators that run Python (the per-fold solve,
+    custom estimators and micro-batch handlers).
+    """
+    cloudpickle.register_pickle_by_value(importlib.import_module("weekcast"))
