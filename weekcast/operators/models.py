@@ -62,13 +62,14 @@ def _pairs(p: int) -> list[tuple[int, int]]:
 
 def fold_moments(numbered: DataFrame, keys: Sequence[str], features: Sequence[str], target: str,
                  T: int = 228, H: int = 4, expanding: bool = False, folds: bool = True,
-                 final: bool = False) -> DataFrame:
+                 final: bool = False, every_key: bool = False) -> DataFrame:
     """Per (keys, fold): count, sums and cross-products of the conditioned training rows.
 
     ``numbered`` carries ``_row`` and ``_n`` (see ``number_rows``) and must be
     partitioned by ``keys`` (it is, after any window over the keys); the two
     aggregations below then run without another shuffle.  ``final`` adds a
-    fold ``-1`` holding every row of keys that have at least one fold.
+    fold ``-1`` holding every row of keys that have at least one fold
+    (of every key when ``every_key``).
     """
     keys, p = list(keys), len(features)
     whole = Window.partitionBy(*keys)
@@ -109,7 +110,8 @@ def fold_moments(numbered: DataFrame, keys: Sequence[str], features: Sequence[st
         lo, hi = train_fold_range(start, n, T, H, expanding, size=g)
         parts.append(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>")))
     if final:
-        parts.append(F.when(fold_count(n, T, H) > 0, F.array(F.lit(FINAL_FOLD)))
+        has_rows = F.lit(True) if every_key else fold_count(n, T, H) > 0
+        parts.append(F.when(has_rows, F.array(F.lit(FINAL_FOLD)))
                       .otherwise(F.array().cast("array<int>")))
     member = parts[0] if len(parts) == 1 else F.concat(*parts)
     expanded = blocks.select("*", F.explode(member).alias("fold"))
@@ -150,6 +152,29 @@ def standardization(moments: DataFrame, keys: Sequence[str], features: Sequence[
     return moments.select(*keys, "fold", F.inline(F.array(*entries)))
 
 
+def correlations(moments: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """(keys, feature_a, feature_b, abs_corr, ia, ib) from moments of complete rows.
+
+    NULL with fewer than two rows or when either feature is constant.  Valid
+    when every row has all features (pairwise and full-sample correlations then
+    coincide); ``diagnostics.correlation_matrix`` handles rows with gaps.
+    """
+    m = F.col("_m")
+    entries = []
+    for i, a in enumerate(features):
+        for j in range(i + 1, len(features)):
+            b = features[j]
+            ma, mb = F.col(f"_s{i}") / m, F.col(f"_s{j}") / m
+            cov = F.col(f"_q{i}_{j}") / m - ma * mb
+            va = F.col(f"_q{i}_{i}") / m - ma * ma
+            vb = F.col(f"_q{j}_{j}") / m - mb * mb
+            live = (m >= 2) & (F.col(f"_lo{i}") != F.col(f"_hi{i}")) & (F.col(f"_lo{j}") != F.col(f"_hi{j}"))
+            corr = F.when(live, F.least(F.abs(cov / F.sqrt(va * vb)), F.lit(1.0)))
+            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                                    corr.alias("abs_corr"), F.lit(i).alias("ia"), F.lit(j).alias("ib")))
+    return moments.select(*keys, F.inline(F.array(*entries)))
+
+
 # ----------------------------------------------------------------------------- solve
 
 def _lasso(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-13, max_sweeps: int = 100000) -> np.ndarray:

@@ -88,10 +88,15 @@ def null_rows_report(before_drop: DataFrame, warmup: int = WARMUP_ROWS) -> DataF
 
 
 def run_features_stage(store: StageStore, specs=FEATURE_SPECS, panel_version: str | None = None) -> DataFrame:
-    """Read the latest complete panel (or a pinned one), write reports and a new feature snapshot."""
+    """Read the latest complete panel (or a pinned one), write reports and a new feature snapshot.
+
+    The feature rows before the complete-row filter are written once
+    (``features_all``); the null reports and the feature table are read from
+    that snapshot, so the window pipeline runs a single time.
+    """
     validate_specs(specs)
     panel = store.read("preprocessing", panel_version)
-    before = features_before_drop(panel, specs)
+    before = store.write_and_read(features_before_drop(panel, specs), "features_all")
     store.write(feature_null_counts(before), "feature_null_counts")
     store.write(null_rows_report(before), "null_rows_report")
     return store.write_and_read(before.na.drop("any"), "features")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from weekcast.operators.estimators import StandardizedRidge
 from weekcast.operators.models import model_spec
 from weekcast.plans import training as TR
-from weekcast.plans.features import features_before_drop
 from weekcast.plans.run import ForecastRun
 from weekcast.session import fresh_run_dir
 def features_table(spark, root: str) -> DataFrame:
@@ -106,5 +105,5 @@ def custom_estimator_walk_forward_job(spark, root):
 def latest_week_forecast_job(spark, root):
     run = ForecastRun(spark, root, fresh_run_dir(spark, "latest_week_forecast"))
     run.ensure_features()
-    before = features_before_drop(run.store.read("preprocessing"))
+    before = run.store.read("features_all")
     return TR.latest_week_forecast(before, TR.final_model_fit(run.store.read("features")))

@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekcast.operators.diagnostics import correlation_matrix, top_correlated_pairs
+from weekcast.operators.diagnostics import top_correlated_pairs
 from weekcast.operators.estimators import walk_forward_custom
 from weekcast.operators.folds import COUNT, ROW, assign_folds, cutoff_rows, fold_count, number_rows, test_fold
-from weekcast.operators.models import (FINAL_FOLD, fold_moments, model_spec, prediction, regression_metrics,
-                                       solve_folds, standardization)
+from weekcast.operators.models import (FINAL_FOLD, correlations, fold_moments, model_spec, prediction,
+                                       regression_metrics, solve_folds, standardization)
 
 KEYS = ["security_id"]
 ORDER = "week"
@@ -153,12 +153,24 @@ def rank_coefficients(final: DataFrame) -> DataFrame:
     return long.withColumn("rank", F.row_number().over(w)).select(*KEYS, "rank", "feature", "coefficient")
 
 
+def correlation_table(features: DataFrame) -> DataFrame:
+    """Feature-pair correlations per asset.
+
+    Feature rows are complete by construction (``build_features`` drops every
+    row with a null), so the correlations come from the same plain-sum moments
+    as the fits.  For tables with gaps use ``diagnostics.correlation_matrix``.
+    """
+    moments = fold_moments(numbered(features), KEYS, MODEL_FEATURES, TARGET, folds=False, final=True,
+                           every_key=True)
+    return correlations(moments, KEYS, MODEL_FEATURES)
+
+
 def feature_correlations(features: DataFrame) -> DataFrame:
-    return correlation_matrix(features, KEYS, MODEL_FEATURES).select(*KEYS, "feature_a", "feature_b", "abs_corr")
+    return correlation_table(features).select(*KEYS, "feature_a", "feature_b", "abs_corr")
 
 
 def top_pairs(features: DataFrame, top_n: int = 10) -> DataFrame:
-    return top_correlated_pairs(correlation_matrix(features, KEYS, MODEL_FEATURES), KEYS, top_n)
+    return top_correlated_pairs(correlation_table(features), KEYS, top_n)
 
 
 def latest_week_forecast(before_drop: DataFrame, final: DataFrame) -> DataFrame:
