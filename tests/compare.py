@@ -18,6 +18,10 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if hasattr(v, "tolist") and not isinstance(v, (float, int)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -31,6 +35,9 @@ def _norm(v):
 
 def _close(a, b, rel=1e-9, abs_=1e-12):
     a, b = _norm(a), _norm(b)
+    if isinstance(a, list) or isinstance(b, list):
+        return isinstance(a, list) and isinstance(b, list) and len(a) == len(b) and \
+            all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
