@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame
 from weekcast.operators.estimators import StandardizedRidge
 from weekcast.operators.models import model_spec
 from weekcast.plans import training as TR
+from weekcast.plans.features import build_features
+from weekcast.plans.panel import build_panel, panel_inputs
 from weekcast.plans.run import ForecastRun
+from weekcast.sources.stages import StageStore
 from weekcast.session import fresh_run_dir
 def features_table(spark, root: str) -> DataFrame:
-    """The feature table of the landed tables in ``root``, written once and read back."""
-    run = ForecastRun(spark, root, fresh_run_dir(spark, "features"))
-    run.ensure_features()
-    return run.store.read("features")
+    """The feature table of the landed tables in ``root``, written once and read back.
+
+    Panel and features run as one plan (no intermediate snapshot or reports);
+    the written table is the starting point of the model job's several branches.
+    """
+    store = StageStore(spark, fresh_run_dir(spark, "features"))
+    panel = build_panel(panel_inputs(spark, root))
+    return store.write_and_read(build_features(panel), "features")
 
 
 def walk_forward_folds_job(spark, root):

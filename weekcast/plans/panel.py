@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from weekcast.operators.align import align_on_keys
 from weekcast.operators.windows import forward_fill
 from weekcast.plans.assets import assets, benchmark_series
-from weekcast.plans.weekly import (DEFAULT_START, add_microstructure, closes_from_current, current_bars,
-                                   ohlcv_from_current, weekly_close_prices, weekly_macro_series,
-                                   weekly_search_interest)
+from weekcast.plans.weekly import (DEFAULT_START, add_microstructure, current_bars, weekly_close_prices,
+                                   weekly_closes_and_bars, weekly_macro_series, weekly_search_interest)
 from weekcast.sources.bars import OHLCV_FIELDS, require_columns
 from weekcast.session import fresh_run_dir
 from weekcast.sources.stages import StageStore
@@ -79,10 +78,10 @@ def panel_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
     bars = t.bars()
     require_columns(bars, OHLCV_FIELDS)
-    current = current_bars(bars, DEFAULT_START)
+    closes, weekly_bars = weekly_closes_and_bars(current_bars(bars, DEFAULT_START))
     return {
-        "weekly": closes_from_current(current),
-        "micro": add_microstructure(ohlcv_from_current(current)),
+        "weekly": closes,
+        "micro": add_microstructure(weekly_bars),
         "search_weekly": weekly_search_interest(t.search_exports()),
         "securities": t.securities(),
         "weekly_macro": weekly_macro_series(t.macro_observations(), t.macro_catalog(), DEFAULT_START),

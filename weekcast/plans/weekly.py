@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekcast.functions.calendar import monday_on_or_after
+from weekcast.functions.calendar import week_ending
 from weekcast.functions.columns import nan_to_null, safe_div
 from weekcast.operators.asof import upsample_asof
 from weekcast.operators.resample import fill_calendar, ohlcv_bars, resample_weekly
 from weekcast.operators.windows import forward_fill, pct_change, rolling_std_col
-from weekcast.session import fresh_run_dir
+from weekcast.session import fresh_run_dir, shared_dir
 from weekcast.sources import bars as B
 from weekcast.sources import macro as M
 from weekcast.sources import search as S
@@ -53,6 +53,55 @@ def ohlcv_from_current(current: DataFrame) -> DataFrame:
     return ohlcv_bars(current.select("symbol", "ts", *B.OHLCV_FIELDS), SYMBOL, "ts", day="FRI")
 
 
+def subweek_bars(current: DataFrame) -> DataFrame:
+    """Current bars reduced per (symbol, Monday week, Friday week).
+
+    Every bar belongs to one Monday week and one Friday week, so these rows
+    carry everything both calendars need, including the timestamps that order
+    first and last values in the roll-ups.  A partial aggregation: a hot symbol
+    is combined map-side.
+    """
+    ts = F.col("ts")
+    has = lambda c: F.when(F.col(c).isNotNull(), ts)
+    return (current.withColumns({"_mon": week_ending("ts", "MON"), "_fri": week_ending("ts", "FRI")})
+                   .groupBy("symbol", "_mon", "_fri")
+                   .agg(F.max_by("adj_close", has("adj_close")).alias("adj_close"),
+                        F.max(has("adj_close")).alias("_adj_ts"),
+                        F.min_by("open", has("open")).alias("open"), F.min(has("open")).alias("_open_ts"),
+                        F.max("high").alias("high"), F.min("low").alias("low"),
+                        F.max_by("close", has("close")).alias("close"), F.max(has("close")).alias("_close_ts"),
+                        F.sum("volume").alias("volume")))
+
+
+def closes_from_subweeks(sub: DataFrame) -> DataFrame:
+    closes = (sub.groupBy("symbol", F.col("_mon").alias("week"))
+                 .agg(F.max_by("adj_close", F.col("_adj_ts")).alias("close")))
+    return fill_calendar(closes, SYMBOL, "week", 7)
+
+
+def ohlcv_from_subweeks(sub: DataFrame) -> DataFrame:
+    bars = (sub.groupBy("symbol", F.col("_fri").alias("week"))
+               .agg(F.min_by("open", F.col("_open_ts")).alias("open"), F.max("high").alias("high"),
+                    F.min("low").alias("low"), F.max_by("close", F.col("_close_ts")).alias("close"),
+                    F.sum("volume").alias("volume")))
+    bars = fill_calendar(bars, SYMBOL, "week", 7, zero_cols=["volume"])
+    return bars.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0)).cast("bigint"))
+
+
+def weekly_closes_and_bars(current: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Monday-week closes and Friday-week OHLCV bars from one pass over the current bars.
+
+    With ``materialize`` the sub-week rows are checkpointed to the session's
+    checkpoint folder, so the bars are scanned and shuffled once even though
+    both calendars (and the benchmark side of every asset) read them.
+    """
+    sub = subweek_bars(current)
+    if materialize:
+        shared_dir(current.sparkSession)
+        sub = sub.checkpoint(eager=True)
+    return closes_from_subweeks(sub), ohlcv_from_subweeks(sub)
+
+
 def weekly_close_prices(bars: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """(symbol, week, close): adjusted close of the week's latest bar that has one."""
     return closes_from_current(current_bars(bars, start, ["adj_close"]))
