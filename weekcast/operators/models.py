@@ -97,6 +97,7 @@ def fold_moments(numbered: DataFrame, keys: Sequence[str], features: Sequence[st
     for j, c in enumerate(features):
         extremes[f"_lo{j}"] = F.min(c)
         extremes[f"_hi{j}"] = F.max(c)
+    # Per-key constants ride along as max aggregates, so no second branch (and shuffle) is needed.
     consts = {f"_g{j}": F.max(f"_g{j}") for j in range(p + 1)}
     consts.update({f"_d{j}": F.max(f"_d{j}") for j in range(p + 1)})
     consts[COUNT] = F.max(COUNT)
