@@ -61,16 +61,16 @@ def export_terms(lines: DataFrame) -> DataFrame:
 def parse_search_exports(lines: DataFrame) -> DataFrame:
     """One row per export and month: (export_id, security_id, term, month, gt_interest).
 
-    A month given twice takes the line with the greater line_no.  Lines are
-    partitioned once by export_id; the month aggregation and the header join
-    both reuse that partitioning.
+    A month given twice takes the line with the greater line_no.  The month
+    reduction is a partial aggregation on (export_id, month), so even an
+    oversized export is combined map-side; the header join then sees at most
+    one row per export and month.
     """
-    by_export = lines.repartition("export_id")
-    months = (export_months(by_export)
+    months = (export_months(lines)
               .groupBy("export_id", "month")
               .agg(F.max_by(F.col("gt_interest"), F.col("line_no")).alias("gt_interest"),
                    F.max_by(F.col("security_id"), F.col("line_no")).alias("security_id")))
-    terms = export_terms(by_export)
+    terms = export_terms(lines)
     out = months.join(terms, "export_id", "left")
     return out.select("export_id", "security_id", "term", "month", "gt_interest")
 
