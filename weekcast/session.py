@@ -15,8 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # The model moments aggregate a few hundred columns; keep them inside whole-stage codegen.
-    "spark.sql.codegen.maxFields": "1000",
 }
 
 
