@@ -76,13 +76,15 @@ def fold_moments(numbered: DataFrame, keys: Sequence[str], features: Sequence[st
     g = math.gcd(T, H)
     ref = {}
     for j, c in enumerate(features + [target]):
+        # std, or 1 for a constant column, written without a branch: the scaled values
+        # are inlined into every cross-product, where a conditional costs twice as much.
+        std = F.stddev_pop(c).over(whole)
         ref[f"_g{j}"] = F.avg(c).over(whole)
-        ref[f"_d{j}"] = F.stddev_pop(c).over(whole)
+        ref[f"_d{j}"] = std + (F.lit(1.0) - F.signum(std))
     rows = numbered.withColumns(ref)
     scaled = {}
     for j, c in enumerate(features + [target]):
-        d = F.when(F.col(f"_d{j}") > 0, F.col(f"_d{j}")).otherwise(F.lit(1.0))
-        scaled[f"_x{j}"] = (F.col(c) - F.col(f"_g{j}")) / d
+        scaled[f"_x{j}"] = (F.col(c) - F.col(f"_g{j}")) / F.col(f"_d{j}")
     rows = rows.withColumns(scaled).withColumn("_block", F.floor(F.col(ROW) / g).cast("int"))
     y = F.col(f"_x{p}")
     sums: dict[str, Column] = {"_m": F.count(F.lit(1))}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weekcast.operators.align import skip_warmup
 from weekcast.operators.diagnostics import null_counts, null_rows
 from weekcast.operators.features import apply_feature_specs, validate_specs
+from weekcast.operators.windows import by_series
 from weekcast.plans.assets import add_returns_beta_alpha
 from weekcast.plans.panel import build_panel, panel_inputs
 from weekcast.session import fresh_run_dir
@@ -67,7 +68,7 @@ FEATURE_COLUMNS = [
 def features_before_drop(panel: DataFrame, specs=FEATURE_SPECS, beta_window: int = BETA_WINDOW) -> DataFrame:
     """Every feature row of the panel, nulls included (warm-up rows and the unlabelled last row)."""
     validate_specs(specs)
-    rows = panel.withColumn("gt_interest", F.col("gt_interest").cast("double"))
+    rows = by_series(panel, KEYS).withColumn("gt_interest", F.col("gt_interest").cast("double"))
     rows = add_returns_beta_alpha(rows, beta_window, KEYS, ORDER)
     rows = apply_feature_specs(rows, specs, KEYS, ORDER)
     return rows.select(*FEATURE_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.diagnostics import top_correlated_pairs
 from weekcast.operators.estimators import walk_forward_custom
+from weekcast.operators.windows import by_series
 from weekcast.operators.folds import COUNT, ROW, assign_folds, cutoff_rows, fold_count, number_rows, test_fold
 from weekcast.operators.models import (FINAL_FOLD, correlations, fold_moments, model_spec, prediction,
                                        regression_metrics, solve_folds, standardization)
@@ -42,7 +43,7 @@ def default_spec() -> dict:
 
 
 def numbered(features: DataFrame) -> DataFrame:
-    return number_rows(features, KEYS, ORDER)
+    return number_rows(by_series(features, KEYS), KEYS, ORDER)
 
 
 # ----------------------------------------------------------------------------- folds and fits
