@@ -213,3 +213,30 @@ def diff_features_job(spark, root):
 
 def latest_pct_change_job(spark, root):
     return latest_pct_change(_macro(spark, root))
+
+
+def sector_momentum(weekly: DataFrame, securities: DataFrame, n: int = 4) -> DataFrame:
+    """Peer signal: mean ``n``-week momentum of the *other* assets in each asset's sector.
+
+    (security_id, week, sector, peers, sector_mom_n): per sector and week the
+    momentum sum and count come from one partial aggregation; each asset then
+    subtracts its own contribution (leave-one-out), so no asset is paired with
+    every peer.  NULL when no other sector member has a momentum that week;
+    securities without a sector have no rows.
+    """
+    mom = W.momentum(weekly, "close", n, SYMBOL, "week", "_mom")
+    members = (securities.filter(F.col("benchmark_symbol").isNotNull() & F.col("sector").isNotNull())
+                         .select("security_id", "symbol", "sector"))
+    rows = mom.join(members, "symbol").select("security_id", "sector", "week", "_mom")
+    totals = (rows.groupBy("sector", "week")
+                  .agg(F.sum("_mom").alias("_sum"), F.count("_mom").alias("_cnt")))
+    out = rows.join(totals, ["sector", "week"])
+    own = F.when(F.col("_mom").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    peers = (F.col("_cnt") - own).cast("bigint")
+    rest = F.col("_sum") - F.coalesce(F.col("_mom"), F.lit(0.0))
+    return out.select("security_id", "week", "sector", peers.alias("peers"),
+                      F.when(peers > 0, rest / peers).alias("sector_mom_n"))
+
+
+def sector_momentum_job(spark, root):
+    return sector_momentum(_weekly(spark, root), Tables(spark, root).securities())
