@@ -3,7 +3,7 @@
 Everything is one aggregation (or one window) over the input: null counts
 are ``count_if`` per column, the null-row report is an array expression per
 row, and the correlation matrix is one grouped aggregation of co-moments per
-pair, so none of them moves data through the driver.
+pair, so none of them moves data through the Spark driver.
 """
 
 from __future__ import annotations

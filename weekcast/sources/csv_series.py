@@ -3,7 +3,7 @@
 Also the monthly search-interest export format (two preamble lines, then a
 ``Month,<term>: (<region>)`` header).  Files are read with Spark's CSV reader
 and normalised to ``(date, value columns)`` with a proper ``DateType`` index;
-nothing is inferred row by row on the driver.
+nothing is inferred row by row on the Spark driver.
 """
 
 from __future__ import annotations
