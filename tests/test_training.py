@@ -144,3 +144,22 @@ def test_run_record(feats):
     assert row.target_col == "alpha_fwd_1" and row.predicted_col == "pred_alpha_fwd_1"
     assert row.walk_forward["n_oos"] == row.zero_baseline["n_oos"]
     assert dict(row.model_params) == {"alpha": "20.0", "fit_intercept": "true"}
+
+
+def test_latest_week_forecast_uses_newest_complete_inputs(spark, feats):
+    from weekcast.plans import features as FT
+    from weekcast.plans import panel as P
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    before = FT.features_before_drop(P.build_panel(P.panel_inputs(spark, root)))
+    got = as_frame(TR.latest_week_forecast(before, TR.final_model_fit(feats)), ["security_id"])
+    rows = before.toPandas()
+    final = as_frame(TR.final_model_fit(feats), ["security_id"])
+    assert set(got.index) == set(final.index)
+    for sid, model in final.iterrows():
+        ready = rows[(rows.security_id == sid)].dropna(subset=TR.MODEL_FEATURES).sort_values("week")
+        newest = ready.iloc[-1]
+        x = newest[TR.MODEL_FEATURES].to_numpy(float)
+        expected = model.intercept + np.sum(np.array(model.coef) * (x - np.array(model["mean"])) / np.array(model.scale))
+        assert got.loc[sid].week == newest.week
+        assert got.loc[sid].pred_alpha_fwd_1 == pytest.approx(expected, rel=1e-9, abs=1e-12)
+        assert bool(got.loc[sid].labelled) == (not pd.isna(newest[TR.TARGET]))
