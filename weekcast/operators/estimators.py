@@ -8,7 +8,6 @@ called once per group so no fitted state leaks between folds.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -74,7 +73,10 @@ def walk_forward_custom(fold_rows: DataFrame, keys: Sequence[str], order: str, f
     schema = T.StructType([fold_rows.schema[k] for k in keys] + [
         fold_rows.schema[order], T.StructField("fold", T.IntegerType()),
         T.StructField("y", T.DoubleType()), T.StructField("pred", T.DoubleType())])
-    fn = functools.partial(_fit_predict_group, keys=keys, order=order, features=list(features),
-                           target=target, factory=factory)
+    features = list(features)
+
+    def fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_predict_group(pdf, keys, order, features, target, factory)
+
     return (fold_rows.select(*keys, order, F.col("fold").cast("int"), "role", *features, target)
-                     .groupBy(*keys, "fold").applyInPandas(fn, schema))
+                     .groupBy(*keys, "fold").applyInPandas(fit_predict, schema))
