@@ -23,7 +23,7 @@ from weekcast.session import ship_with_tasks
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[str, int, int]
 
-WINDOW, STRIDE = 96, 48
+WINDOW, STRIDE = 64, 32
 #: No kind is written without one of these, so windows without them hold nothing.
 TRIGGER = re.compile("[0-9@]")
 
@@ -188,7 +188,7 @@ def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     return "".join([*out, text[done:]]), moved
 
 
-def fit_tagger(docs: DataFrame, *, text_col: str = "text", max_texts: int = 1_500, steps: int = 200) -> Tagger:
+def fit_tagger(docs: DataFrame, *, text_col: str = "text", max_texts: int = 1_500, steps: int = 300) -> Tagger:
     """Train the tagger on at most ``max_texts`` passages that hold a digit or an @.
 
     Their base spans are the labels, each passage once as it stands and once

@@ -117,7 +117,7 @@ class Tagger:
             g["b" + way] = dzs.sum(axis=(0, 1))
         return loss / n, {name: value / n for name, value in g.items()}
 
-    def fit(self, ids: np.ndarray, gold: np.ndarray, *, steps: int, batch: int = 64, rate: float = 0.02,
+    def fit(self, ids: np.ndarray, gold: np.ndarray, *, steps: int, batch: int = 64, rate: float = 0.03,
             seed: int = 7) -> float:
         """Adam over random batches; returns the last loss."""
         rng, loss = np.random.default_rng(seed), 0.0
