@@ -157,6 +157,11 @@ class Passages:
         np.minimum.at(self.first, self.place, ids[self.text])
 
 
+def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers from each start on, as many as its length says, one stretch after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def earliest(passages: list[bytes], first: np.ndarray, length: int) -> np.ndarray:
     """For each window of each passage, the smallest id that has the same ``length`` bytes.
 
@@ -167,7 +172,7 @@ def earliest(passages: list[bytes], first: np.ndarray, length: int) -> np.ndarra
     data = np.frombuffer(b"".join(passages), np.uint8).astype(np.uint64)
     sizes = np.array([len(p) for p in passages])
     windows = sizes - length + 1
-    starts = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
+    starts = stretches(np.cumsum(sizes) - sizes, windows)
     ids = np.repeat(first, windows)
     words = data[:-1] << np.uint64(8) | data[1:]
     words = words[:-2] << np.uint64(16) | words[2:]
@@ -220,9 +225,13 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
     def shared_hashes(table: pa.Table) -> pa.Table:
         """Which of each block's hashes some other document has too."""
         names = [np.frombuffer(n, np.uint32) for n in table["names"].to_pylist()]
-        every = np.sort(np.concatenate(names))
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
-        kept = [np.unique(n[np.isin(n, twice)]).tobytes() for n in names]
+        every = np.concatenate(names)
+        order = np.argsort(every)
+        same = np.diff(every[order]) == 0
+        common = np.empty(len(every), bool)
+        common[order] = np.r_[same, False] | np.r_[False, same]
+        marks = np.split(common, np.cumsum([len(n) for n in names])[:-1])
+        kept = [n[m].tobytes() for n, m in zip(names, marks, strict=True)]
         return table.set_column(2, cell.field(2), pa.array(kept, pa.binary())).select(cell.names).cast(cell)
 
     passage = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("sizes", pa.binary()),
@@ -242,14 +251,19 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
 
     def answer_passages(table: pa.Table) -> pa.Table:
         """For each block's passages, where the earliest id changes from window to window, and to what."""
-        passages, first, counts = [], [], []
+        places: dict[bytes, int] = {}
+        place, first, counts = [], [], []
         for sizes, ids, joined in zip(*(table[c].to_pylist() for c in ("sizes", "first", "passages")), strict=True):
             sizes = np.frombuffer(sizes, np.int32)
             ends = np.cumsum(sizes).tolist()
-            passages += [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+            place += [places.setdefault(joined[a:b], len(places)) for a, b in zip([0, *ends], ends, strict=False)]
             first.append(np.frombuffer(ids, np.int64))
             counts.append(int((sizes - length + 1).sum()))
-        found = np.split(earliest(passages, np.concatenate(first), length), np.cumsum(counts)[:-1])
+        least = np.full(len(places), NO_ID)
+        np.minimum.at(least, place, np.concatenate(first))
+        windows = np.array([len(p) - length + 1 for p in places])
+        every = earliest(list(places), least, length)[stretches((np.cumsum(windows) - windows)[place], windows[place])]
+        found = np.split(every, np.cumsum(counts)[:-1])
         changes = [np.flatnonzero(np.r_[True, f[1:] != f[:-1]]) for f in found]
         return pa.Table.from_arrays([
             table["bucket"].cast(pa.int32()), table["block"].cast(pa.int32()),
@@ -272,11 +286,10 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
             np.repeat(known[b][1], np.diff(np.r_[known[b][0], counts[part].sum()])) for b, part in _cells(p.bucket)])
         offset = np.cumsum(counts) - counts
         n = p.windows
-        window = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        later = earliest_of[np.repeat(offset[p.place], n) + window] < np.repeat(ids[p.text], n)
+        later = earliest_of[stretches(offset[p.place], n)] < np.repeat(ids[p.text], n)
         sizes = np.array([len(t) for t in texts], np.int64)
         base = np.cumsum(sizes) - sizes
-        at = (np.repeat(base[p.text] + p.start, n) + window)[later]
+        at = stretches(base[p.text] + p.start, n)[later]
         total = int(sizes.sum())
         depth = np.bincount(at, minlength=total + 1) - np.bincount(at + length, minlength=total + 1)[:total + 1]
         gone = np.cumsum(depth)[:total] > 0
