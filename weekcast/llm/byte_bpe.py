@@ -32,7 +32,8 @@ class PerfectHash:
     """Minimal perfect hash of a fixed set of byte strings: n keys in n slots.
 
     Keys fall into small buckets.  The largest bucket is placed first: it takes
-    the first displacement that sends all its keys to free slots.
+    the first displacement that sends all its keys to free slots.  A bucket of
+    one key names a free slot itself, as a negative number.
     """
 
     def __init__(self, keys: list[bytes]):
@@ -47,6 +48,8 @@ class PerfectHash:
             members[bucket].append((start, step, i))
         for bucket in sorted(range(self.buckets), key=lambda b: -len(members[b])):
             group, d = members[bucket], 0
+            if len(group) < 2:
+                break
             while True:
                 places = {(start + d * step + d // self.n) % self.n for start, step, _ in group}
                 if len(places) == len(group) and all(self.slots[p] < 0 for p in places):
@@ -55,6 +58,11 @@ class PerfectHash:
             self.shift[bucket] = d
             for start, step, i in group:
                 self.slots[(start + d * step + d // self.n) % self.n] = i
+        free = (slot for slot, i in enumerate(self.slots) if i < 0)
+        for bucket, group in enumerate(members):
+            if len(group) == 1:
+                slot = next(free)
+                self.shift[bucket], self.slots[slot] = -1 - slot, group[0][2]
 
     def _spread(self, key: bytes) -> tuple[int, int, int]:
         h = xxhash.xxh3_128_intdigest(key)
@@ -66,7 +74,7 @@ class PerfectHash:
             return -1
         bucket, start, step = self._spread(key)
         d = self.shift[bucket]
-        i = self.slots[(start + d * step + d // self.n) % self.n]
+        i = self.slots[(start + d * step + d // self.n) % self.n if d >= 0 else -1 - d]
         return i if self.keys[i] == key else -1
 
 
@@ -87,10 +95,14 @@ class ByteBPE:
         """Ids of a byte string: again and again the leftmost pair of lowest rank is merged."""
         n, ranks = len(piece), self.ranks
         after, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(ranks[pair], i, i + 2) for i in range(n - 1) if (pair := piece[i:i + 2]) in ranks]
+        bits = n.bit_length()  # an entry is one integer: rank, then start, then end
+        low, push, pop = (1 << bits) - 1, heapq.heappush, heapq.heappop
+        heap = [(ranks[pair] << bits | i) << bits | i + 2
+                for i in range(n - 1) if (pair := piece[i:i + 2]) in ranks]
         heapq.heapify(heap)
         while heap:
-            _, i, end = heapq.heappop(heap)
+            entry = pop(heap)
+            end, i = entry & low, entry >> bits & low
             j = after[i]
             if j >= n or j < 0 or after[j] != end:  # a part of this pair has been merged since
                 continue
@@ -98,9 +110,9 @@ class ByteBPE:
             if end < n:
                 before[end] = i
                 if (pair := piece[i:after[end]]) in ranks:
-                    heapq.heappush(heap, (ranks[pair], i, after[end]))
+                    push(heap, (ranks[pair] << bits | i) << bits | after[end])
             if (left := before[i]) >= 0 and (pair := piece[left:end]) in ranks:
-                heapq.heappush(heap, (ranks[pair], left, end))
+                push(heap, (ranks[pair] << bits | left) << bits | end)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i:after[i]]])
