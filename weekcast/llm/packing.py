@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +43,10 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
@@ -57,18 +62,33 @@ class WordEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
             self.stems.clear()
-        parts: dict[str, tuple[str, str]] = {}
-        for word in words:
-            if word not in self.words:
-                stem = word.rstrip(ENDING)
-                if not stem or not stem[-1].isalpha():
-                    stem = word
-                tail = word[len(stem):]
-                parts[word] = stem.lower() if stem.isascii() and "<|" not in stem else stem, tail
-        new = [s for s in {s for pair in parts.values() for s in pair} if s not in self.stems]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.stems.update((s, array("I", e.ids).tobytes()) for s, e in zip(new, encoded, strict=True))
-        self.words.update((w, self.stems[a] + self.stems[b]) for w, (a, b) in parts.items())
+        parts = []
+        for word in words.difference(self.words):
+            stem = word.rstrip(ENDING)
+            if stem and stem[-1].isalpha():
+                parts.append((word, stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]))
+            else:
+                parts.append((word, word, ""))
+        stems = {p[1] for p in parts}.union(p[2] for p in parts).difference(self.stems)
+        letters = [s for s in stems if s.isalpha()]
+        self.stems.update(zip(letters, self._encode_letters(letters), strict=True))
+        self.stems.update((s, self._encode_one_by_one([s])[0]) for s in stems if not s.isalpha())
+        self.words.update((w, self.stems[stem] + self.stems[tail]) for w, stem, tail in parts)
+
+    def _encode_one_by_one(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, many at a time: each ends with its one token that closes a word."""
+        result = []
+        for at in range(0, len(words), 512):
+            part = words[at:at + 512]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
+            joined = ids.tobytes()
+            result += ([joined[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(part)
+                       else self._encode_one_by_one(part))
+        return result
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit integers, one after another."""
