@@ -153,7 +153,7 @@ def _design(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndar
                 change[list(after)] += 1
                 change[list(before)] -= 1
                 d.append(change)
-    return x, np.array([r.toxic for r in rows], float), np.array(d).reshape(-1, len(features))
+    return x, np.array([r.toxic for r in rows], float), np.array(d).reshape(len(d), len(features))
 
 
 def solve(x: np.ndarray, y: np.ndarray, changes: np.ndarray, *, shrink: float, penalty: float,
