@@ -88,6 +88,17 @@ def alpha_lag_bank(weekly: DataFrame, securities: DataFrame, lags=(1, 2, 4, 8),
     return rows.select("security_id", "week", *names)
 
 
+def benchmark_relative_strength(weekly: DataFrame, securities: DataFrame, spans=(4, 12)) -> DataFrame:
+    """Each asset's weekly close over its benchmark's, and that ratio's momentum; every asset week is kept."""
+    a = assets(securities)
+    bench = benchmark_series(weekly, a).select("benchmark_symbol", "week", F.col("close").alias("bench"))
+    rows = weekly.join(a, "symbol").join(bench, ["benchmark_symbol", "week"], "left").select(
+        "security_id", "week", safe_div(F.col("close"), F.col("bench")).alias("rel_strength"))
+    for n in spans:
+        rows = W.momentum(rows, "rel_strength", n, ASSET, "week", f"rel_strength_mom_{n}")
+    return rows.select("security_id", "week", "rel_strength", *[f"rel_strength_mom_{n}" for n in spans])
+
+
 def excess_return(weekly: DataFrame, securities: DataFrame) -> DataFrame:
     """Next-week return of each asset, of its benchmark (on the benchmark's own rows), and the gap."""
     fwd = W.forward_return(weekly, "close", 1, SYMBOL, "week", "ret_fwd_1")
@@ -175,6 +186,10 @@ def alpha_lag_bank_job(spark, root):
     return alpha_lag_bank(_weekly(spark, root), Tables(spark, root).securities())
 
 
+def benchmark_relative_strength_job(spark, root):
+    return benchmark_relative_strength(_weekly(spark, root), Tables(spark, root).securities())
+
+
 def excess_return_job(spark, root):
     return excess_return(_weekly(spark, root), Tables(spark, root).securities())
 

@@ -65,13 +65,22 @@ FEATURE_COLUMNS = [
 ]
 
 
+# A type that the configured specs do not use, and a spec that reads what another one has made.
+CHAINED_SPECS = [
+    {"type": "lag", "column": "price", "lag": 1},
+    {"type": "rolling_mean", "column": "gt_interest_diff_1", "window": 4},
+]
+
+
 def features_before_drop(panel: DataFrame, specs=FEATURE_SPECS, beta_window: int = BETA_WINDOW) -> DataFrame:
     """Every feature row of the panel, nulls included (warm-up rows and the unlabelled last row)."""
     validate_specs(specs)
     rows = by_series(panel, KEYS).withColumn("gt_interest", F.col("gt_interest").cast("double"))
     rows = add_returns_beta_alpha(rows, beta_window, KEYS, ORDER)
+    before = set(rows.columns)
     rows = apply_feature_specs(rows, specs, KEYS, ORDER)
-    return rows.select(*FEATURE_COLUMNS)
+    usual = [c for c in FEATURE_COLUMNS if c in rows.columns]
+    return rows.select(*usual, *[c for c in rows.columns if c not in before and c not in usual])
 
 
 def build_features(panel: DataFrame, specs=FEATURE_SPECS) -> DataFrame:
@@ -80,12 +89,12 @@ def build_features(panel: DataFrame, specs=FEATURE_SPECS) -> DataFrame:
 
 
 def feature_null_counts(before_drop: DataFrame) -> DataFrame:
-    return null_counts(before_drop, FEATURE_COLUMNS)
+    return null_counts(before_drop, before_drop.columns)
 
 
 def null_rows_report(before_drop: DataFrame, warmup: int = WARMUP_ROWS) -> DataFrame:
     after_warmup = skip_warmup(before_drop, KEYS, ORDER, warmup)
-    return null_rows(after_warmup, KEYS + [ORDER], FEATURE_COLUMNS)
+    return null_rows(after_warmup, KEYS + [ORDER], before_drop.columns)
 
 
 def run_features_stage(store: StageStore, specs=FEATURE_SPECS, panel_version: str | None = None) -> DataFrame:
@@ -116,10 +125,10 @@ def build_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_feature_specs_job(spark: SparkSession, root: str) -> DataFrame:
-    """The configured specs applied to the panel, every row kept."""
+    """The configured specs, a lag and a mean over an earlier spec's output, applied to the panel; every row kept."""
     panel = _panel(spark, root).withColumn("gt_interest", F.col("gt_interest").cast("double"))
     rows = add_returns_beta_alpha(panel, BETA_WINDOW, KEYS, ORDER)
-    return apply_feature_specs(rows, FEATURE_SPECS, KEYS, ORDER)
+    return apply_feature_specs(rows, FEATURE_SPECS + CHAINED_SPECS, KEYS, ORDER)
 
 
 def feature_null_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,8 @@ from weekcast.plans.panel import build_panel, panel_inputs
 from weekcast.plans.run import ForecastRun
 from weekcast.sources.stages import StageStore
 from weekcast.session import fresh_run_dir
+
+
 def features_table(spark, root: str) -> DataFrame:
     """The feature table of the landed tables in ``root``, written once and read back.
 
@@ -69,11 +71,16 @@ def oos_cutoff_date_job(spark, root):
 
 
 def score_with_last_fold_job(spark, root):
-    return TR.score_with_last_fold(features_table(spark, root)).select(*TR.KEYS, TR.ORDER, TR.TARGET, TR.PREDICTED)
+    """Writes the predictions table, with target, prediction and model inputs, and returns its predictions."""
+    store = StageStore(spark, fresh_run_dir(spark, "score_with_last_fold"))
+    saved = store.write_and_read(TR.score_with_last_fold(features_table(spark, root)), "predictions")
+    return saved.select(*TR.KEYS, TR.ORDER, TR.TARGET, TR.PREDICTED)
 
 
 def final_model_fit_job(spark, root):
-    return TR.final_model_fit(features_table(spark, root))
+    """Writes the model table and returns it."""
+    store = StageStore(spark, fresh_run_dir(spark, "final_model_fit"))
+    return store.write_and_read(TR.final_model_fit(features_table(spark, root)), "model")
 
 
 def rank_coefficients_job(spark, root):
@@ -81,7 +88,13 @@ def rank_coefficients_job(spark, root):
 
 
 def run_metrics_record_job(spark, root):
-    return TR.run_metrics_record(features_table(spark, root))
+    """Writes the model table and, in a folder beside it, the run record as JSON; returns the record."""
+    store = StageStore(spark, fresh_run_dir(spark, "run_metrics_record"))
+    features = features_table(spark, root)
+    store.write(TR.final_model_fit(features), "model")
+    record = TR.run_metrics_record(features)
+    version = store.write(record, "run_metrics", fmt="json")
+    return store.read("run_metrics", version, fmt="json", schema=record.schema).select(*record.columns)
 
 
 def model_comparison_job(spark, root):

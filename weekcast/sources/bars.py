@@ -48,7 +48,12 @@ DOUBLE_FIELDS = ("open", "high", "low", "close", "adj_close")
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed bars with the declared schema (no inference)."""
+    """Read landed bars with the declared schema.
+
+    The files' own columns are looked at first: under a declared schema an
+    absent price or volume field would read as nulls instead of failing.
+    """
+    require_columns(spark.read.parquet(path), OHLCV_FIELDS)
     return spark.read.schema(BAR_SCHEMA).parquet(path)
 
 
@@ -100,8 +105,9 @@ def daily_ohlcv(bars: DataFrame, start: str | None = "2018-01-01",
     the input lacks any of the five fields.
     """
     require_columns(bars, OHLCV_FIELDS)
-    picked = since(bars, start).filter(F.col("interval") == "1d")
+    picked = since(bars, start)
     if symbols is not None:
         picked = picked.filter(F.col("symbol").isin(list(symbols)))
-    current = current_values(picked, OHLCV_FIELDS)
+    # the current delivery decides the interval, so a bar corrected to another one is left out
+    current = current_values(picked, [*OHLCV_FIELDS, "interval"]).filter(F.col("interval") == "1d")
     return current.select("symbol", F.to_date("ts").alias("date"), *OHLCV_FIELDS)

@@ -9,6 +9,7 @@ nothing is inferred row by row on the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,19 @@ def normalize_time_column(df: DataFrame, name: str = "date") -> DataFrame:
 def read_series_csv(spark: SparkSession, paths: str | Sequence[str], value_type: str = "double") -> DataFrame:
     """Read series CSV files: ``date`` plus every value column cast to ``value_type``.
 
-    Values that do not parse become NULL (``try_cast``) instead of failing the job.
+    Each file keeps the column names of its own header; several files are
+    aligned on their dates.  Values that do not parse become NULL (``try_cast``)
+    instead of failing the job.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    out = normalize_time_column(raw)
-    return out.select("date", *[F.col(f"`{c}`").try_cast(value_type).alias(c) for c in out.columns[1:]])
+    several = [paths] if isinstance(paths, str) else list(paths)
+    tables = []
+    for path in several:
+        out = normalize_time_column(spark.read.option("header", True).option("inferSchema", False).csv(path))
+        tables.append(out.select("date", *[F.col(f"`{c}`").try_cast(value_type).alias(c) for c in out.columns[1:]]))
+    if len(tables) == 1:
+        return tables[0]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return every.groupBy("date").agg(*[F.first(f"`{c}`", ignorenulls=True).alias(c) for c in every.columns[1:]])
 
 
 def read_preamble_csv(spark: SparkSession, paths: str | Sequence[str], value_name: str = "gt_interest") -> DataFrame:

@@ -49,9 +49,9 @@ class StageStore:
         return f"{stage}_{stamp}_{uuid.uuid4().hex[:8]}"
 
     def versions(self, stage: str) -> list[str]:
-        """Complete versions of ``stage``, oldest first."""
+        """Complete versions of ``stage``, oldest first; snapshots under a given name are not among them."""
         base = self.stage_dir(stage)
-        return [v for v in self._children(base) if self._exists(f"{base}/{v}/{SUCCESS}")]
+        return [v for v in self._children(base) if v.startswith(f"{stage}_") and self._exists(f"{base}/{v}/{SUCCESS}")]
 
     def latest(self, stage: str) -> str:
         found = self.versions(stage)
@@ -66,9 +66,15 @@ class StageStore:
         return f"{self.stage_dir(stage)}/{version or self.latest(stage)}"
 
     # -- read / write -------------------------------------------------------
-    def write(self, df: DataFrame, stage: str, fmt: str = "parquet", partition_by=()) -> str:
-        """Write ``df`` as a new version of ``stage``; returns the version name."""
-        version = self.new_version(stage)
+    def write(self, df: DataFrame, stage: str, fmt: str = "parquet", partition_by=(), name: str | None = None) -> str:
+        """Write ``df`` as a new version of ``stage``; returns the version name.
+
+        Under a ``name`` of the caller's choice it is kept aside: it can be read
+        as a pinned version, but is never taken for the latest one.
+        """
+        if name is not None and (name.startswith(f"{stage}_") or "/" in name):
+            raise ValueError(f"a snapshot of {stage} cannot be named {name!r}")
+        version = name or self.new_version(stage)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -67,6 +67,11 @@ class WeeklyTables:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(p))
 
+    def _remove(self, folder: str) -> None:
+        """Delete a staging folder that this merge has written itself."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
@@ -128,11 +133,12 @@ class WeeklyTables:
 
         for name, schema in (("current", STATE_SCHEMA), ("closes", CLOSE_SCHEMA), ("ohlcv", OHLCV_SCHEMA)):
             staged = self.spark.read.schema(schema).parquet(f"{stage}/{name}")
-            (staged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (staged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy("bucket").parquet(self._path(name)))
         progress = fresh.agg(F.lit(epoch).cast("long").alias("epoch"),
                              F.max("received_at").alias("max_received_at"))
         progress.write.mode("append").json(self._path("progress"))
+        self._remove(stage)
 
     def _recompute(self, state: DataFrame, fresh: DataFrame, touched: DataFrame, day: str, name: str,
                    schema: T.StructType, aggs: dict, zero=()) -> DataFrame:
@@ -160,7 +166,10 @@ def upsert_weekly_closes(spark: SparkSession, bars: DataFrame, root: str,
     if tables.last_merged() is None:
         tables.merge(bars.filter(F.col("received_at") <= cut), epoch=0)
     resume = tables.last_merged()
-    later = bars.filter(F.col("received_at") > (F.lit(resume) if resume is not None else cut))
+    # as text: a Python datetime would be read in the time zone of the machine that runs this.  Deliveries
+    # received in the same instant as the last one may not have been merged yet; merging twice is harmless.
+    after = F.to_timestamp_ntz(F.lit(resume.isoformat(sep=" "))) if resume is not None else cut
+    later = bars.filter(F.col("received_at") >= after)
     tables.merge(later, epoch=1)
     return tables.closes()
 

@@ -19,6 +19,19 @@ def stream_weekly_closes(spark: SparkSession, landing: str) -> DataFrame:
     return stream_weekly_tables(spark, landing, f"{run}/tables", f"{run}/checkpoint").closes()
 
 
+def _landed_bars(root: str) -> str:
+    """The landed bar files as a pattern: a stream takes a single file only through one."""
+    return f"{root.rstrip('/')}/[b]ars.parquet"
+
+
+def stream_weekly_closes_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_weekly_closes(spark, _landed_bars(root))
+
+
+def stream_weekly_ohlcv_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_weekly_ohlcv(spark, _landed_bars(root))
+
+
 def stream_weekly_ohlcv(spark: SparkSession, landing: str) -> DataFrame:
     """Weekly OHLCV bars maintained by a stream over landed bar files in ``landing``."""
     run = fresh_run_dir(spark, "stream_weekly_ohlcv")
