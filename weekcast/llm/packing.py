@@ -13,6 +13,8 @@ import os
 import re
 import zlib
 from array import array
+from itertools import chain, filterfalse, islice
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,8 @@ REMEMBERED = 1_000_000
 #: White space as the tokenizers' patterns see it; str.split() also takes the four separators after it.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
-ENDING = ".,;:!?"
+#: Not "<", "|" and ">", which could close one of the tokenizer's special strings.
+ENDING = ".,;:!?#$%&*+-=/()[]{}\"'"
 
 
 class WordEncoder:
@@ -53,8 +56,8 @@ class WordEncoder:
     def split(self, text: str) -> list[str]:
         return re.findall(f"[^{SPACE}]+", text) if SEPARATORS.search(text) else text.split()
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words not met before.
+    def learn(self, words: list[str]) -> None:
+        """Encode the words not met before.
 
         Closing punctuation after a letter is a token run of its own, and ASCII
         letters are lower-cased anyway, so ``Word,`` and ``word`` share one encoding.
@@ -62,18 +65,22 @@ class WordEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
             self.stems.clear()
-        parts = []
-        for word in words.difference(self.words):
+        stems, tails = [], []
+        for word in words:
             stem = word.rstrip(ENDING)
             if stem and stem[-1].isalpha():
-                parts.append((word, stem.lower() if stem.isascii() and "<|" not in stem else stem, word[len(stem):]))
+                stems.append(stem.lower() if stem.isascii() and "<|" not in stem else stem)
+                tails.append(word[len(stem):])
             else:
-                parts.append((word, word, ""))
-        stems = {p[1] for p in parts}.union(p[2] for p in parts).difference(self.stems)
-        letters = [s for s in stems if s.isalpha()]
+                stems.append(word)
+                tails.append("")
+        unknown = set(filterfalse(self.stems.__contains__, chain(stems, tails)))
+        letters = list(filter(str.isalpha, unknown))
         self.stems.update(zip(letters, self._encode_letters(letters), strict=True))
-        self.stems.update((s, self._encode_one_by_one([s])[0]) for s in stems if not s.isalpha())
-        self.words.update((w, self.stems[stem] + self.stems[tail]) for w, stem, tail in parts)
+        others = list(unknown.difference(letters))
+        self.stems.update(zip(others, self._encode_one_by_one(others), strict=True))
+        ids = self.stems.__getitem__
+        self.words.update(zip(words, map(add, map(ids, stems), map(ids, tails)), strict=True))
 
     def _encode_one_by_one(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -83,18 +90,25 @@ class WordEncoder:
         result = []
         for at in range(0, len(words), 512):
             part = words[at:at + 512]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            joined = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(joined.ids, np.uint32)
             ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
-            joined = ids.tobytes()
-            result += ([joined[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(part)
+            packed = ids.tobytes()
+            result += ([packed[a:b] for a, b in zip([0, *ends], ends, strict=False)] if len(ends) == len(part)
                        else self._encode_one_by_one(part))
         return result
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit integers, one after another."""
         split = [self.split(t) for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.words.get, words))
+        gaps = [at for at, found in enumerate(ids) if found is None]
+        self.learn(list({words[at] for at in gaps}))
+        for at in gaps:
+            ids[at] = self.words[words[at]]
+        rest = iter(ids)
+        return [b"".join(islice(rest, len(part))) for part in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, *, id_col: str = "doc_id",
