@@ -1,4 +1,4 @@
-"""Folds, closed-form fits, metrics, and a differential check of the aggregated solver."""
+"""Folds, closed-form fits, metrics, and a differential check of the fold solver."""
 
 import datetime as dt
 
@@ -7,8 +7,7 @@ import pytest
 
 from weekcast.operators.estimators import StandardizedRidge
 from weekcast.operators.folds import assign_folds, cutoff_rows, number_rows
-from weekcast.operators.models import (fold_moments, model_spec, regression_metrics, solve_folds,
-                                       standardization)
+from weekcast.operators.models import correlations, fit_folds, model_spec, regression_metrics, standardization
 
 
 def rows_df(spark, xs, ys, key="a", extra=None):
@@ -47,10 +46,9 @@ def test_too_short_has_no_folds(spark):
                                                  ("lasso", 1.0, 1.236068)])
 def test_one_feature_closed_forms(spark, kind, alpha, expected):
     df, names = rows_df(spark, [1, 2, 3, 4], [2, 4, 6, 8])
-    numbered = number_rows(df, ["key"], "week")
-    # The final fit covers keys with at least one fold, so T + H must fit in four rows.
-    moments = fold_moments(numbered, ["key"], names, "y", T=3, H=1, folds=False, final=True)
-    fit = solve_folds(moments, ["key"], 1, [model_spec(kind, alpha)]).collect()[0]
+    # The final fit covers keys with at least one fold, so window and horizon must fit in four rows.
+    fit = fit_folds(df, ["key"], "week", names, "y", [model_spec(kind, alpha)], 3, 1, folds="none",
+                    final=True).collect()[0]
     assert fit.intercept == pytest.approx(5.0)
     assert fit.coef[0] == pytest.approx(expected, abs=1e-6)
     assert fit.mean[0] == pytest.approx(2.5)
@@ -76,12 +74,31 @@ def test_constant_feature_gets_scale_one_and_zero_coefficient(spark):
     x = rng.normal(size=12)
     xs = [(v, 3.0) for v in x]
     df, names = rows_df(spark, xs, 2 * x + 1)
-    numbered = number_rows(df, ["key"], "week")
-    moments = fold_moments(numbered, ["key"], names, "y", T=8, H=4)
-    std = {r.feature: r for r in standardization(moments, ["key"], names).collect()}
+    fits = fit_folds(df, ["key"], "week", names, "y", [model_spec("ridge", 1.0)], 8, 4)
+    std = {r.feature: r for r in standardization(fits, ["key"], names).collect()}
     assert std["x1"].scale == 1.0 and std["x1"].mean == pytest.approx(3.0)
-    fit = solve_folds(moments, ["key"], 2, [model_spec("ridge", 1.0)]).collect()[0]
-    assert fit.coef[1] == 0.0
+    assert fits.collect()[0].coef[1] == 0.0
+
+
+def test_an_outlier_outside_the_fold_does_not_blur_its_statistics(spark):
+    rng = np.random.default_rng(5)
+    X, y = rng.normal(size=(24, 2)), rng.normal(size=24)
+    X[0, 0] = 1e9
+    df, names = rows_df(spark, [tuple(r) for r in X], y)
+    fit = fit_folds(df, ["key"], "week", names, "y", [model_spec("ridge", 2.0)], 12, 4, folds="last").collect()[0]
+    rows = slice(8, 20)
+    assert fit.fold == 2
+    np.testing.assert_allclose(fit.scale, X[rows].std(0), rtol=1e-12)
+    np.testing.assert_allclose(fit.coef, _brute_force(X[rows], y[rows], "ridge", 2.0), rtol=1e-9)
+
+
+def test_correlations_match_numpy_and_skip_constant_columns(spark):
+    X = np.random.default_rng(6).normal(size=(30, 3))
+    X[:, 1] = 0.1
+    df, names = rows_df(spark, [tuple(r) for r in X], X[:, 0])
+    got = {(r.feature_a, r.feature_b): r.abs_corr for r in correlations(df, ["key"], names).collect()}
+    assert got[("x0", "x1")] is None and got[("x1", "x2")] is None
+    assert got[("x0", "x2")] == pytest.approx(abs(np.corrcoef(X[:, 0], X[:, 2])[0, 1]))
 
 
 def _brute_force(X, y, kind, alpha):
@@ -115,9 +132,8 @@ def test_many_feature_fits_match_brute_force(spark, kind, alpha, expanding):
     X[:, 4] = np.cumsum(rng.normal(size=n))          # a trending level
     y = X @ rng.normal(size=p) * 0.01 + rng.normal(size=n) * 0.05
     df, names = rows_df(spark, [tuple(r) for r in X], y)
-    numbered = number_rows(df, ["key"], "week")
-    moments = fold_moments(numbered, ["key"], names, "y", T, H, expanding)
-    fits = {r.fold: r for r in solve_folds(moments, ["key"], p, [model_spec(kind, alpha)]).collect()}
+    fits = {r.fold: r for r in fit_folds(df, ["key"], "week", names, "y", [model_spec(kind, alpha)], T, H,
+                                         expanding=expanding).collect()}
     K = (n - T) // H
     assert sorted(fits) == list(range(K))
     for k in range(K):
@@ -132,14 +148,12 @@ def test_many_feature_fits_match_brute_force(spark, kind, alpha, expanding):
             assert np.all((got == 0) == (np.abs(expected) < 1e-12))
 
 
-def test_numpy_estimator_matches_aggregated_ridge(spark):
+def test_numpy_estimator_matches_fold_ridge(spark):
     rng = np.random.default_rng(3)
     X = rng.normal(size=(30, 3))
     y = X @ np.array([0.5, -1.0, 0.2]) + rng.normal(size=30) * 0.1
     df, names = rows_df(spark, [tuple(r) for r in X], y)
-    numbered = number_rows(df, ["key"], "week")
-    fit = solve_folds(fold_moments(numbered, ["key"], names, "y", 12, 4), ["key"], 3,
-                      [model_spec("ridge", 5.0)]).filter("fold = 0").collect()[0]
+    fit = fit_folds(df, ["key"], "week", names, "y", [model_spec("ridge", 5.0)], 12, 4).filter("fold = 0").collect()[0]
     est = StandardizedRidge(5.0).fit(X[:12], y[:12])
     np.testing.assert_allclose(fit.coef, est.coef_, rtol=1e-9)
     assert fit.intercept == pytest.approx(est.intercept_)

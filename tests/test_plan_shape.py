@@ -12,6 +12,10 @@ from weekcast.plans import weekly as W
 from weekcast.sources.tables import Tables
 
 
+def panel_features(panel):
+    return FT.build_features(panel)
+
+
 def physical(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -43,16 +47,13 @@ def test_scan_prunes_columns_and_pushes_the_start_date(spark, root):
     assert "GreaterThanOrEqual(ts,2018-01-01T00:00)" in scan
 
 
-def test_moments_stay_in_the_asset_partitioning(spark, panel):
-    feats = FT.build_features(panel)
-    plan = physical(TR.moments(TR.numbered(feats)))
-    windows_and_after = plan.split("Exchange hashpartitioning(security_id")[0]
-    assert "Exchange" not in windows_and_after
-    assert "Python" not in plan
+def test_fits_take_one_exchange_and_one_python_pass(panel):
+    plan = physical(TR.fits(panel_features(panel), [model_spec("ridge", 20.0)], final=True))
+    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_only_the_solve_runs_python(spark, panel):
-    feats = FT.build_features(panel)
-    plan = physical(TR.walk_forward_metrics(feats, model_spec("ridge", 20.0)))
-    assert plan.count("MapInPandas") == 1
+def test_only_the_fits_run_python(panel):
+    plan = physical(TR.walk_forward_metrics(panel_features(panel), model_spec("ridge", 20.0)))
+    assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

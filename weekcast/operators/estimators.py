@@ -1,9 +1,8 @@
 """Walk-forward evaluation with a user-supplied estimator (any object with ``fit`` and ``predict``).
 
-The rows of each (key, fold) group are the fold's training rows plus its test
-rows, so a group is bounded by the training window and the horizon, never by
-the data volume.  Groups run in ``applyInPandas``; the estimator factory is
-called once per group so no fitted state leaks between folds.
+The rows of one key are bounded by the calendar, so a key is one Arrow group
+and its folds are slices of it; no row is copied per fold.  The estimator
+factory is called once per fold, so no fitted state leaks between folds.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weekcast.operators.models import training_ranges
 from weekcast.session import ship_with_tasks
 
 
@@ -45,38 +44,26 @@ class StandardizedRidge:
         return self.intercept_ + Z @ self.coef_
 
 
-def _fit_predict_group(pdf: pd.DataFrame, keys: list[str], order: str, features: list[str], target: str,
-                       factory: Callable[[], object]) -> pd.DataFrame:
-    train = pdf[pdf["role"] == "train"]
-    test = pdf[pdf["role"] == "test"]
-    cols = [*keys, order, "fold", "y", "pred"]
-    if train.empty or test.empty:
-        return pd.DataFrame({c: [] for c in cols})
-    model = factory()
-    model.fit(train[features].to_numpy(float), train[target].to_numpy(float))
-    pred = np.asarray(model.predict(test[features].to_numpy(float)), float)
-    out = test[[*keys, order, "fold"]].copy()
-    out["y"] = test[target].to_numpy(float)
-    out["pred"] = pred
-    return out[cols]
-
-
-def walk_forward_custom(fold_rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str],
-                        target: str, factory: Callable[[], object]) -> DataFrame:
-    """Predictions ``(keys, order, fold, y, pred)`` for the test rows of every fold.
-
-    ``fold_rows`` holds each row once per fold it trains or tests in, with
-    ``fold`` and ``role`` columns and the feature and target columns.
-    """
+def walk_forward_custom(rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str], target: str,
+                        factory: Callable[[], object], train: int = 228, horizon: int = 4,
+                        expanding: bool = False) -> DataFrame:
+    """Predictions ``(keys, order, fold, y, pred)`` for the test rows of every fold."""
     ship_with_tasks()
-    keys = list(keys)
-    schema = T.StructType([fold_rows.schema[k] for k in keys] + [
-        fold_rows.schema[order], T.StructField("fold", T.IntegerType()),
+    keys, features = list(keys), list(features)
+    schema = T.StructType([rows.schema[k] for k in keys] + [
+        rows.schema[order], T.StructField("fold", T.IntegerType()),
         T.StructField("y", T.DoubleType()), T.StructField("pred", T.DoubleType())])
-    features = list(features)
-
-    def fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_predict_group(pdf, keys, order, features, target, factory)
 
-    return (fold_rows.select(*keys, order, F.col("fold").cast("int"), "role", *features, target)
-                     .groupBy(*keys, "fold").applyInPandas(fit_predict, schema))
+    def fit_predict(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(order)
+        X, y = frame[features].to_numpy(float), frame[target].to_numpy(float)
+        parts = []
+        for fold, part in enumerate(training_ranges(len(frame), train, horizon, expanding)):
+            model = factory()
+            model.fit(X[part], y[part])
+            test = slice(part.stop, part.stop + horizon)
+            parts.append(frame.iloc[test][[*keys, order]].assign(
+                fold=fold, y=y[test], pred=np.asarray(model.predict(X[test]), float)))
+        return pd.concat(parts) if parts else pd.DataFrame(columns=schema.names)
+
+    return rows.select(*keys, order, *features, target).groupBy(*keys).applyInPandas(fit_predict, schema)

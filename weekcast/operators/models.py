@@ -1,17 +1,9 @@
-"""Standardise-then-fit linear models per key and fold, as Spark aggregations.
+"""Standardise-then-fit linear models per key and fold.
 
-For every (key, fold) the fit needs only the training rows' count, feature
-means, feature co-moments and feature-target co-moments.  They are built in
-three steps that stay inside the key's partition:
-
-1. each row is shifted and scaled by its key's overall mean and standard
-   deviation (pure numerical conditioning; the fold statistics are exact
-   whatever shift is used), and its products are summed per block of
-   ``g = gcd(T, H)`` consecutive rows with a partial aggregation;
-2. each block is expanded to the folds whose training range contains it and
-   summed per (key, fold), so a row is never copied once per fold;
-3. the small systems are solved per fold in an Arrow-batched ``mapInPandas``
-   (a ``20 x 20`` solve is all that leaves the JVM).
+The rows of one key are bounded by the calendar (one a week), so a key is one
+Arrow group: its folds' statistics are taken around each fold's own mean, as
+NumPy does on the training rows, and its ridge systems are solved stacked.
+Rows are never copied per fold, and only fitted models leave the group.
 
 The fitted model matches a standard scaler (training mean and population
 standard deviation, scale 1 for a constant feature) followed by:
@@ -27,17 +19,14 @@ are centred); without one it is 0 and the coefficients are unchanged.
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weekcast.operators.folds import COUNT, ROW, fold_count, train_fold_range
 from weekcast.session import ship_with_tasks
 
 MODEL_TYPES = ("linear", "ridge", "lasso")
@@ -54,130 +43,6 @@ def model_spec(model_type: str = "ridge", alpha: float | None = None, fit_interc
     return {"model": kind, "alpha": a, "fit_intercept": bool(fit_intercept)}
 
 
-def _pairs(p: int) -> list[tuple[int, int]]:
-    return [(j, l) for j in range(p) for l in range(j, p)]
-
-
-# ----------------------------------------------------------------------------- moments
-
-def fold_moments(numbered: DataFrame, keys: Sequence[str], features: Sequence[str], target: str,
-                 T: int = 228, H: int = 4, expanding: bool = False, folds: bool = True,
-                 final: bool = False, every_key: bool = False) -> DataFrame:
-    """Per (keys, fold): count, sums and cross-products of the conditioned training rows.
-
-    ``numbered`` carries ``_row`` and ``_n`` (see ``number_rows``) and must be
-    partitioned by ``keys`` (it is, after any window over the keys); the two
-    aggregations below then run without another shuffle.  ``final`` adds a
-    fold ``-1`` holding every row of keys that have at least one fold
-    (of every key when ``every_key``).
-    """
-    keys, p = list(keys), len(features)
-    whole = Window.partitionBy(*keys)
-    g = math.gcd(T, H)
-    ref = {}
-    for j, c in enumerate(features + [target]):
-        # std, or 1 for a constant column, written without a branch: the scaled values
-        # are inlined into every cross-product, where a conditional costs twice as much.
-        std = F.stddev_pop(c).over(whole)
-        ref[f"_g{j}"] = F.avg(c).over(whole)
-        ref[f"_d{j}"] = std + (F.lit(1.0) - F.signum(std))
-    rows = numbered.withColumns(ref)
-    scaled = {}
-    for j, c in enumerate(features + [target]):
-        scaled[f"_x{j}"] = (F.col(c) - F.col(f"_g{j}")) / F.col(f"_d{j}")
-    rows = rows.withColumns(scaled).withColumn("_block", F.floor(F.col(ROW) / g).cast("int"))
-    y = F.col(f"_x{p}")
-    sums: dict[str, Column] = {"_m": F.count(F.lit(1))}
-    for j in range(p):
-        sums[f"_s{j}"] = F.sum(f"_x{j}")
-        sums[f"_r{j}"] = F.sum(F.col(f"_x{j}") * y)
-    for j, l in _pairs(p):
-        sums[f"_q{j}_{l}"] = F.sum(F.col(f"_x{j}") * F.col(f"_x{l}"))
-    sums["_sy"] = F.sum(y)
-    sums["_syy"] = F.sum(y * y)
-    extremes = {}
-    for j, c in enumerate(features):
-        extremes[f"_lo{j}"] = F.min(c)
-        extremes[f"_hi{j}"] = F.max(c)
-    # Per-key constants ride along as max aggregates, so no second branch (and shuffle) is needed.
-    consts = {f"_g{j}": F.max(f"_g{j}") for j in range(p + 1)}
-    consts.update({f"_d{j}": F.max(f"_d{j}") for j in range(p + 1)})
-    consts[COUNT] = F.max(COUNT)
-    blocks = rows.groupBy(*keys, "_block").agg(
-        *[v.alias(k) for k, v in {**sums, **extremes, **consts}.items()])
-
-    start = F.col("_block") * g
-    n = F.col(COUNT)
-    parts = []
-    if folds:
-        lo, hi = train_fold_range(start, n, T, H, expanding, size=g)
-        parts.append(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>")))
-    if final:
-        has_rows = F.lit(True) if every_key else fold_count(n, T, H) > 0
-        parts.append(F.when(has_rows, F.array(F.lit(FINAL_FOLD)))
-                      .otherwise(F.array().cast("array<int>")))
-    member = parts[0] if len(parts) == 1 else F.concat(*parts)
-    expanded = blocks.select("*", F.explode(member).alias("fold"))
-    merged = [F.sum(k).alias(k) for k in sums]
-    merged += [F.min(f"_lo{j}").alias(f"_lo{j}") for j in range(p)]
-    merged += [F.max(f"_hi{j}").alias(f"_hi{j}") for j in range(p)]
-    merged += [F.max(k).alias(k) for k in consts]
-    return expanded.groupBy(*keys, "fold").agg(*merged)
-
-
-def moment_arrays(moments: DataFrame, keys: Sequence[str], p: int) -> DataFrame:
-    """Pack the moment columns into a few arrays for the Python solve."""
-    return moments.select(
-        *keys, "fold", F.col("_m").cast("double").alias("m"),
-        F.array(*[F.col(f"_s{j}") for j in range(p)]).alias("s"),
-        F.array(*[F.col(f"_r{j}") for j in range(p)]).alias("r"),
-        F.array(*[F.col(f"_q{j}_{l}") for j, l in _pairs(p)]).alias("q"),
-        F.col("_sy").alias("sy"), F.col("_syy").alias("syy"),
-        F.array(*[(F.col(f"_lo{j}") == F.col(f"_hi{j}")) for j in range(p)]).alias("const"),
-        F.array(*[F.col(f"_g{j}") for j in range(p + 1)]).alias("g"),
-        F.array(*[F.col(f"_d{j}") for j in range(p + 1)]).alias("d"),
-    )
-
-
-def standardization(moments: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """(keys, fold, feature, mean, scale): training mean and population std (1 when constant)."""
-    p = len(features)
-    entries = []
-    m = F.col("_m")
-    for j, name in enumerate(features):
-        d = F.when(F.col(f"_d{j}") > 0, F.col(f"_d{j}")).otherwise(F.lit(1.0))
-        mean_c = F.col(f"_s{j}") / m
-        var_c = F.greatest(F.col(f"_q{j}_{j}") / m - mean_c * mean_c, F.lit(0.0))
-        const = F.col(f"_lo{j}") == F.col(f"_hi{j}")
-        std = F.when(const, F.lit(0.0)).otherwise(d * F.sqrt(var_c))
-        entries.append(F.struct(F.lit(name).alias("feature"), (F.col(f"_g{j}") + d * mean_c).alias("mean"),
-                                F.when(std > 0, std).otherwise(F.lit(1.0)).alias("scale")))
-    return moments.select(*keys, "fold", F.inline(F.array(*entries)))
-
-
-def correlations(moments: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """(keys, feature_a, feature_b, abs_corr, ia, ib) from moments of complete rows.
-
-    NULL with fewer than two rows or when either feature is constant.  Valid
-    when every row has all features (pairwise and full-sample correlations then
-    coincide); ``diagnostics.correlation_matrix`` handles rows with gaps.
-    """
-    m = F.col("_m")
-    entries = []
-    for i, a in enumerate(features):
-        for j in range(i + 1, len(features)):
-            b = features[j]
-            ma, mb = F.col(f"_s{i}") / m, F.col(f"_s{j}") / m
-            cov = F.col(f"_q{i}_{j}") / m - ma * mb
-            va = F.col(f"_q{i}_{i}") / m - ma * ma
-            vb = F.col(f"_q{j}_{j}") / m - mb * mb
-            live = (m >= 2) & (F.col(f"_lo{i}") != F.col(f"_hi{i}")) & (F.col(f"_lo{j}") != F.col(f"_hi{j}"))
-            corr = F.when(live, F.least(F.abs(cov / F.sqrt(va * vb)), F.lit(1.0)))
-            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                    corr.alias("abs_corr"), F.lit(i).alias("ia"), F.lit(j).alias("ib")))
-    return moments.select(*keys, F.inline(F.array(*entries)))
-
-
 # ----------------------------------------------------------------------------- solve
 
 def _lasso(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-13, max_sweeps: int = 100000) -> np.ndarray:
@@ -196,6 +61,8 @@ def _lasso(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-13, max_s
             b[j] = new
         if delta <= tol * max(1.0, np.abs(b).max()):
             break
+    else:
+        raise RuntimeError(f"lasso did not converge in {max_sweeps} sweeps")
     active = np.flatnonzero(b)
     if active.size:
         sign = np.sign(b[active])
@@ -213,82 +80,97 @@ def _lasso(C: np.ndarray, c: np.ndarray, alpha: float, tol: float = 1e-13, max_s
     return b
 
 
-def _solve_batch(pdf: pd.DataFrame, keys: list[str], specs: list[dict], p: int) -> pd.DataFrame:
-    iu = np.triu_indices(p)
-    out = {k: [] for k in keys}
-    for col in ("fold", "model", "reg_alpha", "fit_intercept", "intercept", "coef", "mean", "scale"):
-        out[col] = []
-    for row in pdf.itertuples(index=False):
-        m = row.m
-        s, r, qv = np.asarray(row.s, float), np.asarray(row.r, float), np.asarray(row.q, float)
-        const = np.asarray(row.const, bool)
-        g, d = np.asarray(row.g, float), np.asarray(row.d, float)
-        d = np.where(d > 0, d, 1.0)
-        Q = np.zeros((p, p))
-        Q[iu] = qv
-        Q = Q + np.triu(Q, 1).T
-        mu = s / m
-        ybar = row.sy / m
-        cov = Q / m - np.outer(mu, mu)
-        cxy = r / m - mu * ybar
-        std = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        std[const] = 0.0
-        live = std > 0
-        inv = np.where(live, 1.0 / np.where(live, std, 1.0), 0.0)
-        C = cov * np.outer(inv, inv)
-        np.fill_diagonal(C, live.astype(float))
-        c = cxy * inv * d[p]
-        mean = g[:p] + d[:p] * mu
-        scale = np.where(live, d[:p] * std, 1.0)
-        y_mean = g[p] + d[p] * ybar
-        for spec in specs:
-            kind, alpha = spec["model"], spec["alpha"]
-            if kind == "ridge":
-                b = np.linalg.solve(m * C + alpha * np.eye(p), m * c)
-            elif kind == "linear":
-                b = np.linalg.pinv(C, rcond=1e-12, hermitian=True) @ c
-            else:
-                b = _lasso(C, c, alpha)
-            b = np.where(live, b, 0.0)
-            for k in keys:
-                out[k].append(getattr(row, k))
-            out["fold"].append(row.fold)
-            out["model"].append(kind)
-            out["reg_alpha"].append(float(alpha))
-            out["fit_intercept"].append(bool(spec["fit_intercept"]))
-            out["intercept"].append(float(y_mean) if spec["fit_intercept"] else 0.0)
-            out["coef"].append(b.tolist())
-            out["mean"].append(mean.tolist())
-            out["scale"].append(scale.tolist())
-    return pd.DataFrame(out)
-
-
-def _solve_partitions(batches, keys, specs, p):
-    for pdf in batches:
-        if len(pdf):
-            yield _solve_batch(pdf, keys, specs, p)
-
-
-def fit_schema(moments: DataFrame, keys: Sequence[str]) -> T.StructType:
-    fields = [moments.schema[k] for k in keys]
+def training_ranges(n: int, train: int, horizon: int, expanding: bool = False) -> list[slice]:
+    """The training rows of each fold of a series of ``n`` rows (see ``operators.folds``)."""
+    return [slice(0 if expanding else k * horizon, train + k * horizon) for k in range(max(0, (n - train) // horizon))]
+
+
+def _standardised(X: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centred and scaled columns, their means and their scales; a constant column becomes 0."""
+    mean, varies = X.mean(axis=0), X.min(axis=0) != X.max(axis=0)
+    scale = np.where(varies, X.std(axis=0), 1.0)
+    scale[scale == 0] = 1.0
+    return np.where(varies, (X - mean) / scale, 0.0), mean, scale
+
+
+def _coefficients(parts: list[tuple[np.ndarray, np.ndarray]], spec: dict) -> np.ndarray:
+    """One row of coefficients for each (standardised features, centred target)."""
+    kind, alpha = spec["model"], spec["alpha"]
+    if kind == "lasso":
+        return np.stack([_lasso(Z.T @ Z / len(Z), Z.T @ y / len(Z), alpha) for Z, y in parts])
+    if kind == "linear" or not alpha:
+        return np.stack([np.linalg.lstsq(Z, y, rcond=None)[0] for Z, y in parts])
+    gram = np.stack([Z.T @ Z for Z, _ in parts]) + alpha * np.eye(parts[0][0].shape[1])
+    return np.linalg.solve(gram, np.stack([Z.T @ y for Z, y in parts])[:, :, None])[:, :, 0]
+
+
+def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str], target: str,
+              specs: Sequence[dict], train: int = 228, horizon: int = 4, *, expanding: bool = False,
+              folds: str = "all", final: bool = False) -> DataFrame:
+    """One fitted model per (keys, fold, spec): intercept, standardised coefficients, mean and scale.
+
+    ``folds`` is ``all``, ``last`` (only each key's last fold) or ``none``.
+    ``final`` adds fold ``FINAL_FOLD``, fitted on all rows of keys that have a
+    fold.  ``reg_alpha`` holds the spec's penalty, named apart from any feature.
+    """
+    ship_with_tasks()
+    keys, features, specs = list(keys), list(features), list(specs)
+    first = {"all": 0, "last": -1, "none": None}[folds]
     arr = T.ArrayType(T.DoubleType())
-    return T.StructType(fields + [
+    schema = T.StructType([rows.schema[k] for k in keys] + [
         T.StructField("fold", T.IntegerType()), T.StructField("model", T.StringType()),
         T.StructField("reg_alpha", T.DoubleType()), T.StructField("fit_intercept", T.BooleanType()),
         T.StructField("intercept", T.DoubleType()), T.StructField("coef", arr),
         T.StructField("mean", arr), T.StructField("scale", arr)])
 
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(order)
+        X, y = frame[features].to_numpy(float), frame[target].to_numpy(float)
+        every = list(enumerate(training_ranges(len(frame), train, horizon, expanding)))
+        chosen = every[first:] if first is not None else []
+        if final and every:
+            chosen = [*chosen, (FINAL_FOLD, slice(None))]
+        if not chosen:
+            return pd.DataFrame(columns=schema.names)
+        scaled = [_standardised(X[part]) for _, part in chosen]
+        levels = [y[part].mean() for _, part in chosen]
+        parts = [(Z, y[part] - level) for (Z, _, _), (_, part), level in zip(scaled, chosen, levels, strict=True)]
+        fits = [pd.DataFrame({
+            "fold": [fold for fold, _ in chosen], "model": spec["model"], "reg_alpha": float(spec["alpha"]),
+            "fit_intercept": spec["fit_intercept"], "intercept": levels if spec["fit_intercept"] else 0.0,
+            "coef": list(_coefficients(parts, spec)), "mean": [mean for _, mean, _ in scaled],
+            "scale": [scale for _, _, scale in scaled]}) for spec in specs]
+        return pd.concat(fits).assign(**{k: frame[k].iloc[0] for k in keys})[schema.names]
+
+    return rows.select(*keys, order, *features, target).groupBy(*keys).applyInPandas(fit, schema)
+
+
+def standardization(fits: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """(keys, fold, feature, mean, scale): training mean and population std (1 when constant)."""
+    names = F.array(*[F.lit(c) for c in features]).alias("feature")
+    return fits.select(*keys, "fold", F.inline(F.arrays_zip(names, "mean", "scale")))
 
-def solve_folds(moments: DataFrame, keys: Sequence[str], p: int, specs: Sequence[dict]) -> DataFrame:
-    """One fitted model per (keys, fold, spec): intercept, standardised coefficients, mean and scale.
 
-    ``reg_alpha`` holds the spec's penalty (named apart from any feature column).
+def correlations(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """(keys, feature_a, feature_b, abs_corr, ia, ib) over each key's rows that have both features.
+
+    NULL with fewer than two such rows or when either feature is constant in them.
     """
-    keys = list(keys)
     ship_with_tasks()
-    packed = moment_arrays(moments, keys, p)
-    fn = functools.partial(_solve_partitions, keys=keys, specs=list(specs), p=p)
-    return packed.mapInPandas(fn, fit_schema(packed, keys))
+    keys, features = list(keys), list(features)
+    ia, ib = np.triu_indices(len(features), 1)
+    schema = T.StructType([rows.schema[k] for k in keys] + [
+        T.StructField("feature_a", T.StringType()), T.StructField("feature_b", T.StringType()),
+        T.StructField("abs_corr", T.DoubleType()), T.StructField("ia", T.IntegerType()),
+        T.StructField("ib", T.IntegerType())])
+
+    def correlate(frame: pd.DataFrame) -> pd.DataFrame:
+        table = frame[features].astype(float).corr(min_periods=2).abs().to_numpy()
+        pairs = pd.DataFrame({"feature_a": np.take(features, ia), "feature_b": np.take(features, ib),
+                              "abs_corr": table[ia, ib], "ia": ia, "ib": ib})
+        return pairs.assign(**{k: frame[k].iloc[0] for k in keys})[schema.names]
+
+    return rows.select(*keys, *features).groupBy(*keys).applyInPandas(correlate, schema)
 
 
 # ----------------------------------------------------------------------------- predict and score

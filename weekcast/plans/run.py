@@ -32,21 +32,25 @@ DASHBOARD_COLUMNS = ["security_id", "week", TR.TARGET, TR.PREDICTED, "bench", "p
 
 def train_and_report(store: StageStore, model_type: str = "ridge", alpha: float | None = 20.0,
                      fit_intercept: bool = True, T: int = TR.TRAIN_WINDOW, H: int = TR.HORIZON,
-                     expanding: bool = False, features_version: str | None = None) -> DataFrame:
+                     expanding: bool = False, features_version: str | None = None,
+                     inputs: TR.ModelInputs = TR.INPUTS) -> DataFrame:
     """Evaluate, score, refit and report from the latest (or a pinned) feature snapshot.
 
-    Writes ``predictions`` (every feature row scored with the last fold's
+    All folds and the final model are fitted once and written (``fold_models``);
+    the rest is read from there.  Writes ``predictions`` (every feature row scored with the last fold's
     model, with target and the 20 inputs), ``model`` (the final refit),
     ``run_metrics`` (JSON, a sibling of the model table), ``top_correlated_pairs``
     and ``rank_coefficients``.  Returns the run record.
     """
     spec = model_spec(model_type, alpha, fit_intercept)
     feats = store.read("features", features_version)
-    store.write(TR.top_pairs(feats), "top_correlated_pairs")
-    store.write(TR.score_with_last_fold(feats, spec, T, H, expanding), "predictions")
-    final = store.write_and_read(TR.final_model_fit(feats, spec, T, H), "model")
-    store.write(TR.rank_coefficients(final), "rank_coefficients")
-    record = TR.run_metrics_record(feats, spec, T, H, expanding)
+    models = store.write_and_read(TR.fits(feats, [spec], T, H, expanding, inputs, final=True), "fold_models")
+    store.write(TR.top_pairs(feats, inputs=inputs), "top_correlated_pairs")
+    newest = models.groupBy(*TR.KEYS).agg(F.max("fold").alias("fold"))
+    store.write(TR.score_rows(feats, models.join(newest, [*TR.KEYS, "fold"]), inputs), "predictions")
+    final = store.write_and_read(TR.model_table(models), "model")
+    store.write(TR.rank_coefficients(final, inputs), "rank_coefficients")
+    record = TR.run_metrics_record(feats, spec, T, H, expanding, inputs, models)
     version = store.write(record, "run_metrics", fmt="json")
     return store.read("run_metrics", version, fmt="json", schema=record.schema).select(*record.columns)
 
@@ -64,11 +68,12 @@ class ForecastRun:
 
     def __init__(self, spark: SparkSession, tables_root: str, run_dir: str, specs=FEATURE_SPECS,
                  model_type: str = "ridge", alpha: float | None = 20.0, T: int = TR.TRAIN_WINDOW,
-                 H: int = TR.HORIZON):
+                 H: int = TR.HORIZON, inputs: TR.ModelInputs = TR.INPUTS):
         model_spec(model_type, alpha)
         self.spark, self.tables_root = spark, tables_root
         self.store = StageStore(spark, run_dir)
         self.specs, self.model_type, self.alpha, self.T, self.H = specs, model_type, alpha, T, H
+        self.inputs = inputs
 
     def ensure_panel(self) -> None:
         if not self.store.has("preprocessing"):
@@ -82,7 +87,7 @@ class ForecastRun:
     def ensure_model(self) -> None:
         self.ensure_features()
         if not self.store.has("run_metrics"):
-            train_and_report(self.store, self.model_type, self.alpha, True, self.T, self.H)
+            train_and_report(self.store, self.model_type, self.alpha, True, self.T, self.H, inputs=self.inputs)
 
     def run(self) -> DataFrame:
         self.ensure_model()

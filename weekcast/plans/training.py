@@ -1,14 +1,15 @@
 """Walk-forward evaluation, scoring, the final model and the run record.
 
-Inputs are feature rows per asset (``build_features``).  Folds, moments and
-fits follow ``operators.folds`` and ``operators.models``: everything stays a
-Spark aggregation keyed by asset except the per-fold ``20 x 20`` solve.
+Inputs are feature rows per asset (``build_features``).  Folds and fits follow
+``operators.folds`` and ``operators.models``: one asset is one group, fitted in
+a single pass.  What is predicted, and from which columns, is a ``ModelInputs``.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,13 +18,12 @@ from weekcast.operators.diagnostics import top_correlated_pairs
 from weekcast.operators.estimators import walk_forward_custom
 from weekcast.operators.windows import by_series
 from weekcast.operators.folds import COUNT, ROW, assign_folds, cutoff_rows, fold_count, number_rows, test_fold
-from weekcast.operators.models import (FINAL_FOLD, correlations, fold_moments, model_spec, prediction,
-                                       regression_metrics, solve_folds, standardization)
+from weekcast.operators.models import (FINAL_FOLD, correlations, fit_folds, model_spec, prediction,
+                                       regression_metrics, standardization)
 
 KEYS = ["security_id"]
 ORDER = "week"
 TARGET = "alpha_fwd_1"
-PREDICTED = "pred_alpha_fwd_1"
 TRAIN_WINDOW = 228
 HORIZON = 4
 DEFAULT_MODEL = {"model_type": "ridge", "alpha": 20.0, "fit_intercept": True}
@@ -35,7 +35,22 @@ MODEL_FEATURES = [
     "gt_interest_z_16", "price_mom_4", "bench_mom_4", "vol_index_diff_1", "vol_index_rm_4", "bench",
     "vol_norm_mom_4", "price_impact_rm_4", "volatility_diff_1", "hl_range_diff_1",
 ]
-P = len(MODEL_FEATURES)
+
+
+@dataclass(frozen=True)
+class ModelInputs:
+    """The column to predict and the columns to predict it from, in order."""
+
+    target: str = TARGET
+    features: tuple[str, ...] = tuple(MODEL_FEATURES)
+
+    @property
+    def predicted(self) -> str:
+        return f"pred_{self.target}"
+
+
+INPUTS = ModelInputs()
+PREDICTED = INPUTS.predicted
 
 
 def default_spec() -> dict:
@@ -52,56 +67,56 @@ def folds(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON, expandin
     return assign_folds(numbered(features), KEYS, ORDER, T, H, expanding)
 
 
-def moments(rows: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON, expanding: bool = False,
-            folds: bool = True, final: bool = False) -> DataFrame:
-    return fold_moments(rows, KEYS, MODEL_FEATURES, TARGET, T, H, expanding, folds, final)
+def fits(features: DataFrame, specs: Sequence[dict], T: int = TRAIN_WINDOW, H: int = HORIZON,
+         expanding: bool = False, inputs: ModelInputs = INPUTS, **which) -> DataFrame:
+    """Fitted models per asset and fold; ``which`` picks the folds (see ``fit_folds``)."""
+    return fit_folds(features, KEYS, ORDER, inputs.features, inputs.target, specs, T, H, expanding=expanding, **which)
 
 
 def standardize_by_fold(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON,
-                        expanding: bool = False) -> DataFrame:
-    return standardization(moments(numbered(features), T, H, expanding), KEYS, MODEL_FEATURES)
-
-
-def fold_fits(features: DataFrame, specs: Sequence[dict], T: int = TRAIN_WINDOW, H: int = HORIZON,
-              expanding: bool = False, rows: DataFrame | None = None) -> DataFrame:
-    rows = rows if rows is not None else numbered(features)
-    return solve_folds(moments(rows, T, H, expanding), KEYS, P, specs)
+                        expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
+    return standardization(fits(features, [default_spec()], T, H, expanding, inputs), KEYS, inputs.features)
 
 
 def fold_fit_table(features: DataFrame, spec: dict, T: int = TRAIN_WINDOW, H: int = HORIZON) -> DataFrame:
-    return fold_fits(features, [spec], T, H).select(*KEYS, "fold", "intercept", "coef")
+    return fits(features, [spec], T, H).select(*KEYS, "fold", "intercept", "coef")
 
 
 def test_rows(rows: DataFrame, T: int, H: int) -> DataFrame:
     return rows.withColumn("fold", test_fold(F.col(ROW), F.col(COUNT), T, H)).filter(F.col("fold").isNotNull())
 
 
+def predict_tests(features: DataFrame, models: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON,
+                  inputs: ModelInputs = INPUTS) -> DataFrame:
+    """Out-of-sample rows with ``y`` and ``pred`` from fitted fold models (columns model and alpha)."""
+    tests = test_rows(numbered(features), T, H).select(*KEYS, ORDER, "fold", F.col(inputs.target).alias("_y"),
+                                                       *inputs.features)
+    return tests.join(models, KEYS + ["fold"]).select(
+        *KEYS, ORDER, "fold", "model", F.col("reg_alpha").alias("alpha"), F.col("_y").alias("y"),
+        prediction(inputs.features).alias("pred"))
+
+
 def predictions(features: DataFrame, specs: Sequence[dict], T: int = TRAIN_WINDOW, H: int = HORIZON,
-                expanding: bool = False) -> DataFrame:
-    """Out-of-sample rows with ``y`` and ``pred`` per model spec (columns model and alpha)."""
-    rows = numbered(features)
-    fits = fold_fits(features, specs, T, H, expanding, rows)
-    tests = test_rows(rows, T, H).select(*KEYS, ORDER, "fold", TARGET, *MODEL_FEATURES)
-    joined = tests.join(fits, KEYS + ["fold"])
-    return joined.select(*KEYS, ORDER, "fold", "model", F.col("reg_alpha").alias("alpha"),
-                         F.col(TARGET).alias("y"), prediction(MODEL_FEATURES).alias("pred"))
+                expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
+    return predict_tests(features, fits(features, specs, T, H, expanding, inputs), T, H, inputs)
 
 
 def walk_forward_predictions(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW,
-                             H: int = HORIZON, expanding: bool = False) -> DataFrame:
+                             H: int = HORIZON, expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
     spec = spec or default_spec()
-    return predictions(features, [spec], T, H, expanding).select(*KEYS, ORDER, "fold", "y", "pred")
+    return predictions(features, [spec], T, H, expanding, inputs).select(*KEYS, ORDER, "fold", "y", "pred")
 
 
 def walk_forward_metrics(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW,
-                         H: int = HORIZON, expanding: bool = False) -> DataFrame:
-    return regression_metrics(walk_forward_predictions(features, spec, T, H, expanding), KEYS)
+                         H: int = HORIZON, expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
+    return regression_metrics(walk_forward_predictions(features, spec, T, H, expanding, inputs), KEYS)
 
 
-def zero_baseline(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON) -> DataFrame:
+def zero_baseline(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON,
+                  inputs: ModelInputs = INPUTS) -> DataFrame:
     """Metrics of predicting 0 on the walk-forward test rows."""
     tests = test_rows(numbered(features), T, H)
-    return regression_metrics(tests.select(*KEYS, F.col(TARGET).alias("y"), F.lit(0.0).alias("pred")), KEYS)
+    return regression_metrics(tests.select(*KEYS, F.col(inputs.target).alias("y"), F.lit(0.0).alias("pred")), KEYS)
 
 
 def model_comparison(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON) -> DataFrame:
@@ -125,53 +140,45 @@ def oos_cutoff_date(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON
     return cutoff_rows(numbered(features), KEYS, ORDER, T, H)
 
 
-def score_with_last_fold(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW,
-                         H: int = HORIZON, expanding: bool = False) -> DataFrame:
+def score_rows(features: DataFrame, last: DataFrame, inputs: ModelInputs = INPUTS) -> DataFrame:
+    """Every row of each asset scored with its one model in ``last``."""
+    models = last.select(*KEYS, "intercept", "coef", "mean", "scale")
+    scored = features.select(*KEYS, ORDER, inputs.target, *inputs.features).join(models, KEYS)
+    return scored.select(*KEYS, ORDER, inputs.target, prediction(inputs.features).alias(inputs.predicted),
+                         *inputs.features)
+
+
+def score_with_last_fold(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW, H: int = HORIZON,
+                         expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
     """Every feature row scored with its asset's last fold model (most later rows are in-sample)."""
-    spec = spec or default_spec()
-    rows = numbered(features)
-    fits = fold_fits(features, [spec], T, H, expanding, rows)
-    last = (rows.withColumn("fold", fold_count(F.col(COUNT), T, H) - 1).filter(F.col("fold") >= 0)
-                .select(*KEYS, ORDER, "fold", TARGET, *MODEL_FEATURES))
-    scored = last.join(fits, KEYS + ["fold"]).withColumn(PREDICTED, prediction(MODEL_FEATURES))
-    return scored.select(*KEYS, ORDER, TARGET, PREDICTED, *MODEL_FEATURES)
+    return score_rows(features, fits(features, [spec or default_spec()], T, H, expanding, inputs, folds="last"), inputs)
+
+
+def model_table(models: DataFrame) -> DataFrame:
+    """The final refits among fitted models."""
+    return models.filter(F.col("fold") == FINAL_FOLD).select(
+        *KEYS, F.col("model").alias("model_type"), "mean", "scale", "coef", "intercept")
 
 
 def final_model_fit(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW,
-                    H: int = HORIZON) -> DataFrame:
+                    H: int = HORIZON, inputs: ModelInputs = INPUTS) -> DataFrame:
     """Scaler and model refitted on all rows of assets with at least ``T + H`` rows."""
-    spec = spec or default_spec()
-    rows = numbered(features)
-    fits = solve_folds(moments(rows, T, H, folds=False, final=True), KEYS, P, [spec])
-    return fits.filter(F.col("fold") == FINAL_FOLD).select(
-        *KEYS, F.col("model").alias("model_type"), "mean", "scale", "coef", "intercept")
+    return model_table(fits(features, [spec or default_spec()], T, H, inputs=inputs, folds="none", final=True))
 
 
-def rank_coefficients(final: DataFrame) -> DataFrame:
-    names = F.array(*[F.lit(c) for c in MODEL_FEATURES])
+def rank_coefficients(final: DataFrame, inputs: ModelInputs = INPUTS) -> DataFrame:
+    names = F.array(*[F.lit(c) for c in inputs.features])
     long = final.select(*KEYS, F.inline(F.arrays_zip(names.alias("feature"), F.col("coef").alias("coefficient"))))
     w = Window.partitionBy(*KEYS).orderBy(F.desc(F.abs("coefficient")), F.asc("feature"))
     return long.withColumn("rank", F.row_number().over(w)).select(*KEYS, "rank", "feature", "coefficient")
 
 
-def correlation_table(features: DataFrame) -> DataFrame:
-    """Feature-pair correlations per asset.
-
-    Feature rows are complete by construction (``build_features`` drops every
-    row with a null), so the correlations come from the same plain-sum moments
-    as the fits.  For tables with gaps use ``diagnostics.correlation_matrix``.
-    """
-    moments = fold_moments(numbered(features), KEYS, MODEL_FEATURES, TARGET, folds=False, final=True,
-                           every_key=True)
-    return correlations(moments, KEYS, MODEL_FEATURES)
-
-
-def feature_correlations(features: DataFrame) -> DataFrame:
-    return correlation_table(features).select(*KEYS, "feature_a", "feature_b", "abs_corr")
+def feature_correlations(features: DataFrame, inputs: ModelInputs = INPUTS) -> DataFrame:
+    return correlations(features, KEYS, inputs.features).select(*KEYS, "feature_a", "feature_b", "abs_corr")
 
 
-def top_pairs(features: DataFrame, top_n: int = 10) -> DataFrame:
-    return top_correlated_pairs(correlation_table(features), KEYS, top_n)
+def top_pairs(features: DataFrame, top_n: int = 10, inputs: ModelInputs = INPUTS) -> DataFrame:
+    return top_correlated_pairs(correlations(features, KEYS, inputs.features), KEYS, top_n)
 
 
 def latest_week_forecast(before_drop: DataFrame, final: DataFrame) -> DataFrame:
@@ -189,12 +196,18 @@ def _params_text(spec: dict) -> dict:
     return {"alpha": json.dumps(spec["alpha"]), "fit_intercept": json.dumps(spec["fit_intercept"])}
 
 
-def run_metrics_record(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW,
-                       H: int = HORIZON, expanding: bool = False) -> DataFrame:
-    """One record per asset with folds: metrics, baseline and the run's settings."""
+def run_metrics_record(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW, H: int = HORIZON,
+                       expanding: bool = False, inputs: ModelInputs = INPUTS,
+                       models: DataFrame | None = None) -> DataFrame:
+    """One record per asset with folds: metrics, baseline and the run's settings.
+
+    ``models`` are the fold models when they have been fitted already.
+    """
     spec = spec or default_spec()
-    wf = walk_forward_metrics(features, spec, T, H, expanding)
-    zero = zero_baseline(features, T, H)
+    if models is None:
+        models = fits(features, [spec], T, H, expanding, inputs)
+    wf = regression_metrics(predict_tests(features, models, T, H, inputs), KEYS)
+    zero = zero_baseline(features, T, H, inputs)
     n_rows = features.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
     cutoff = oos_cutoff_date(features, T, H)
     metric = lambda p: F.struct(F.col(f"{p}.r2_oos").alias("r2_oos"), F.col(f"{p}.rmse_oos").alias("rmse_oos"),
@@ -206,16 +219,12 @@ def run_metrics_record(features: DataFrame, spec: dict | None = None, T: int = T
         F.lit(spec["model"]).alias("model_type"), params.alias("model_params"),
         F.col("n_rows").cast("bigint"), F.lit(T).cast("int").alias("train_window"),
         F.lit(H).cast("int").alias("horizon"),
-        F.array(*[F.lit(c) for c in MODEL_FEATURES]).alias("features_used"),
-        F.lit(TARGET).alias("target_col"), F.lit(PREDICTED).alias("predicted_col"),
+        F.array(*[F.lit(c) for c in inputs.features]).alias("features_used"),
+        F.lit(inputs.target).alias("target_col"), F.lit(inputs.predicted).alias("predicted_col"),
         F.date_format("cutoff_week", "yyyy-MM-dd").alias("oos_cutoff_date"))
 
 
 def custom_estimator_walk_forward(features: DataFrame, factory, T: int = TRAIN_WINDOW, H: int = HORIZON,
-                                  expanding: bool = False) -> DataFrame:
-    """Walk-forward predictions from any estimator with ``fit``/``predict``, one group per asset and fold."""
-    rows = numbered(features)
-    assigned = assign_folds(rows, KEYS, ORDER, T, H, expanding)
-    fold_rows = assigned.join(rows.select(*KEYS, ORDER, TARGET, *MODEL_FEATURES), KEYS + [ORDER])
-    return walk_forward_custom(fold_rows, KEYS, ORDER, MODEL_FEATURES, TARGET, factory)
-
+                                  expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
+    """Walk-forward predictions from any estimator with ``fit``/``predict``."""
+    return walk_forward_custom(features, KEYS, ORDER, inputs.features, inputs.target, factory, T, H, expanding)
