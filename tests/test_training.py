@@ -1,15 +1,19 @@
 """Model jobs on real feature rows against a brute-force NumPy walk-forward."""
 
+import datetime as dt
 import os
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from weekcast.operators.estimators import StandardizedRidge
 from weekcast.operators.models import model_spec
 from weekcast.plans import model_jobs as MJ
+from weekcast.plans import run
 from weekcast.plans import training as TR
+from weekcast.plans.weekly import treated_macro_series
 
 T, H = TR.TRAIN_WINDOW, TR.HORIZON
 
@@ -163,3 +167,31 @@ def test_latest_week_forecast_uses_newest_complete_inputs(spark, feats):
         assert got.loc[sid].week == newest.week
         assert got.loc[sid].pred_alpha_fwd_1 == pytest.approx(expected, rel=1e-9, abs=1e-12)
         assert bool(got.loc[sid].labelled) == (not pd.isna(newest[TR.TARGET]))
+
+
+def test_run_with_other_treatments_features_and_target(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = run.custom_config_run_job(spark, root).toPandas().sort_values(["security_id", "week"])
+    inputs, tested = run.EXCESS_INPUTS, 0
+    for _, g in got.groupby("security_id"):
+        X, y = g[list(inputs.features)].to_numpy(float), g[inputs.target].to_numpy(float)
+        expected = np.full(len(g), np.nan)
+        for k in range(max(0, (len(g) - T) // H)):
+            mean, scale, b, b0 = fit(X[k * H:T + k * H], y[k * H:T + k * H], "ridge", 20.0)
+            test = slice(T + k * H, T + k * H + H)
+            expected[test] = b0 + ((X[test] - mean) / scale) @ b
+        np.testing.assert_allclose(g[inputs.predicted].to_numpy(float), expected, rtol=1e-6, atol=1e-9)
+        tested += np.isfinite(expected).sum()
+    assert tested > 0
+
+
+def test_treatments_by_name_function_or_error(spark):
+    obs = spark.createDataFrame([("S", dt.date(2024, 1, d), v, dt.date(2024, 2, 1)) for d, v in ((9, 1.0), (11, 4.0))],
+                                "series_code string, obs_date date, value double, vintage date")
+    catalog = spark.createDataFrame([("S", "s", "D")], "series_code string, panel_name string, frequency string")
+    value = lambda how: treated_macro_series(obs, catalog, {"s": how}).collect()[0].value
+    assert (value("last"), value("mean")) == (4.0, 2.5)
+    assert value(lambda rows: rows.groupBy("name", F.lit(dt.date(2024, 1, 15)).alias("week"))
+                 .agg(F.max("value").alias("value"))) == 4.0
+    with pytest.raises(ValueError, match="unknown treatment"):
+        value("median")

@@ -1,9 +1,7 @@
 """Per-symbol return features and the per-asset beta / residual-alpha target.
 
 An asset is a security with a benchmark.  Its rows pair its weekly close with
-its benchmark's weekly close.  The benchmark side is one small series per
-benchmark (calendar-bounded), so AQE broadcasts it at run time and a benchmark
-shared by every asset does not turn into one hot shuffle partition.
+its benchmark's weekly close (see ``with_benchmark``).
 """
 
 from __future__ import annotations
@@ -19,6 +17,9 @@ from weekcast.sources.tables import Tables
 SYMBOL = ["symbol"]
 ASSET = ["security_id"]
 
+#: Parts over which the assets of one benchmark are dealt.
+SPREAD = 32
+
 
 def assets(securities: DataFrame) -> DataFrame:
     """(security_id, symbol, benchmark_symbol) of securities measured against a benchmark."""
@@ -32,6 +33,17 @@ def benchmark_series(weekly: DataFrame, asset_rows: DataFrame, value: str = "clo
     return weekly.join(marks, "symbol", "left_semi").withColumnRenamed("symbol", "benchmark_symbol")
 
 
+def with_benchmark(rows: DataFrame, bench: DataFrame, how: str = "inner", on: tuple[str, ...] = ("week",)) -> DataFrame:
+    """Asset rows joined with their benchmark's rows, by ``benchmark_symbol`` and ``on``.
+
+    One benchmark may serve every asset, so the assets are dealt over ``SPREAD``
+    parts and the benchmark's short series, a row a week, is repeated for each.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    dealt = rows.withColumn("_part", F.pmod(F.hash("security_id"), F.lit(SPREAD)))
+    return dealt.join(bench.withColumn("_part", parts), ["benchmark_symbol", *on, "_part"], how).drop("_part")
+
+
 def paired_closes(weekly: DataFrame, securities: DataFrame) -> DataFrame:
     """(security_id, week, price, bench) for weeks where both closes are non-null."""
     a = assets(securities)
@@ -39,7 +51,7 @@ def paired_closes(weekly: DataFrame, securities: DataFrame) -> DataFrame:
                    .select("security_id", "benchmark_symbol", "week", F.col("close").alias("price")))
     bench = (benchmark_series(weekly.filter(F.col("close").isNotNull()), a)
              .select("benchmark_symbol", "week", F.col("close").alias("bench")))
-    return price.join(bench, ["benchmark_symbol", "week"]).select("security_id", "week", "price", "bench")
+    return with_benchmark(price, bench).select("security_id", "week", "price", "bench")
 
 
 def add_returns_beta_alpha(rows: DataFrame, window: int = 52, keys=ASSET, order: str = "week",
@@ -92,7 +104,7 @@ def benchmark_relative_strength(weekly: DataFrame, securities: DataFrame, spans=
     """Each asset's weekly close over its benchmark's, and that ratio's momentum; every asset week is kept."""
     a = assets(securities)
     bench = benchmark_series(weekly, a).select("benchmark_symbol", "week", F.col("close").alias("bench"))
-    rows = weekly.join(a, "symbol").join(bench, ["benchmark_symbol", "week"], "left").select(
+    rows = with_benchmark(weekly.join(a, "symbol"), bench, "left").select(
         "security_id", "week", safe_div(F.col("close"), F.col("bench")).alias("rel_strength"))
     for n in spans:
         rows = W.momentum(rows, "rel_strength", n, ASSET, "week", f"rel_strength_mom_{n}")
@@ -107,7 +119,7 @@ def excess_return(weekly: DataFrame, securities: DataFrame) -> DataFrame:
                                              F.col("ret_fwd_1").alias("asset_ret_fwd_1"))
     bench_rows = benchmark_series(fwd, a).select("benchmark_symbol", "week",
                                                  F.col("ret_fwd_1").alias("bench_ret_fwd_1"))
-    out = asset_rows.join(bench_rows, ["benchmark_symbol", "week"], "left")
+    out = with_benchmark(asset_rows, bench_rows, "left")
     return out.select("security_id", "week", "asset_ret_fwd_1", "bench_ret_fwd_1",
                       (F.col("asset_ret_fwd_1") - F.col("bench_ret_fwd_1")).alias("excess_ret_fwd_1"))
 

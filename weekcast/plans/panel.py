@@ -5,9 +5,9 @@ Per asset: its weekly close (``price``), its benchmark's weekly close
 the following Monday.  Shared by all assets: five macro series, three taken
 as weekly last values and two forward-filled.
 
-Per-asset sources are stacked and merged by one aggregation on
-(security_id, week), which is the full outer alignment without a chain of
-full outer joins.  The macro block is one row per calendar week (its size is
+An asset's own sources are stacked and merged by one aggregation on
+(security_id, week), which aligns them without a chain of full outer joins;
+its benchmark is joined to the rows that this gives.  The macro block is one row per calendar week (its size is
 bounded by the calendar, not by the data), so it is broadcast.  The panel
 keeps rows where every column is non-null; the alignment before that filter
 is kept for the quality report.
@@ -15,66 +15,77 @@ is kept for the quality report.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.align import align_on_keys
-from weekcast.operators.windows import forward_fill
-from weekcast.plans.assets import assets, benchmark_series
+from weekcast.plans.assets import assets, benchmark_series, with_benchmark
 from weekcast.plans.weekly import (DEFAULT_START, add_microstructure, current_bars, weekly_close_prices,
-                                   weekly_closes_and_bars, weekly_macro_series, weekly_search_interest)
+                                   treated_macro_series, weekly_closes_and_bars, weekly_macro_series, weekly_search_interest)
 from weekcast.sources.bars import OHLCV_FIELDS, require_columns
 from weekcast.session import fresh_run_dir
 from weekcast.sources.stages import StageStore
 from weekcast.sources.tables import Tables
 
-MACRO_LAST = ["treasury_10y", "treasury_2y", "vol_index"]
-MACRO_FILLED = ["policy_rate", "cpi"]
+# The macro series of the panel, in order, and how each becomes weekly.
+MACRO_TREATMENTS = {"treasury_10y": "last", "treasury_2y": "last", "vol_index": "last",
+                    "policy_rate": "forward_fill", "cpi": "forward_fill"}
+MARKET_SERIES = ["treasury_10y", "treasury_2y", "vol_index"]
 MICRO_COLUMNS = {"open": "m_open", "high": "m_high", "low": "m_low", "close": "m_close",
                  "volume": "m_volume", "hl_range": "hl_range", "vol_norm": "vol_norm",
                  "price_impact": "price_impact", "volatility": "volatility"}
-PANEL_COLUMNS = (["security_id", "symbol", "week", "price", "bench"] + MACRO_LAST + MACRO_FILLED
+PANEL_COLUMNS = (["security_id", "symbol", "week", "price", "bench"] + list(MACRO_TREATMENTS)
                  + ["gt_interest"] + list(MICRO_COLUMNS.values()))
 ALIGN_COLUMNS = ["security_id", "week", "price", "bench", "treasury_10y", "treasury_2y", "vol_index"]
 
 
-def macro_block(weekly_macro: DataFrame, last=MACRO_LAST, filled=MACRO_FILLED) -> DataFrame:
+def macro_block(weekly_macro: DataFrame) -> DataFrame:
     """One row per week with a column per macro series (pivot of the long weekly table)."""
-    plain = weekly_macro.filter(F.col("name").isin(list(last)))
-    ffilled = forward_fill(weekly_macro.filter(F.col("name").isin(list(filled))), ["value"], ["name"], "week")
-    both = plain.unionByName(ffilled)
-    return both.groupBy("week").pivot("name", list(last) + list(filled)).agg(F.first("value"))
+    return (weekly_macro.filter(F.col("name").isin(list(MACRO_TREATMENTS)))
+                        .groupBy("week").pivot("name", list(MACRO_TREATMENTS)).agg(F.first("value")))
 
 
 def asset_sources(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame,
                   securities: DataFrame) -> list[DataFrame]:
-    """Per-asset weekly sources, each unique on (security_id, week)."""
+    """Each asset's own weekly sources, unique on (security_id, week)."""
     a = assets(securities)
     price = weekly.join(a, "symbol").select("security_id", "week", F.col("close").alias("price"))
-    bench = (benchmark_series(weekly, a).join(a, "benchmark_symbol")
-             .select("security_id", "week", F.col("close").alias("bench")))
     gt = search_weekly.join(a, "security_id").select("security_id", "week", "gt_interest")
     m = (micro.join(a, "symbol")
               .select("security_id", F.date_add("week", 3).alias("week"),
                       *[F.col(k).alias(v) for k, v in MICRO_COLUMNS.items()]))
-    return [price, bench, gt, m]
+    return [price, gt, m]
+
+
+def benchmark_weeks(weekly: DataFrame, securities: DataFrame) -> DataFrame:
+    """(benchmark_symbol, week, bench, in_bench) of every benchmark."""
+    return benchmark_series(weekly, assets(securities)).select(
+        "benchmark_symbol", "week", F.col("close").alias("bench"), F.lit(True).alias("in_bench"))
 
 
 def aligned_panel(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame, securities: DataFrame,
                   weekly_macro: DataFrame) -> DataFrame:
-    """Full outer alignment of an asset's own sources, with the macro block attached by week."""
-    merged = align_on_keys(asset_sources(weekly, micro, search_weekly, securities), ["security_id", "week"])
-    macro = macro_block(weekly_macro)
-    out = merged.join(F.broadcast(macro), "week", "left")
-    out = out.join(assets(securities).select("security_id", "symbol"), "security_id", "left")
-    return out.select(*PANEL_COLUMNS)
+    """The weeks of an asset's own sources, with its benchmark and the macro block attached.
+
+    Weeks that only the benchmark or the macro series have cannot be complete,
+    so they are not made; ``panel_quality_report`` counts them.  ``in_bench``
+    and ``in_macro`` say which of the two has the week.
+    """
+    own = align_on_keys(asset_sources(weekly, micro, search_weekly, securities), ["security_id", "week"])
+    out = with_benchmark(own.join(assets(securities), "security_id"), benchmark_weeks(weekly, securities), "left")
+    macro = macro_block(weekly_macro).withColumn("in_macro", F.lit(True))
+    return out.join(F.broadcast(macro), "week", "left").select(*PANEL_COLUMNS, "in_bench", "in_macro")
 
 
 def complete_rows(aligned: DataFrame) -> DataFrame:
-    return aligned.na.drop("any")
+    return aligned.select(*PANEL_COLUMNS).na.drop("any")
 
 
-def panel_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def panel_inputs(spark: SparkSession, root: str, treatments=MACRO_TREATMENTS) -> dict[str, DataFrame]:
+    """The panel's sources; ``treatments`` sets how each macro series becomes weekly, by name or function."""
     t = Tables(spark, root)
     bars = t.bars()
     require_columns(bars, OHLCV_FIELDS)
@@ -84,7 +95,7 @@ def panel_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "micro": add_microstructure(weekly_bars),
         "search_weekly": weekly_search_interest(t.search_exports()),
         "securities": t.securities(),
-        "weekly_macro": weekly_macro_series(t.macro_observations(), t.macro_catalog(), DEFAULT_START),
+        "weekly_macro": treated_macro_series(t.macro_observations(), t.macro_catalog(), treatments),
     }
 
 
@@ -95,26 +106,25 @@ def build_panel(inputs: dict[str, DataFrame]) -> DataFrame:
 def panel_quality_report(inputs: dict[str, DataFrame]) -> DataFrame:
     """Per asset: weeks in the full outer alignment, weeks kept, first and last kept week.
 
-    Macro weeks in which the asset has no row of its own also belong to the
-    alignment; they are counted with a scalar subquery instead of being
-    materialised per asset.
+    Weeks that only the benchmark or the macro series have belong to the
+    alignment too; they are counted once per benchmark, not made per asset.
     """
-    aligned = aligned_panel(**inputs)
-    macro_weeks = macro_block(inputs["weekly_macro"]).select("week")
-    n_macro = macro_weeks.agg(F.count(F.lit(1))).scalar()
-    complete = F.col("price").isNotNull()
-    for c in PANEL_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    matched = aligned.join(F.broadcast(macro_weeks.withColumn("_macro_week", F.lit(True))), "week", "left")
-    per_asset = matched.groupBy("security_id").agg(
-        F.count(F.lit(1)).alias("_own"),
-        F.count_if(F.col("_macro_week").isNotNull()).alias("_shared"),
+    complete = reduce(and_, [F.col(c).isNotNull() for c in PANEL_COLUMNS])
+    own = aligned_panel(**inputs).groupBy("security_id").agg(
+        F.count(F.lit(1)).alias("own"), F.count_if(F.coalesce("in_bench", "in_macro").isNotNull()).alias("shared"),
         F.count_if(complete).alias("complete_weeks"),
         F.min(F.when(complete, F.col("week"))).alias("first_week"),
         F.max(F.when(complete, F.col("week"))).alias("last_week"))
-    return per_asset.select(
-        "security_id", (F.col("_own") + n_macro - F.col("_shared")).cast("bigint").alias("aligned_weeks"),
-        F.col("complete_weeks").cast("bigint"), "first_week", "last_week")
+    macro = macro_block(inputs["weekly_macro"]).select("week", F.lit(True).alias("in_macro"))
+    n_macro = macro.agg(F.count(F.lit(1))).scalar()
+    others = (benchmark_weeks(inputs["weekly"], inputs["securities"]).join(F.broadcast(macro), "week", "left")
+              .groupBy("benchmark_symbol").agg(F.count_if(F.col("in_macro").isNull()).alias("bench_only")))
+    rows = with_benchmark(assets(inputs["securities"]), others, "left", on=()).join(own, "security_id", "left")
+    weeks = (F.coalesce("own", F.lit(0)) + n_macro + F.coalesce("bench_only", F.lit(0))
+             - F.coalesce("shared", F.lit(0)))
+    return rows.filter(F.coalesce("own", "bench_only").isNotNull()).select(
+        "security_id", weeks.cast("bigint").alias("aligned_weeks"),
+        F.coalesce("complete_weeks", F.lit(0)).cast("bigint").alias("complete_weeks"), "first_week", "last_week")
 
 
 def align_weekly_sources(weekly: DataFrame, securities: DataFrame, weekly_macro: DataFrame) -> DataFrame:
@@ -128,16 +138,14 @@ def align_weekly_sources(weekly: DataFrame, securities: DataFrame, weekly_macro:
     price = weekly.join(a, "symbol").select("security_id", "week", F.col("close").alias("price"),
                                             F.lit(True).alias("_p"))
     span = price.groupBy("security_id").agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
-    weeks = span.select("security_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    bench = (benchmark_series(weekly, a).join(a, "benchmark_symbol")
-             .select("security_id", "week", F.col("close").alias("bench"), F.lit(True).alias("_b")))
-    macro = weekly_macro.filter(F.col("name").isin(MACRO_LAST))
-    macro_wide = (macro.groupBy("week").pivot("name", MACRO_LAST).agg(F.first("value"))
+    weeks = span.join(a, "security_id").select("security_id", "benchmark_symbol", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    macro = weekly_macro.filter(F.col("name").isin(MARKET_SERIES))
+    macro_wide = (macro.groupBy("week").pivot("name", MARKET_SERIES).agg(F.first("value"))
                   .withColumn("_m", F.lit(True)))
-    out = (weeks.join(price, ["security_id", "week"], "left")
-                .join(bench, ["security_id", "week"], "left")
+    out = (with_benchmark(weeks, benchmark_weeks(weekly, securities), "left")
+                .join(price, ["security_id", "week"], "left")
                 .join(F.broadcast(macro_wide), "week", "left"))
-    out = out.filter(F.col("_p").isNotNull() | F.col("_b").isNotNull() | F.col("_m").isNotNull())
+    out = out.filter(F.col("_p").isNotNull() | F.col("in_bench").isNotNull() | F.col("_m").isNotNull())
     return out.select(*ALIGN_COLUMNS)
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.align import left_enrich
 from weekcast.operators.models import model_spec
+from weekcast.operators.windows import series_window
 from weekcast.plans import training as TR
-from weekcast.plans.features import FEATURE_SPECS, run_features_stage
-from weekcast.plans.panel import build_panel, panel_inputs
+from weekcast.plans.features import FEATURE_SPECS, features_before_drop, run_features_stage
+from weekcast.plans.panel import MACRO_TREATMENTS, build_panel, panel_inputs
 from weekcast.plans.weekly import DEFAULT_START, weekly_close_prices, weekly_macro_series
 from weekcast.session import fresh_run_dir
 from weekcast.sources.stages import StageStore
@@ -96,6 +97,40 @@ class ForecastRun:
         return self.store.read("dashboard")
 
 
+# Other settings than the shipped ones: next week's return over the benchmark's, from six features.
+EXCESS_TREATMENTS = {**MACRO_TREATMENTS, "vol_index": "mean"}
+EXCESS_SPECS = [
+    {"type": "diff", "column": "treasury_10y", "lag": 1},
+    {"type": "rolling_mean", "column": "treasury_10y_diff_1", "window": 4},
+    {"type": "zscore", "column": "vol_index", "window": 8},
+    {"type": "momentum", "column": "price", "window": 4},
+    {"type": "lagged_alpha", "column": "alpha", "lags": [1]},
+    {"type": "latest_pct_change", "column": "cpi"},
+    {"type": "lag", "column": "asset_ret", "lag": 1},
+]
+EXCESS_INPUTS = TR.ModelInputs("excess_ret_fwd_1", (
+    "treasury_10y_diff_1_rm_4", "vol_index_z_8", "price_mom_4", "alpha_lag1", "cpi_latest_pct_change",
+    "asset_ret_lag_1"))
+
+
+def excess_return_run(store: StageStore, panel: DataFrame) -> DataFrame:
+    """Forecast next week's return over the benchmark's: every complete row, with its out-of-sample prediction.
+
+    Writes the features, the fold models and the run record.  The prediction is
+    null where no fold tests the row.
+    """
+    inputs = EXCESS_INPUTS
+    gap = F.lead(F.col("asset_ret") - F.col("bench_ret")).over(series_window(TR.KEYS, TR.ORDER))
+    rows = features_before_drop(panel, EXCESS_SPECS).withColumn(inputs.target, gap)
+    feats = store.write_and_read(rows.na.drop("any"), "features")
+    models = store.write_and_read(TR.fits(feats, [TR.default_spec()], inputs=inputs), "fold_models")
+    store.write(TR.run_metrics_record(feats, inputs=inputs, models=models), "run_metrics", fmt="json")
+    tested = TR.predict_tests(feats, models, inputs=inputs).select(
+        *TR.KEYS, TR.ORDER, F.col("pred").alias(inputs.predicted))
+    kept = feats.select(*TR.KEYS, TR.ORDER, inputs.target, *inputs.features)
+    return kept.join(tested, [*TR.KEYS, TR.ORDER], "left")
+
+
 def export_series_files(weekly_closes: DataFrame, weekly_macro: DataFrame, path: str) -> DataFrame:
     """Write every weekly series to its own CSV file and return (kind, series, path, rows).
 
@@ -136,6 +171,12 @@ def forecast_run_job(spark: SparkSession, root: str) -> DataFrame:
     return ForecastRun(spark, root, fresh_run_dir(spark, "forecast_run")).run()
 
 
+def custom_config_run_job(spark: SparkSession, root: str) -> DataFrame:
+    store = StageStore(spark, fresh_run_dir(spark, "custom_config_run"))
+    panel = build_panel(panel_inputs(spark, root, EXCESS_TREATMENTS))
+    return excess_return_run(store, store.write_and_read(panel, "preprocessing"))
+
+
 def restart_from_latest_stage_job(spark: SparkSession, root: str) -> DataFrame:
     """A run stopped after its panel stage resumes from that snapshot; returns the resumed features."""
     run_dir = fresh_run_dir(spark, "restart_from_latest_stage")

@@ -13,6 +13,9 @@ onto Mondays by a backward as-of expansion.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -172,6 +175,29 @@ def weekly_macro_series(obs: DataFrame, catalog: DataFrame, start: str | None =
                            {"value": "last"}, day="MON")
 
 
+def _weekly_value(how: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda obs: resample_weekly(obs, ["name"], "obs_date", {"value": how}, day="MON")
+
+
+#: Ways to turn observations (name, obs_date, value) into weekly values (name, week, value).
+TREATMENTS = {"last": _weekly_value("last"), "mean": _weekly_value("mean"),
+              "forward_fill": lambda obs: forward_fill_macro(_weekly_value("last")(obs))}
+
+
+def treated_macro_series(obs: DataFrame, catalog: DataFrame, treatments: dict[str, str | Callable],
+                         start: str | None = DEFAULT_START) -> DataFrame:
+    """(name, week, value) of the series in ``treatments``, each by a named treatment or the caller's own function."""
+    unknown = {how for how in treatments.values() if not callable(how)} - set(TREATMENTS)
+    if unknown:
+        raise ValueError(f"unknown treatment {sorted(unknown)}; expected one of {', '.join(TREATMENTS)}")
+    latest = M.with_catalog(M.latest_vintage(obs, start), catalog).select("name", "obs_date", "value")
+    parts = []
+    for how in dict.fromkeys(treatments.values()):
+        series = latest.filter(F.col("name").isin([name for name, chosen in treatments.items() if chosen == how]))
+        parts.append((how if callable(how) else TREATMENTS[how])(series).select("name", "week", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def forward_fill_macro(weekly: DataFrame) -> DataFrame:
     """Weekly macro series with gaps filled by the last earlier non-null value."""
     return forward_fill(weekly, ["value"], ["name"], "week")
