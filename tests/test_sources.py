@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from weekcast.sources.csv_series import read_preamble_csv, read_series_csv, wide_closes
+from weekcast.sources.csv_series import read_preamble_csv, read_series_csv, weekly_series_files, wide_closes
 from weekcast.sources.stages import StageStore
 
 
@@ -51,3 +51,12 @@ def test_wide_closes(spark):
                                    "symbol string, week date, close double")
     rows = wide_closes(weekly, ["A", "B"]).orderBy("week").collect()
     assert [(r.A, r.B) for r in rows] == [(1.0, 2.0), (3.0, None)]
+
+
+def test_series_files_keep_names_and_ignore_line_order(spark, tmp_path):
+    # file contents made up for this test
+    (tmp_path / "1.csv").write_text(',"a, ""b"" "\n2024-01-03,\n2024-01-02 09:00:00,1.5\n')
+    (tmp_path / "2.csv").write_text("when,É\n2024-01-16,3\n2024-01-02,2\n")
+    got = {(r.name, str(r.week)): r.value for r in weekly_series_files(spark, str(tmp_path)).collect()}
+    assert got == {('a, "b" ', "2024-01-08"): 1.5, ("É", "2024-01-08"): 2.0, ("É", "2024-01-15"): None,
+                   ("É", "2024-01-22"): 3.0}

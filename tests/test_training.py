@@ -195,3 +195,16 @@ def test_treatments_by_name_function_or_error(spark):
                  .agg(F.max("value").alias("value"))) == 4.0
     with pytest.raises(ValueError, match="unknown treatment"):
         value("median")
+
+
+def test_fold_diagnostics(feats, frame):
+    got = as_frame(TR.fold_diagnostics(feats), ["security_id", "fold"])
+    overall = as_frame(TR.walk_forward_metrics(feats), ["security_id"])
+    for sid, g in got.groupby("security_id"):
+        assert np.mean(g.rmse_oos**2) == pytest.approx(overall.loc[sid].rmse_oos**2)
+        rows = frame[frame.security_id == sid].iloc[:T]
+        X, y = rows[TR.MODEL_FEATURES].to_numpy(float), rows[TR.TARGET].to_numpy(float)
+        mean, scale, b, b0 = fit(X, y, "ridge", 20.0)
+        first = g.iloc[0]
+        assert first.r2_train == pytest.approx(1 - np.sum((y - b0 - ((X - mean) / scale) @ b)**2) / np.sum((y - b0)**2))
+        assert (first.coef_l1, first.coef_l2) == (pytest.approx(np.abs(b).sum()), pytest.approx(np.sqrt(b @ b)))

@@ -104,6 +104,12 @@ def _coefficients(parts: list[tuple[np.ndarray, np.ndarray]], spec: dict) -> np.
     return np.linalg.solve(gram, np.stack([Z.T @ y for Z, y in parts])[:, :, None])[:, :, 0]
 
 
+def _explained(errors: np.ndarray, centred: np.ndarray) -> float | None:
+    """1 - SSE / SST, or None for a target that does not vary."""
+    total = centred @ centred
+    return 1 - errors @ errors / total if total else None
+
+
 def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str], target: str,
               specs: Sequence[dict], train: int = 228, horizon: int = 4, *, expanding: bool = False,
               folds: str = "all", final: bool = False) -> DataFrame:
@@ -111,7 +117,8 @@ def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequen
 
     ``folds`` is ``all``, ``last`` (only each key's last fold) or ``none``.
     ``final`` adds fold ``FINAL_FOLD``, fitted on all rows of keys that have a
-    fold.  ``reg_alpha`` holds the spec's penalty, named apart from any feature.
+    fold.  ``reg_alpha`` holds the spec's penalty, named apart from any feature;
+    ``r2_train`` is the share of the training rows' variance that the fit explains.
     """
     ship_with_tasks()
     keys, features, specs = list(keys), list(features), list(specs)
@@ -121,7 +128,7 @@ def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequen
         T.StructField("fold", T.IntegerType()), T.StructField("model", T.StringType()),
         T.StructField("reg_alpha", T.DoubleType()), T.StructField("fit_intercept", T.BooleanType()),
         T.StructField("intercept", T.DoubleType()), T.StructField("coef", arr),
-        T.StructField("mean", arr), T.StructField("scale", arr)])
+        T.StructField("mean", arr), T.StructField("scale", arr), T.StructField("r2_train", T.DoubleType())])
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(order)
@@ -135,11 +142,15 @@ def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequen
         scaled = [_standardised(X[part]) for _, part in chosen]
         levels = [y[part].mean() for _, part in chosen]
         parts = [(Z, y[part] - level) for (Z, _, _), (_, part), level in zip(scaled, chosen, levels, strict=True)]
-        fits = [pd.DataFrame({
-            "fold": [fold for fold, _ in chosen], "model": spec["model"], "reg_alpha": float(spec["alpha"]),
-            "fit_intercept": spec["fit_intercept"], "intercept": levels if spec["fit_intercept"] else 0.0,
-            "coef": list(_coefficients(parts, spec)), "mean": [mean for _, mean, _ in scaled],
-            "scale": [scale for _, _, scale in scaled]}) for spec in specs]
+        fits = []
+        for spec in specs:
+            coef, intercepts = _coefficients(parts, spec), levels if spec["fit_intercept"] else [0.0] * len(levels)
+            fits.append(pd.DataFrame({
+                "fold": [fold for fold, _ in chosen], "model": spec["model"], "reg_alpha": float(spec["alpha"]),
+                "fit_intercept": spec["fit_intercept"], "intercept": intercepts,
+                "coef": list(coef), "mean": [mean for _, mean, _ in scaled], "scale": [scale for _, _, scale in scaled],
+                "r2_train": [_explained(y + level - base - Z @ b, y) for (Z, y), level, base, b
+                             in zip(parts, levels, intercepts, coef, strict=True)]}))
         return pd.concat(fits).assign(**{k: frame[k].iloc[0] for k in keys})[schema.names]
 
     return rows.select(*keys, order, *features, target).groupBy(*keys).applyInPandas(fit, schema)

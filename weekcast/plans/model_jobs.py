@@ -62,6 +62,10 @@ def walk_forward_metrics_job(spark, root):
     return TR.walk_forward_metrics(features_table(spark, root))
 
 
+def fold_diagnostics_job(spark, root):
+    return TR.fold_diagnostics(features_table(spark, root))
+
+
 def zero_baseline_job(spark, root):
     return TR.zero_baseline(features_table(spark, root))
 

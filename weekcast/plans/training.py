@@ -87,13 +87,13 @@ def test_rows(rows: DataFrame, T: int, H: int) -> DataFrame:
 
 
 def predict_tests(features: DataFrame, models: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON,
-                  inputs: ModelInputs = INPUTS) -> DataFrame:
-    """Out-of-sample rows with ``y`` and ``pred`` from fitted fold models (columns model and alpha)."""
+                  inputs: ModelInputs = INPUTS, carried: Sequence[str] = ()) -> DataFrame:
+    """Out-of-sample rows with ``y`` and ``pred`` from fitted fold models (columns model, alpha and ``carried``)."""
     tests = test_rows(numbered(features), T, H).select(*KEYS, ORDER, "fold", F.col(inputs.target).alias("_y"),
                                                        *inputs.features)
     return tests.join(models, KEYS + ["fold"]).select(
         *KEYS, ORDER, "fold", "model", F.col("reg_alpha").alias("alpha"), F.col("_y").alias("y"),
-        prediction(inputs.features).alias("pred"))
+        prediction(inputs.features).alias("pred"), *carried)
 
 
 def predictions(features: DataFrame, specs: Sequence[dict], T: int = TRAIN_WINDOW, H: int = HORIZON,
@@ -112,6 +112,19 @@ def walk_forward_metrics(features: DataFrame, spec: dict | None = None, T: int =
     return regression_metrics(walk_forward_predictions(features, spec, T, H, expanding, inputs), KEYS)
 
 
+def fold_diagnostics(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW, H: int = HORIZON,
+                     expanding: bool = False, inputs: ModelInputs = INPUTS) -> DataFrame:
+    """Training R² and coefficient norms of each fold next to its out-of-sample error, to spot unstable folds."""
+    models = fits(features, [spec or default_spec()], T, H, expanding, inputs)
+    square = (F.col("y") - F.col("pred")) * (F.col("y") - F.col("pred"))
+    errors = (predict_tests(features, models, T, H, inputs, carried=("r2_train", "coef"))
+              .groupBy(*KEYS, "fold").agg(F.sqrt(F.avg(square)).alias("rmse_oos"), F.first("r2_train").alias("r2_train"),
+                                          F.first("coef").alias("coef")))
+    total = lambda term: F.aggregate("coef", F.lit(0.0), lambda sum_, b: sum_ + term(b))
+    return errors.select(*KEYS, "fold", "r2_train", total(F.abs).alias("coef_l1"),
+                         F.sqrt(total(lambda b: b * b)).alias("coef_l2"), "rmse_oos")
+
+
 def zero_baseline(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON,
                   inputs: ModelInputs = INPUTS) -> DataFrame:
     """Metrics of predicting 0 on the walk-forward test rows."""

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.operators.resample import resample_weekly
+
 
 def normalize_time_column(df: DataFrame, name: str = "date") -> DataFrame:
     """Rename the first column (``_c0`` when its header is blank) to ``name`` and parse it as a date."""
@@ -40,6 +42,24 @@ def read_series_csv(spark: SparkSession, paths: str | Sequence[str], value_type:
     return every.groupBy("date").agg(*[F.first(f"`{c}`", ignorenulls=True).alias(c) for c in every.columns[1:]])
 
 
+def weekly_series_files(spark: SparkSession, folder: str, day: str = "MON") -> DataFrame:
+    """(name, week, value): the last non-null value a week of every series in a folder of one-series files.
+
+    A file has a time column, whatever its header, and a value column whose
+    header is the series' exact name (``"`` doubled within quotes).  All files
+    are read as one input of lines, so any number of them is one scan; the
+    line without a time is the file's header.  Other lines may come in any order.
+    """
+    fields = F.from_csv("value", "time string, value string", {"escape": '"'})
+    lines = (spark.read.option("recursiveFileLookup", True).text(folder).filter(F.length("value") > 0)
+             .select(F.col("_metadata.file_path").alias("file"), fields.alias("line"))
+             .select("file", F.col("line.time").try_cast("timestamp_ntz").alias("time"), "line.value"))
+    names = lines.filter(F.col("time").isNull()).select("file", F.col("value").alias("name"))
+    values = lines.filter(F.col("time").isNotNull()).withColumn("value", F.col("value").try_cast("double"))
+    weekly = resample_weekly(values, ["file"], "time", {"value": "last"}, day=day)
+    return weekly.join(names, "file").select("name", "week", "value")
+
+
 def read_preamble_csv(spark: SparkSession, paths: str | Sequence[str], value_name: str = "gt_interest") -> DataFrame:
     """Read monthly exports: keep lines whose first field is ``yyyy-MM``; ``(month, value_name)``."""
     lines = spark.read.text(paths).select(F.regexp_replace("value", r"\s+$", "").alias("line"))
