@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.align import align_on_keys
@@ -84,18 +84,26 @@ def complete_rows(aligned: DataFrame) -> DataFrame:
     return aligned.select(*PANEL_COLUMNS).na.drop("any")
 
 
-def panel_inputs(spark: SparkSession, root: str, treatments=MACRO_TREATMENTS) -> dict[str, DataFrame]:
-    """The panel's sources; ``treatments`` sets how each macro series becomes weekly, by name or function."""
+def panel_inputs(spark: SparkSession, root: str, treatments=MACRO_TREATMENTS,
+                 received_by: str | None = None) -> dict[str, DataFrame]:
+    """The panel's sources; ``treatments`` sets how each macro series becomes weekly, by name or function.
+
+    With ``received_by``, only bars received and macro vintages published by then are used.
+    """
     t = Tables(spark, root)
-    bars = t.bars()
+    bars, observations = t.bars(), t.macro_observations()
     require_columns(bars, OHLCV_FIELDS)
+    if received_by is not None:
+        cutoff = F.to_timestamp_ntz(F.lit(received_by))
+        bars = bars.filter(F.col("received_at") <= cutoff)
+        observations = observations.filter(F.col("vintage") <= cutoff.cast("date"))
     closes, weekly_bars = weekly_closes_and_bars(current_bars(bars, DEFAULT_START))
     return {
         "weekly": closes,
         "micro": add_microstructure(weekly_bars),
         "search_weekly": weekly_search_interest(t.search_exports()),
         "securities": t.securities(),
-        "weekly_macro": treated_macro_series(t.macro_observations(), t.macro_catalog(), treatments),
+        "weekly_macro": treated_macro_series(observations, t.macro_catalog(), treatments),
     }
 
 
@@ -149,6 +157,26 @@ def align_weekly_sources(weekly: DataFrame, securities: DataFrame, weekly_macro:
     return out.select(*ALIGN_COLUMNS)
 
 
+def _differs(name: str, dtype: str) -> Column:
+    before, after = F.col(f"b.{name}"), F.col(f"a.{name}")
+    if dtype != "double":
+        return ~before.eqNullSafe(after)
+    apart = F.abs(before - after) > 1e-9 * F.greatest(F.abs(before), F.abs(after))
+    return F.coalesce(apart, ~before.eqNullSafe(after))
+
+
+def compare_panels(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The asset-weeks in which two panels differ: ``added``, ``removed`` or ``changed``, and in which columns."""
+    keys = ["security_id", "week"]
+    both = before.withColumn("here", F.lit(True)).alias("b").join(
+        after.withColumn("here", F.lit(True)).alias("a"), keys, "full")
+    changed = F.array_compact(F.array(*[F.when(_differs(c, t), F.lit(c)) for c, t in before.dtypes if c not in keys]))
+    status = (F.when(F.col("b.here").isNull(), "added").when(F.col("a.here").isNull(), "removed")
+              .when(F.size(changed) > 0, "changed"))
+    columns = F.when(status == "changed", changed).otherwise(F.array().cast("array<string>"))
+    return both.select(*keys, status.alias("status"), columns.alias("changed_columns")).where("status is not null")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def build_panel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -165,3 +193,12 @@ def align_weekly_sources_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return align_weekly_sources(weekly_close_prices(t.bars(), DEFAULT_START), t.securities(),
                                 weekly_macro_series(t.macro_observations(), t.macro_catalog()))
+
+
+def panel_revision_report_job(spark: SparkSession, root: str, before: str = "before", after: str = "after",
+                              cutoff: str = "2024-12-30 00:00:00") -> DataFrame:
+    """What data received after ``cutoff`` changed in the panel; both panels are kept under the given names."""
+    store = StageStore(spark, fresh_run_dir(spark, "panel_revision_report"))
+    store.write(build_panel(panel_inputs(spark, root, received_by=cutoff)), "preprocessing", name=before)
+    store.write(build_panel(panel_inputs(spark, root)), "preprocessing", name=after)
+    return compare_panels(store.read("preprocessing", before), store.read("preprocessing", after))

@@ -250,6 +250,18 @@ def weekly_search_interest(lines: DataFrame) -> DataFrame:
     return upsample_asof(months, ["security_id"], "month", ["gt_interest"], day="MON")
 
 
+def known_search_interest(lines: DataFrame) -> DataFrame:
+    """As ``weekly_search_interest``, but each Monday takes the latest month that had ended before it.
+
+    The Mondays are the same; those before the end of the first month are null.
+    """
+    months = S.security_months(lines)
+    weeks = upsample_asof(months, ["security_id"], "month", [], day="MON")
+    ended = months.select("security_id", F.add_months("month", 1).alias("known"), "gt_interest")
+    return weeks.join(upsample_asof(ended, ["security_id"], "known", ["gt_interest"], day="MON"),
+                      ["security_id", "week"], "left")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def dedup_bars_job(spark: SparkSession, root: str) -> DataFrame:
