@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -137,6 +138,17 @@ def test_exact_duplicates_also_when_block_hashes_clash(docs, empty, block_hash):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_exact_duplicates_of_rows_that_every_read_deals_anew(spark):
+    deal = F.udf(lambda: random.SystemRandom().randrange(1_000), "int").asNondeterministic()
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 300).alias("text"))
+    moving = docs.withColumn("deal", deal()).repartition(4, "deal").drop("deal")
+    rows = by_id(exact_dedup.exact_duplicates(moving).collect())
+    assert len(rows) == 400
+    for key, row in rows.items():
+        assert (row.keep_id, row.group_size) == (key % 300, 2 if key % 300 < 100 else 1)
+        assert row.text_sha256 == hashlib.sha256(f"text{key % 300}".encode()).hexdigest()
+
+
 def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     many = docs.unionByName(spark.range(100, 3_000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text")),

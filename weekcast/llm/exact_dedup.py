@@ -110,11 +110,12 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     text = whole_text(text_col)
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text.alias("original"))
-    numbered = source.select("row", "id", F.length("original").alias("n_chars"), F.xxhash64("original").alias("text_hash"),
-                             normalised(F.col("original")).alias("text"))
-    rows = staged(numbered.select("row", "id", "n_chars", "text_hash",
-                                  F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256")), "texts")
+    # Another read of the source could number its rows differently, so the texts are written along with their numbers.
+    numbered = staged(source.select("row", "id", F.length("original").alias("n_chars"),
+                                    F.xxhash64("original").alias("text_hash"),
+                                    normalised(F.col("original")).alias("text")), "texts")
     identities = name_texts(numbered.select("row", "text"), block_chars=block_chars, block_hash=block_hash)
+    rows = numbered.select("row", "id", "n_chars", "text_hash", F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))
     known = rows.join(identities, "row")
     best = F.struct("n_chars", F.isnotnull("id"), -F.col("id"), -F.col("row"))
     groups = known.groupBy("level", "name").agg(F.count("*").alias("group_size"),
