@@ -193,6 +193,13 @@ def test_simhash_components_equal_all_pairs(docs, empty):
     assert simhash.drop_near_duplicates(docs).count() == len({min(map(str, r)) for r in reach.values()})
 
 
+def test_different_texts_stay_when_ids_are_missing_or_repeated(spark):
+    different = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(12)]
+    rows = [(None if i < 6 else 7, text) for i, text in enumerate(different)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame([*rows, rows[0], rows[-1]], "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(different)
+
+
 def test_links_of_split_shards_join_the_same_values(spark):
     rng = np.random.default_rng(5)
     values = {int(v) ^ (1 << int(a)) ^ (1 << int(b)) for v in rng.integers(0, 2**63, 12)

@@ -145,15 +145,10 @@ def _links_batch(found: list[tuple[int, int]], schema: pa.Schema) -> pa.RecordBa
     return record_batch(schema, [pa.array(flat[:, 0]), pa.array(flat[:, 1])])
 
 
-def near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """Fingerprint and component of every row.
+def _rooted(docs: DataFrame, words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's ``id``, ``text_hash`` and fingerprint ``value``, with its component's ``root`` and ``component_id``.
 
-    Texts link when their fingerprints differ in at most ``max_bits`` bits.
-    ``component_id`` is the smallest id reachable over any number of links, the
-    row's own included; null only where no row of the component has an id.  A
-    text without words has fingerprint zero and links like any other.
-    ``text_hash`` is the text's ``xxhash64``.
+    The root is a fingerprint of the component, so no other component has it.
     """
     schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("value", pa.int64())])
 
@@ -172,8 +167,20 @@ def near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 2, id_co
     placed = staged(values.join(roots, F.col("value") == F.col("node"), "left")
                     .select("value", "least", F.coalesce("root", "value").alias("root")), "components")
     smallest = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = placed.join(smallest, "root").select("value", "component_id")
-    return rows.join(known, "value").select(
+    return rows.join(placed.join(smallest, "root").select("value", "root", "component_id"), "value")
+
+
+def near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """Fingerprint and component of every row.
+
+    Texts link when their fingerprints differ in at most ``max_bits`` bits.
+    ``component_id`` is the smallest id reachable over any number of links, the
+    row's own included; null only where no row of the component has an id.  A
+    text without words has fingerprint zero and links like any other.
+    ``text_hash`` is the text's ``xxhash64``.
+    """
+    return _rooted(docs, words, max_bits, id_col, text_col).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id",
         "text_hash")
 
@@ -181,8 +188,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 2, id_co
 def drop_near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One document of each component: the one with the smallest id, all columns kept."""
-    found = near_duplicates(docs, words=words, max_bits=max_bits, id_col=id_col, text_col=text_col)
-    first = found.groupBy("component_id").agg(
-        F.min_by(F.struct(F.col(id_col).alias("keep_id"), F.col("text_hash").alias("keep_hash")),
-                 F.struct(F.isnull(id_col), F.col(id_col), F.col("text_hash"))).alias("keep"))
+    first = _rooted(docs, words, max_bits, id_col, text_col).groupBy("root").agg(
+        F.min_by(F.struct(F.col("id").alias("keep_id"), F.col("text_hash").alias("keep_hash")),
+                 F.struct(F.isnull("id"), "id", "text_hash")).alias("keep"))
     return keep_documents(docs, first.select("keep.*"), id_col=id_col, text_col=text_col)
