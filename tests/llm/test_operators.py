@@ -234,6 +234,25 @@ def test_repeated_passages_equal_a_scan_of_every_window(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_a_frequent_phrase_does_not_gather_its_documents_in_one_group(spark, monkeypatch):
+    # made-up letters around one phrase; the last 100 texts repeat 70 bytes of the first 100
+    rng, phrase, earliest = np.random.default_rng(4), "all rights reserved by nobody.", repeated_passages.earliest
+
+    def letters(n):
+        return "".join(rng.choice(list("abcdefghijklmnop"), n))
+
+    def bounded(passages, first, length):
+        assert sum(len(p) - length + 1 for p in passages) < 3_000
+        return earliest(passages, first, length)
+
+    before = [letters(40) for _ in range(500)]
+    rows = [(i, f"{letters(60)}{'AB'[i // 500]}{before[i % 500]}{phrase}{'AB'[i // 500]}{letters(60)}") for i in range(600)]
+    monkeypatch.setattr(repeated_passages, "earliest", bounded)
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 50, raising=False)
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes=6_000)
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {i: 70 * (i >= 500) for i in range(600)}
+
+
 def test_fingerprints_follow_edits_and_order(docs, empty):
     rows = order_minhash.compare_neighbours(docs).collect()
     ordered = [t for _, t in sorted(((k, t) for k, t in whole() if k not in (None, 1)), reverse=True)]

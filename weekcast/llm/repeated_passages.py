@@ -8,12 +8,15 @@ neighbours tells which of them have an earlier match.
 To keep each suffix array small, a window of ``length`` bytes is filed under
 the smallest hash among its short substrings.  Equal windows have equal hashes,
 so they meet in one bucket wherever they stand, and hashes that only one
-document has are left out before any passage travels.
+document has are left out before any passage travels.  Under a hash that very
+many documents have, passages would be too many for one bucket; their windows
+are filed one by one, each under a hash of all its bytes.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,8 @@ from weekcast.session import ship_with_tasks
 SHORT = 20
 #: Bytes of text handled at a time within a block.
 PIECE = 1 << 20
+#: Documents with a hash from which its windows are filed one by one.
+FREQUENT = 10_000
 NO_ID = np.iinfo(np.int64).max
 ODD = 0x9E3779B97F4A7C15
 
@@ -109,16 +114,15 @@ def _filed(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32)
 
 
-def _twice_at_most(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The distinct hashes in ascending order, those that several texts have twice."""
+def _documents_by_hash(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and how many texts have each."""
     order = np.lexsort([text, hashes])
     hashes, text = hashes[order], text[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
     hashes = hashes[new]
-    kept = np.ones(len(hashes), bool)
-    kept[2:] = hashes[2:] != hashes[:-2]
-    return hashes[kept]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
+    return hashes[first], np.diff(np.r_[first, len(hashes)]).astype(np.int32)
 
 
 def _cells(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -139,17 +143,29 @@ class Passages:
     def __init__(self, ids: np.ndarray, texts: list[bytes], shared: pa.Table, length: int, buckets: int):
         runs = Runs(texts, length)
         bucket, name = _filed(runs.hash, buckets)
-        keys = np.sort(np.concatenate([np.zeros(0, np.int64)] + [
+        keys = np.concatenate([np.zeros(0, np.int64)] + [
             (b << 32) + np.frombuffer(names, np.uint32).astype(np.int64)
-            for b, names in zip(shared["bucket"].to_pylist(), shared["names"].to_pylist(), strict=True)]))
+            for b, names in zip(shared["bucket"].to_pylist(), shared["names"].to_pylist(), strict=True)])
+        documents = np.frombuffer(b"".join(shared["documents"].to_pylist()), np.int32)
+        order = np.argsort(keys)
+        keys, documents = keys[order], documents[order]
         own = (bucket << 32) + name.astype(np.int64)
-        at = np.searchsorted(keys, own)
-        chosen = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == own) if len(keys) else np.zeros(0, int)
-        chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
-        self.text, self.start, self.windows = runs.text[chosen], runs.start[chosen], runs.windows[chosen]
+        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+        chosen = np.flatnonzero(keys[at] == own) if len(keys) else np.zeros(0, int)
+        frequent = documents[at[chosen]] > FREQUENT
+        whole, split = chosen[~frequent], chosen[frequent]
+        n = runs.windows[split]
+        text, start = np.repeat(runs.text[split], n), stretches(runs.start[split], n)
+        single = np.array([zlib.crc32(texts[t][s:s + length]) % buckets for t, s in
+                           zip(text.tolist(), start.tolist(), strict=True)], np.int64)
+        bucket = np.r_[bucket[whole], single]
+        order = np.argsort(bucket, kind="stable")
+        bucket = bucket[order]
+        self.text, self.start = np.r_[runs.text[whole], text][order], np.r_[runs.start[whole], start][order]
+        self.windows = np.r_[runs.windows[whole], np.ones(len(text), np.int64)][order]
         places: dict[tuple[int, bytes], int] = {}
         self.place = np.array([places.setdefault((b, texts[t][s:s + n + length - 1]), len(places)) for b, t, s, n in
-                               zip(bucket[chosen].tolist(), self.text.tolist(), self.start.tolist(),
+                               zip(bucket.tolist(), self.text.tolist(), self.start.tolist(),
                                    self.windows.tolist(), strict=True)], np.int64)
         self.bucket = np.array([b for b, _ in places], np.int64)
         self.passages = [p for _, p in places]
@@ -210,29 +226,32 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
     blocks = max(1, math.ceil(total / block_bytes))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
                        F.pmod(F.xxhash64(id_col, text), F.lit(blocks)).cast("int").alias("block"))
-    cell = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("names", pa.binary())])
+    cell = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("names", pa.binary()),
+                      ("documents", pa.binary())])
 
     def file_hashes(table: pa.Table) -> pa.Table:
-        """The block's hashes by bucket; one that two of its documents have comes twice."""
+        """The block's hashes by bucket, and how many of its documents have each."""
         _, texts = _block(table)
         runs = Runs(texts, length)
-        bucket, name = _filed(_twice_at_most(runs.hash, runs.text), blocks)
+        distinct, documents = _documents_by_hash(runs.hash, runs.text)
+        bucket, name = _filed(distinct, blocks)
         order = np.argsort(bucket, kind="stable")
-        bucket, name = bucket[order], name[order]
-        found = [(b, table["block"][0].as_py(), name[part].tobytes()) for b, part in _cells(bucket)]
+        bucket, name, documents = bucket[order], name[order], documents[order]
+        found = [(b, table["block"][0].as_py(), name[part].tobytes(), documents[part].tobytes())
+                 for b, part in _cells(bucket)]
         return pa.Table.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(cell)], schema=cell)
 
     def shared_hashes(table: pa.Table) -> pa.Table:
-        """Which of each block's hashes some other document has too."""
+        """Which of each block's hashes some other document has too, and how many documents have them in all."""
         names = [np.frombuffer(n, np.uint32) for n in table["names"].to_pylist()]
-        every = np.concatenate(names)
-        order = np.argsort(every)
-        same = np.diff(every[order]) == 0
-        common = np.empty(len(every), bool)
-        common[order] = np.r_[same, False] | np.r_[False, same]
-        marks = np.split(common, np.cumsum([len(n) for n in names])[:-1])
-        kept = [n[m].tobytes() for n, m in zip(names, marks, strict=True)]
-        return table.set_column(2, cell.field(2), pa.array(kept, pa.binary())).select(cell.names).cast(cell)
+        documents = np.frombuffer(b"".join(table["documents"].to_pylist()), np.int32)
+        _, at = np.unique(np.concatenate(names), return_inverse=True)
+        total = np.minimum(np.bincount(at, documents), np.iinfo(np.int32).max).astype(np.int32)[at]
+        totals = np.split(total, np.cumsum([len(n) for n in names])[:-1])
+        return pa.Table.from_arrays([
+            table["bucket"].cast(pa.int32()), table["block"].cast(pa.int32()),
+            pa.array([n[t > 1].tobytes() for n, t in zip(names, totals, strict=True)], pa.binary()),
+            pa.array([t[t > 1].tobytes() for t in totals], pa.binary())], schema=cell)
 
     passage = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("sizes", pa.binary()),
                          ("first", pa.binary()), ("passages", pa.binary())])
@@ -303,14 +322,14 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
         return pa.Table.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(result)],
                                     schema=result)
 
-    hashes = rows.groupBy("block").applyInArrow(file_hashes, "bucket int, block int, names binary")
-    shared = hashes.groupBy("bucket").applyInArrow(shared_hashes, "bucket int, block int, names binary")
+    hashes = rows.groupBy("block").applyInArrow(file_hashes, "bucket int, block int, names binary, documents binary")
+    shared = hashes.groupBy("bucket").applyInArrow(shared_hashes, "bucket int, block int, names binary, documents binary")
     passages = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         send_passages, "bucket int, block int, sizes binary, first binary, passages binary")
     answers = passages.groupBy("bucket").applyInArrow(
         answer_passages, "bucket int, block int, at binary, earliest binary")
     told = shared.withColumns({"at": F.lit(None).cast("binary"), "earliest": F.lit(None).cast("binary")}).unionByName(
-        answers.withColumn("names", F.lit(None).cast("binary")))
+        answers.withColumns({"names": F.lit(None).cast("binary"), "documents": F.lit(None).cast("binary")}))
     removed = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return removed.withColumnRenamed("id", id_col)
