@@ -12,7 +12,10 @@ from weekcast.llm import (
     exact_dedup,
     order_minhash,
     packing,
+    periodic_runs,
     personal_data,
+    prefix_bpe,
+    ranked_search,
     repeated_passages,
     sharding,
     simhash,
@@ -100,3 +103,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharded = sharding.shard_records(_table(spark, folder, "documents"), 8)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def trie_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, encoded along a trie of words, and of the text decoded from them."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    decoded = prefix_bpe.decode_ids(prefix_bpe.encode_texts(_table(spark, folder, "documents"), path), path)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranked_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its run of most periods, and digests of all runs and of what is left."""
+    found = periodic_runs.periodic_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"),
+                                                    (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+                                                    r["length"].alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumn("best", F.array_max(ranked))
+    start, period = -F.col("best.start"), -F.col("best.period")
+    return best.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"),
+                       F.col("best.length").alias("length"), period.alias("period"),
+                       F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                       F.sha2("collapsed", 256).alias("collapsed_sha256"))
