@@ -109,6 +109,20 @@ def test_packing_covers_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_ids_of_upper_case_words_equal_the_library():
+    path, rng = tokenizer_file("word_bpe_49k.json"), random.Random(5)
+    parts = ["GÜVENLİ", "ÖNEMLİ", "İ", "Word", "ÇOK", "x", "e\u0301", "'S", ",", ".", ")", "=", " ", "  ", "7", "ß", "\u0130\u0307"]
+    made = ["GÜVENLİ, ÖNEMLİ."] + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]
+    library = Tokenizer.from_file(path).encode_batch(made, add_special_tokens=False)
+    encoder = packing.WordEncoder(packing.read_word_tokenizer(path))
+    assert [np.frombuffer(e, np.uint32).tolist() for e in encoder.encode(made)] == [e.ids for e in library]
+
+
+def test_packing_refuses_other_kinds_of_vocabulary(docs):
+    with pytest.raises(ValueError, match="lower-case"):
+        packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     rng = np.random.default_rng(3)
     lengths = sorted(rng.integers(1, 100, 400).tolist(), reverse=True)

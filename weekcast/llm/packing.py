@@ -8,6 +8,7 @@ remaining capacities finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -68,7 +69,7 @@ class WordEncoder:
         stems, tails = [], []
         for word in words:
             stem = word.rstrip(ENDING)
-            if stem and stem[-1].isalpha():
+            if stem and stem.lower()[-1].isalpha():  # lower case can end in a combining mark, which joins what follows
                 stems.append(stem.lower() if stem.isascii() and "<|" not in stem else stem)
                 tails.append(word[len(stem):])
             else:
@@ -111,6 +112,17 @@ class WordEncoder:
         return [b"".join(islice(rest, len(part))) for part in split]
 
 
+def read_word_tokenizer(path: str) -> str:
+    """The content of a tokenizer file that lower-cases and drops white space; any other kind is refused."""
+    with open(path, encoding="utf-8") as file:
+        content = file.read()
+    spec = json.loads(content)
+    steps = [step["type"] for step in (spec.get("normalizer") or {}).get("normalizers", [])]
+    if "Lowercase" not in steps or not spec["model"].get("end_of_word_suffix"):
+        raise ValueError(f"{path} is not a tokenizer of lower-case words")
+    return content
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, *, id_col: str = "doc_id",
                  text_col: str = "text", end_id: int = 0) -> DataFrame:
     """The pieces of at most ``capacity`` ids that each document is cut into.
@@ -118,8 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, *, id_col:
     A document is its text's ids and then ``end_id``, so an empty or null text
     is one piece of one id.  ``ids_crc32`` is over the piece's little-endian ids.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        content = file.read()
+    content = read_word_tokenizer(tokenizer_path)
     schema = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids_crc32", pa.int64())])
     closing, width = array("I", [end_id]).tobytes(), 4 * capacity
