@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -33,3 +34,16 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture
+def west_of_utc():
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/Los_Angeles"
+    time.tzset()
+    yield
+    if before is None:
+        del os.environ["TZ"]
+    else:
+        os.environ["TZ"] = before
+    time.tzset()

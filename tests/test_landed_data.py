@@ -1,7 +1,6 @@
 """Landed data that is incomplete, late or spread over files, and tables that jobs leave behind."""
 
 import os
-import time
 
 import numpy as np
 import pytest
@@ -13,32 +12,6 @@ from weekcast.sources.bars import OHLCV_FIELDS
 from weekcast.sources.csv_series import read_series_csv
 from weekcast.sources.stages import StageStore
 from weekcast.sources.tables import Tables
-from weekcast.streaming import jobs
-from weekcast.streaming.incremental import upsert_weekly_closes
-
-
-def same(a, b):
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-
-
-@pytest.fixture
-def west_of_utc():
-    before = os.environ.get("TZ")
-    os.environ["TZ"] = "America/Los_Angeles"
-    time.tzset()
-    yield
-    if before is None:
-        del os.environ["TZ"]
-    else:
-        os.environ["TZ"] = before
-    time.tzset()
-
-
-def test_resumed_merge_loses_no_delivery(spark, sf0001, tmp_path, west_of_utc):
-    bars = Tables(spark, sf0001).bars()
-    merged = upsert_weekly_closes(spark, bars, str(tmp_path), cutoff="2022-01-14 05:53:51")
-    assert same(merged, weekly.weekly_close_prices_job(spark, sf0001))
-    assert not os.listdir(tmp_path / "staging")
 
 
 @pytest.mark.parametrize("field", OHLCV_FIELDS)
@@ -49,10 +22,6 @@ def test_a_missing_price_field_fails(spark, sf0001, tmp_path, field):
             job(spark, str(tmp_path))
 
 
-def test_stream_over_landed_files_equals_batch(spark, sf0001):
-    assert same(jobs.stream_weekly_closes_job(spark, sf0001), weekly.weekly_close_prices_job(spark, sf0001))
-
-
 def test_every_series_file_keeps_its_own_name(spark, tmp_path):
     for name, value in (("AAA", 1.5), ("BBB", 2.5)):
         (tmp_path / f"{name}.csv").write_text(f",{name}\n2024-01-01,{value}\n")

@@ -206,7 +206,9 @@ def latest_week_forecast(before_drop: DataFrame, final: DataFrame) -> DataFrame:
 
 
 def _params_text(spec: dict) -> dict:
-    return {"alpha": json.dumps(spec["alpha"]), "fit_intercept": json.dumps(spec["fit_intercept"])}
+    """The model settings as text: strings as they are, other values as JSON."""
+    settings = {"type": spec["model"], "alpha": spec["alpha"], "fit_intercept": spec["fit_intercept"]}
+    return {k: v if isinstance(v, str) else json.dumps(v) for k, v in settings.items()}
 
 
 def run_metrics_record(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW, H: int = HORIZON,

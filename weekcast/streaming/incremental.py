@@ -1,32 +1,33 @@
-"""Weekly close and OHLCV tables kept current while bars keep landing.
-
-State lives under one folder:
-
-* ``current/``  the current delivery of every (symbol, ts) seen so far, with its
-  ``received_at``; this is what makes corrections and repeats exact;
-* ``closes/``   weekly closes (Monday weeks), ``ohlcv/`` weekly bars (Friday weeks);
-* ``progress/`` one JSON row per merge: the epoch and the greatest ``received_at`` merged.
-
-All three tables are partitioned by ``bucket = pmod(xxhash64(symbol), buckets)``.
-A merge touches only the buckets of the symbols in the batch: it reads their
-partitions (a semi join on the partition column, which prunes files), keeps
-the later delivery of every (symbol, ts), recomputes only the symbol-weeks the
-batch touched, re-fills empty weeks of those symbols, and overwrites just
-those partitions (dynamic partition overwrite).  New partition contents are
-staged in the shared folder first, because a table cannot be overwritten
-while it is being read.
-
-A merge is idempotent: a delivery merged twice changes nothing, so a
-micro-batch replayed after a failure neither loses nor double-counts rows.
-Nothing is dropped for lateness; a bar landing a year late simply reopens its
-week.
+"""Weekly close and OHLCV tables kept in numbered versions while bars keep landing.
+
+A merge adds files and never changes any.  Under the tables' folder there are
+
+* ``current/merge=<name>/month=<yyyy-MM>``  the latest delivery of each (symbol, ts) among the bars merged;
+* ``closes/merge=<name>``, ``ohlcv/merge=<name>``  the symbol-weeks that these bars changed;
+* ``versions/<number>.json``  which merges make up a version, and how far deliveries have been merged.
+
+A version exists once its manifest does.  The manifest is renamed into place
+after all three tables are written, so a merge that stops anywhere leaves the
+version before it, and files that no manifest names are never read.  A table
+is read as the newest row of each key among its version's merges; weeks
+without any bar are filled in then.
+
+A merge reads only the months around its own bars and writes only these bars
+and the symbol-weeks that they touch.  Once a version is made up of
+``compact_after`` merges, the next one writes the whole tables anew, so that
+reading stays cheap; earlier versions stay as they are.
+Nothing is dropped for lateness: a bar landing a year late reopens its week.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,142 +36,195 @@ from weekcast.operators.resample import fill_calendar
 from weekcast.sources import bars as B
 
 VALUES = ["adj_close", *B.OHLCV_FIELDS]
-STATE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("received_at", T.TimestampNTZType()), T.StructField("adj_close", T.DoubleType()),
-    T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.LongType()), T.StructField("bucket", T.IntegerType())])
-CLOSE_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("week", T.DateType()),
-    T.StructField("close", T.DoubleType()), T.StructField("bucket", T.IntegerType())])
-OHLCV_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("week", T.DateType()),
-    T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.LongType()), T.StructField("bucket", T.IntegerType())])
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("epoch", T.LongType()), T.StructField("max_received_at", T.TimestampNTZType())])
+CURRENT = "symbol string, ts timestamp_ntz, received_at timestamp_ntz, adj_close double, open double, high double, " \
+          "low double, close double, volume bigint, merge string, month string"
+CLOSES = "symbol string, week date, close double, merge string"
+OHLCV = "symbol string, week date, open double, high double, low double, close double, volume bigint, merge string"
 
 
-class WeeklyTables:
-    def __init__(self, spark: SparkSession, root: str, start: str | None = "2018-01-01", buckets: int = 64):
-        self.spark, self.root, self.start, self.buckets = spark, root.rstrip("/"), start, buckets
-
-    # -- locations ---------------------------------------------------------
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
-
-    def _remove(self, folder: str) -> None:
-        """Delete a staging folder that this merge has written itself."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if not self._exists(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(name))
+@dataclass(frozen=True)
+class Version:
+    """A published state: its number, its merges from old to new, and what has been merged so far."""
+
+    number: int = 0
+    merges: tuple[str, ...] = ()
+    received_at: str | None = None
+    batch: int | None = None
+
+
+def _when(column: str) -> Column:
+    """The bar's time where the column has a value, to order first and last values by."""
+    return F.when(F.col(column).isNotNull(), F.col("ts"))
 
-    def bucket(self, symbol) -> F.Column:
-        return F.pmod(F.xxhash64(symbol), F.lit(self.buckets)).cast("int")
 
-    # -- results -----------------------------------------------------------
-    def closes(self) -> DataFrame:
-        return self._read("closes", CLOSE_SCHEMA).select("symbol", "week", "close")
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """The current delivery of every bar."""
+    values = [F.max_by(c, "received_at").alias(c) for c in VALUES]
+    return deliveries.groupBy("symbol", "ts").agg(F.max("received_at").alias("received_at"), *values)
 
-    def ohlcv(self) -> DataFrame:
-        return self._read("ohlcv", OHLCV_SCHEMA).select("symbol", "week", "open", "high", "low", "close", "volume")
 
-    def last_merged(self):
-        """Greatest received_at merged so far (None before the first merge); a restart resumes after it."""
-        if not self._exists("progress"):
-            return None
-        row = self.spark.read.schema(PROGRESS_SCHEMA).json(self._path("progress")) \
-            .agg(F.max("max_received_at")).first()
-        return row[0]
+def _closes(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", "week").agg(F.max_by("adj_close", _when("adj_close")).alias("close"))
+
+
+def _ohlcv(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", "week").agg(
+        F.min_by("open", _when("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", _when("close")).alias("close"),
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"))
+
+
+class WeeklyTables:
+    """Versioned weekly tables under ``root``.  One writer at a time; readers need no coordination."""
+
+    def __init__(self, spark: SparkSession, root: str, start: str | None = "2018-01-01", compact_after: int = 16):
+        self.spark, self.root, self.start, self.compact_after = spark, root.rstrip("/"), start, compact_after
+
+    # -- versions ----------------------------------------------------------
+    def _fs(self, path: str):
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path}")
+        return at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
+
+    def latest(self) -> int:
+        """Number of the newest version, 0 before the first merge."""
+        fs, folder = self._fs("versions")
+        if not fs.exists(folder):
+            return 0
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return max((int(name[:-5]) for name in names if name.endswith(".json") and name[:-5].isdigit()), default=0)
+
+    def version(self, number: int | None = None) -> Version:
+        """A published version, by default the newest."""
+        number = self.latest() if number is None else number
+        if not number:
+            return Version()
+        text = self.spark.read.text(f"{self.root}/versions/{number:08d}.json").first()[0]
+        fields = json.loads(text)
+        return Version(**{**fields, "merges": tuple(fields["merges"])})
+
+    def _publish(self, version: Version) -> None:
+        """Make a version visible: its manifest is written aside and renamed, which cannot stop half-way."""
+        fs, final = self._fs(f"versions/{version.number:08d}.json")
+        if fs.exists(final):
+            raise RuntimeError(f"version {version.number} of {self.root} has been published by another writer")
+        _, aside = self._fs(f"versions/.{uuid.uuid4().hex}")
+        out = fs.create(aside)
+        out.write(bytearray(json.dumps(asdict(version)).encode()))
+        out.close()
+        if not fs.rename(aside, final):
+            raise RuntimeError(f"version {version.number} of {self.root} could not be published")
+
+    # -- tables ------------------------------------------------------------
+    def _read(self, table: str, schema: str, merges: tuple[str, ...]) -> DataFrame:
+        if not merges:
+            return self.spark.createDataFrame([], schema)
+        folder = f"{self.root}/{table}"
+        return (self.spark.read.schema(schema).option("basePath", folder)
+                .parquet(*[f"{folder}/merge={name}" for name in merges]))
+
+    def _write(self, rows: DataFrame, table: str, merge: str, partition_by: tuple[str, ...] = ()) -> None:
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{table}/merge={merge}")
+
+    def _newest(self, table: str, schema: str, merges: tuple[str, ...]) -> DataFrame:
+        """Each symbol-week as the last merge that changed it left it; merge names rise with time."""
+        rows = self._read(table, schema, merges)
+        values = [c for c in rows.columns if c not in ("symbol", "week", "merge")]
+        newest = rows.groupBy("symbol", "week").agg(F.max_by(F.struct(*values), "merge").alias("row"))
+        return newest.select("symbol", "week", "row.*")
+
+    def closes(self, number: int | None = None) -> DataFrame:
+        """(symbol, week, close) of a version, by default the newest."""
+        return fill_calendar(self._newest("closes", CLOSES, self.version(number).merges), ["symbol"], "week", 7)
+
+    def ohlcv(self, number: int | None = None) -> DataFrame:
+        """(symbol, week, open, high, low, close, volume) of a version, by default the newest."""
+        rows = self._newest("ohlcv", OHLCV, self.version(number).merges)
+        return fill_calendar(rows, ["symbol"], "week", 7, zero_cols=["volume"])
+
+    def changed_closes(self, number: int) -> DataFrame:
+        """(symbol, week, close, is_new): the rows that a version added or gave another close."""
+        version, before = self.version(number), self.version(number - 1)
+        if version.merges == before.merges:
+            return self.closes(0).withColumn("is_new", F.lit(True))
+        symbols = self._read("closes", CLOSES, version.merges[-1:]).select("symbol").distinct()
+        now, then = (self.closes(v.number).join(symbols, "symbol", "left_semi") for v in (version, before))
+        both = now.alias("now").join(then.withColumn("there", F.lit(True)).alias("then"), ["symbol", "week"], "left")
+        is_new = F.col("then.there").isNull()
+        return (both.where(is_new | ~F.col("now.close").eqNullSafe(F.col("then.close")))
+                .select("symbol", "week", "now.close", is_new.alias("is_new")))
 
     # -- merge -------------------------------------------------------------
-    def merge(self, batch: DataFrame, epoch: int | None = None) -> None:
-        """Merge landed bars (any order, repeats and corrections included) into the tables."""
-        B.require_columns(batch, B.OHLCV_FIELDS)
-        epoch = int(epoch) if epoch is not None else 0
-        landed = B.since(batch, self.start)
-        aggs = [F.max("received_at").alias("received_at")]
-        aggs += [F.max_by(B.nan_to_null(F.col(c)) if c in B.DOUBLE_FIELDS else F.col(c),
-                          F.col("received_at")).alias(c) for c in VALUES]
-        fresh = landed.groupBy("symbol", "ts").agg(*aggs).withColumn("bucket", self.bucket(F.col("symbol")))
-        stage = f"{self.root}/staging/{epoch}-{uuid.uuid4().hex[:8]}"
-        fresh.write.parquet(f"{stage}/fresh")
-        fresh = self.spark.read.schema(STATE_SCHEMA).parquet(f"{stage}/fresh")
-        if fresh.isEmpty():
-            return
-        touched = fresh.select("bucket").distinct()
-
-        old_state = self._read("current", STATE_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-        both = old_state.unionByName(fresh)
-        state = both.groupBy("symbol", "ts", "bucket").agg(
-            F.max("received_at").alias("received_at"),
-            *[F.max_by(F.col(c), F.col("received_at")).alias(c) for c in VALUES])
-        state.select(*STATE_SCHEMA.names).write.parquet(f"{stage}/current")
-        state = self.spark.read.schema(STATE_SCHEMA).parquet(f"{stage}/current")
-
-        closes = self._recompute(state, fresh, touched, "MON", "closes", CLOSE_SCHEMA,
-                                 {"close": F.max_by(F.col("adj_close"),
-                                                    F.when(F.col("adj_close").isNotNull(), F.col("ts")))})
-        closes.write.parquet(f"{stage}/closes")
-        ohlcv = self._recompute(state, fresh, touched, "FRI", "ohlcv", OHLCV_SCHEMA, {
-            "open": F.min_by(F.col("open"), F.when(F.col("open").isNotNull(), F.col("ts"))),
-            "high": F.max("high"), "low": F.min("low"),
-            "close": F.max_by(F.col("close"), F.when(F.col("close").isNotNull(), F.col("ts"))),
-            "volume": F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint")}, zero=["volume"])
-        ohlcv.write.parquet(f"{stage}/ohlcv")
-
-        for name, schema in (("current", STATE_SCHEMA), ("closes", CLOSE_SCHEMA), ("ohlcv", OHLCV_SCHEMA)):
-            staged = self.spark.read.schema(schema).parquet(f"{stage}/{name}")
-            (staged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy("bucket").parquet(self._path(name)))
-        progress = fresh.agg(F.lit(epoch).cast("long").alias("epoch"),
-                             F.max("received_at").alias("max_received_at"))
-        progress.write.mode("append").json(self._path("progress"))
-        self._remove(stage)
-
-    def _recompute(self, state: DataFrame, fresh: DataFrame, touched: DataFrame, day: str, name: str,
-                   schema: T.StructType, aggs: dict, zero=()) -> DataFrame:
-        keys = fresh.select("symbol", week_ending("ts", day).alias("week")).distinct()
-        changed = (state.withColumn("week", week_ending("ts", day))
-                        .join(keys, ["symbol", "week"], "left_semi")
-                        .groupBy("symbol", "week").agg(*[v.alias(k) for k, v in aggs.items()]))
-        values = [c for c in schema.names if c not in ("symbol", "week", "bucket")]
-        old = self._read(name, schema).join(F.broadcast(touched), "bucket", "left_semi")
-        kept = old.join(keys, ["symbol", "week"], "left_anti").select("symbol", "week", *values)
-        merged = kept.unionByName(changed.select("symbol", "week", *values))
-        filled = fill_calendar(merged, ["symbol"], "week", 7, zero_cols=zero)
-        return filled.withColumn("bucket", self.bucket(F.col("symbol"))).select(*schema.names)
+    def merge(self, landed: DataFrame, batch: int | None = None) -> int:
+        """Merge landed bars (any order, repeats and corrections included); returns the version they are in.
+
+        ``batch`` numbers rise.  One that has been merged is not merged again, so
+        a batch that is replayed after a stop leaves everything as it is.
+        """
+        B.require_columns(landed, B.OHLCV_FIELDS)
+        before = self.version()
+        if batch is not None and before.batch is not None and batch <= before.batch:
+            return before.number
+        number, name = before.number + 1, f"{before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows = B.since(landed, self.start).select("symbol", "ts", "received_at", *[
+            B.nan_to_null(F.col(c)).alias(c) if c in B.DOUBLE_FIELDS else F.col(c) for c in VALUES])
+        whole = not before.merges or len(before.merges) >= self.compact_after
+        if whole:
+            rows = self._read("current", CURRENT, before.merges).select(*rows.columns).unionByName(rows)
+        month = F.date_format("ts", "yyyy-MM").alias("month")
+        self._write(_latest(rows).select("*", month).hint("rebalance", "month"), "current", name, ("month",))
+        added = self._read("current", CURRENT, (name,))
+        received, months = added.agg(F.max("received_at").cast("string"), F.collect_set("month")).first()
+        merges = before.merges
+        if months:
+            merges = (name,) if whole else (*before.merges, name)
+            for table, day, weekly in (("closes", "MON", _closes), ("ohlcv", "FRI", _ohlcv)):
+                bars = added.withColumn("week", week_ending("ts", day))
+                self._write(weekly(bars if whole else self._touched(merges, bars, months, day)), table, name)
+        received_at = max(filter(None, (before.received_at, received)), default=None)
+        self._publish(Version(number, merges, received_at, before.batch if batch is None else batch))
+        return number
+
+    def _touched(self, merges: tuple[str, ...], added: DataFrame, months: list[str], day: str) -> DataFrame:
+        """Current bars of the symbol-weeks that have an added bar, read from the months around those."""
+        near = {f"{at // 12:04d}-{at % 12 + 1:02d}" for month in months
+                for own in [12 * int(month[:4]) + int(month[5:]) - 1] for at in (own - 1, own, own + 1)}
+        bars = _latest(self._read("current", CURRENT, merges).where(F.col("month").isin(sorted(near))))
+        weeks = added.select("symbol", "week").distinct()
+        return bars.withColumn("week", week_ending("ts", day)).join(weeks, ["symbol", "week"], "left_semi")
+
+
+def merge_by_cutoffs(bars: DataFrame, tables: WeeklyTables, cutoffs: Sequence[str]) -> None:
+    """Merge bars as they were received: up to each of the rising cutoffs, then all later ones.
+
+    After a stop, the merges that were published are not made again.  The last
+    one goes on from the newest delivery merged; bars received in that same
+    instant are merged twice, which changes nothing.
+    """
+    received, after = F.col("received_at"), None
+    for batch, cutoff in enumerate(cutoffs, 1):
+        until = F.to_timestamp_ntz(F.lit(cutoff))
+        tables.merge(bars.where(received <= until if after is None else (received > after) & (received <= until)), batch)
+        after = until
+    merged = tables.version().received_at
+    tables.merge(bars if merged is None else bars.where(received >= F.to_timestamp_ntz(F.lit(merged))))
+
+
+def weekly_close_changes(bars: DataFrame, root: str, cutoffs: Sequence[str]) -> DataFrame:
+    """(version, symbol, week, close, is_new): what each version of the weekly closes changed, from version 1 on."""
+    tables = WeeklyTables(bars.sparkSession, root)
+    merge_by_cutoffs(bars, tables, cutoffs)
+    changes = [tables.changed_closes(n).select(F.lit(n).alias("version"), "*") for n in range(1, tables.latest() + 1)]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def upsert_weekly_closes(spark: SparkSession, bars: DataFrame, root: str,
                          cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
     """Build weekly closes from bars landed by ``cutoff``, then merge everything landed after it.
 
-    The second merge resumes from the recorded progress, so re-running this
-    after a stop merges only what is missing.
+    A restart after a stop merges only what is missing.
     """
     tables = WeeklyTables(spark, root)
-    cut = F.to_timestamp_ntz(F.lit(cutoff))
-    if tables.last_merged() is None:
-        tables.merge(bars.filter(F.col("received_at") <= cut), epoch=0)
-    resume = tables.last_merged()
-    # as text: a Python datetime would be read in the time zone of the machine that runs this.  Deliveries
-    # received in the same instant as the last one may not have been merged yet; merging twice is harmless.
-    after = F.to_timestamp_ntz(F.lit(resume.isoformat(sep=" "))) if resume is not None else cut
-    later = bars.filter(F.col("received_at") >= after)
-    tables.merge(later, epoch=1)
+    merge_by_cutoffs(bars, tables, [cutoff])
     return tables.closes()
 
 
@@ -178,14 +232,14 @@ def stream_weekly_tables(spark: SparkSession, landing: str, root: str, checkpoin
                          files_per_trigger: int = 1) -> WeeklyTables:
     """Run a stream over landed bar files until everything available has been merged.
 
-    Files are taken in landing order; each micro-batch is merged with
-    ``WeeklyTables.merge`` inside ``foreachBatch``.  The checkpoint records the
-    files already merged, so a restarted stream continues where it stopped.
+    Files are taken in landing order, and each micro-batch becomes a version.
+    The checkpoint records the files read; a micro-batch that was merged before
+    a stop but not recorded there is known by its number and not merged again.
     """
     tables = WeeklyTables(spark, root)
     stream = (spark.readStream.schema(B.BAR_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
                    .parquet(landing))
-    query = (stream.writeStream.foreachBatch(lambda df, epoch: tables.merge(df, epoch))
+    query = (stream.writeStream.foreachBatch(lambda df, epoch: tables.merge(df, epoch) and None)
                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return tables
