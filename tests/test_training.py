@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from weekcast.operators.estimators import StandardizedRidge
 from weekcast.operators.models import model_spec
 from weekcast.plans import model_jobs as MJ
+from weekcast.plans import panel as P
 from weekcast.plans import run
 from weekcast.plans import training as TR
+from weekcast.plans import weekly
 from weekcast.plans.weekly import treated_macro_series
+from weekcast.sources.tables import Tables
 
 T, H = TR.TRAIN_WINDOW, TR.HORIZON
 
@@ -147,12 +150,11 @@ def test_run_record(feats):
     assert list(row.features_used) == TR.MODEL_FEATURES
     assert row.target_col == "alpha_fwd_1" and row.predicted_col == "pred_alpha_fwd_1"
     assert row.walk_forward["n_oos"] == row.zero_baseline["n_oos"]
-    assert dict(row.model_params) == {"alpha": "20.0", "fit_intercept": "true"}
+    assert dict(row.model_params) == {"type": "ridge", "alpha": "20.0", "fit_intercept": "true"}
 
 
 def test_latest_week_forecast_uses_newest_complete_inputs(spark, feats):
     from weekcast.plans import features as FT
-    from weekcast.plans import panel as P
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     before = FT.features_before_drop(P.build_panel(P.panel_inputs(spark, root)))
     got = as_frame(TR.latest_week_forecast(before, TR.final_model_fit(feats)), ["security_id"])
@@ -172,7 +174,7 @@ def test_latest_week_forecast_uses_newest_complete_inputs(spark, feats):
 def test_run_with_other_treatments_features_and_target(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = run.custom_config_run_job(spark, root).toPandas().sort_values(["security_id", "week"])
-    inputs, tested = run.EXCESS_INPUTS, 0
+    inputs, tested = run.EXCESS_RETURN.inputs, 0
     for _, g in got.groupby("security_id"):
         X, y = g[list(inputs.features)].to_numpy(float), g[inputs.target].to_numpy(float)
         expected = np.full(len(g), np.nan)
@@ -185,6 +187,29 @@ def test_run_with_other_treatments_features_and_target(spark):
     assert tested > 0
 
 
+@pytest.mark.parametrize("settings, error", [
+    ({"treatments": {"vol_index": "median"}}, "unknown treatment"), ({"treatments": {"weather": "last"}}, "unknown source"),
+    ({"specs": [{"type": "cube", "column": "price"}]}, "unknown feature type"), ({"model_type": "forest"}, "unknown model"),
+    ({"inputs": TR.ModelInputs(features=("price_mom_9",))}, "price_mom_9"),
+    ({"inputs": TR.ModelInputs(target="excess")}, "needs an expression")])
+def test_wrong_settings_fail_before_any_work(settings, error):
+    with pytest.raises(ValueError, match=error):
+        run.RunSettings(**settings)
+
+
+def test_every_source_takes_a_treatment(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    chosen = {"price": "mean", "bench": "mean", "gt_interest": "last", "cpi": "mean"}
+    panel = P.build_panel(P.panel_inputs(spark, root, chosen)).toPandas()
+    means = weekly.weekly_mean_close(Tables(spark, root).bars(), weekly.DEFAULT_START).toPandas().set_index(["symbol", "week"])
+    assert len(panel) > 0
+    for column, symbol in (("price", panel.symbol), ("bench", ["MKTX"] * len(panel))):
+        want = means.loc[list(zip(symbol, panel.week, strict=True)), "close"].to_numpy()
+        np.testing.assert_allclose(panel[column].to_numpy(), want, rtol=1e-12)
+    # monthly values are not spread, so only the weeks that a month begins in are complete
+    assert panel.week.map(lambda week: week.day <= 7).all()
+
+
 def test_treatments_by_name_function_or_error(spark):
     obs = spark.createDataFrame([("S", dt.date(2024, 1, d), v, dt.date(2024, 2, 1)) for d, v in ((9, 1.0), (11, 4.0))],
                                 "series_code string, obs_date date, value double, vintage date")

@@ -23,18 +23,6 @@ def align_on_keys(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFram
     return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
 
 
-def drop_incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop a row when any of ``columns`` (all columns by default) is NULL."""
-    return df.na.drop("any", subset=list(columns) if columns else None)
-
-
-def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """One row per ``keys``: the one with the greatest ``order`` (a total order, unlike dropDuplicates)."""
-    values = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
 def select_context_columns(context: DataFrame, wanted: Sequence[str], keys: Sequence[str],
                            left_columns: Sequence[str]) -> DataFrame:
     """Keys plus the wanted columns (all when empty) that the other side does not already have."""
@@ -50,11 +38,6 @@ def left_enrich(left: DataFrame, context: DataFrame, keys: Sequence[str],
     return left.join(ctx, list(keys), "left")
 
 
-def restrict_to(rows: DataFrame, allowed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Semi join: keep rows whose keys appear in ``allowed``."""
-    return rows.join(allowed.select(*keys), list(keys), "left_semi")
-
-
 def skip_warmup(df: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame:
     """Skip each series' first ``n`` rows by position."""
     w = Window.partitionBy(*keys).orderBy(order)

@@ -1,9 +1,8 @@
 """Data-quality and collinearity diagnostics as tables.
 
-Everything is one aggregation (or one window) over the input: null counts
-are ``count_if`` per column, the null-row report is an array expression per
-row, and the correlation matrix is one grouped aggregation of co-moments per
-pair, so none of them moves data through the Spark driver.
+Null counts are one aggregation, the null-row report is an array expression
+per row and the most correlated pairs are one window per series, so none of
+them moves data through the Spark driver.
 """
 
 from __future__ import annotations
@@ -31,28 +30,6 @@ def null_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     return out.filter(F.col("num_nans") > 0).select(*keys, "num_nans", "nan_columns")
 
 
-def feature_pairs(features: Sequence[str]) -> list[tuple[int, str, int, str]]:
-    """Pairs (i, a, j, b) with a before b in the list."""
-    return [(i, a, j, b) for i, a in enumerate(features) for j, b in enumerate(features) if i < j]
-
-
-def correlation_matrix(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """(keys, feature_a, feature_b, abs_corr, ia, ib) over rows where both values are present.
-
-    ``abs_corr`` is NULL with fewer than two such rows or a zero variance;
-    ``regr_*`` aggregates skip incomplete pairs and never raise.
-    """
-    aggs, entries = [], []
-    for n, (i, a, j, b) in enumerate(feature_pairs(features)):
-        ya, xb = F.col(b), F.col(a)
-        corr = F.try_divide(F.regr_sxy(ya, xb), F.sqrt(F.regr_sxx(ya, xb) * F.regr_syy(ya, xb)))
-        aggs.append(F.abs(corr).alias(f"_c{n}"))
-        entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                F.col(f"_c{n}").alias("abs_corr"), F.lit(i).alias("ia"), F.lit(j).alias("ib")))
-    wide = df.groupBy(*keys).agg(*aggs)
-    return wide.select(*keys, F.inline(F.array(*entries)))
-
-
 def top_correlated_pairs(corr: DataFrame, keys: Sequence[str], top_n: int = 10) -> DataFrame:
     """The ``top_n`` pairs per key by abs_corr, ties by feature-list order; NULL correlations dropped."""
     w = Window.partitionBy(*keys).orderBy(F.desc("abs_corr"), F.asc("ia"), F.asc("ib"))

@@ -78,18 +78,6 @@ def resample_weekly(df: DataFrame, keys: Sequence[str], ts: str, values: dict[st
     return filled
 
 
-def resample_last(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
-                  day: str = "MON", week: str = "week") -> DataFrame:
-    """Last non-null value of each column per week (the default treatment)."""
-    return resample_weekly(df, keys, ts, values, "last", day, week)
-
-
-def resample_mean(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
-                  day: str = "MON", week: str = "week") -> DataFrame:
-    """Mean of the non-null values of each column per week."""
-    return resample_weekly(df, keys, ts, values, "mean", day, week)
-
-
 def ohlcv_bars(df: DataFrame, keys: Sequence[str], ts: str = "ts", day: str = "FRI",
                week: str = "week") -> DataFrame:
     """Weekly bars: first open, max high, min low, last close, summed volume (0 when empty)."""

@@ -7,6 +7,8 @@ block costs a single shuffle and sort of the panel.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,16 +99,17 @@ def null_rows_report(before_drop: DataFrame, warmup: int = WARMUP_ROWS) -> DataF
     return null_rows(after_warmup, KEYS + [ORDER], before_drop.columns)
 
 
-def run_features_stage(store: StageStore, specs=FEATURE_SPECS, panel_version: str | None = None) -> DataFrame:
+def run_features_stage(store: StageStore, rows_of: Callable[[DataFrame], DataFrame] = features_before_drop,
+                       panel_version: str | None = None) -> DataFrame:
     """Read the latest complete panel (or a pinned one), write reports and a new feature snapshot.
 
     The feature rows before the complete-row filter are written once
     (``features_all``); the null reports and the feature table are read from
-    that snapshot, so the window pipeline runs a single time.
+    that snapshot, so the window pipeline runs a single time.  ``rows_of`` makes
+    the feature rows of a panel.
     """
-    validate_specs(specs)
     panel = store.read("preprocessing", panel_version)
-    before = store.write_and_read(features_before_drop(panel, specs), "features_all")
+    before = store.write_and_read(rows_of(panel), "features_all")
     store.write(feature_null_counts(before), "feature_null_counts")
     store.write(null_rows_report(before), "null_rows_report")
     return store.write_and_read(before.na.drop("any"), "features")

@@ -15,6 +15,7 @@ is kept for the quality report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from weekcast.operators.align import align_on_keys
 from weekcast.plans.assets import assets, benchmark_series, with_benchmark
-from weekcast.plans.weekly import (DEFAULT_START, add_microstructure, current_bars, weekly_close_prices,
-                                   treated_macro_series, weekly_closes_and_bars, weekly_macro_series, weekly_search_interest)
+from weekcast.plans.weekly import (DEFAULT_START, add_microstructure, current_bars, require_treatments, treated_closes,
+                                   treated_macro_series, treated_search_interest, weekly_close_prices,
+                                   weekly_closes_and_bars, weekly_macro_series)
 from weekcast.sources.bars import OHLCV_FIELDS, require_columns
 from weekcast.session import fresh_run_dir
 from weekcast.sources.stages import StageStore
@@ -33,6 +35,8 @@ from weekcast.sources.tables import Tables
 # The macro series of the panel, in order, and how each becomes weekly.
 MACRO_TREATMENTS = {"treasury_10y": "last", "treasury_2y": "last", "vol_index": "last",
                     "policy_rate": "forward_fill", "cpi": "forward_fill"}
+# How every source becomes weekly, by the panel column it fills.
+SOURCE_TREATMENTS = {"price": "last", "bench": "last", **MACRO_TREATMENTS, "gt_interest": "spread"}
 MARKET_SERIES = ["treasury_10y", "treasury_2y", "vol_index"]
 MICRO_COLUMNS = {"open": "m_open", "high": "m_high", "low": "m_low", "close": "m_close",
                  "volume": "m_volume", "hl_range": "hl_range", "vol_norm": "vol_norm",
@@ -67,7 +71,7 @@ def benchmark_weeks(weekly: DataFrame, securities: DataFrame) -> DataFrame:
 
 
 def aligned_panel(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame, securities: DataFrame,
-                  weekly_macro: DataFrame) -> DataFrame:
+                  weekly_macro: DataFrame, bench_weekly: DataFrame) -> DataFrame:
     """The weeks of an asset's own sources, with its benchmark and the macro block attached.
 
     Weeks that only the benchmark or the macro series have cannot be complete,
@@ -75,7 +79,7 @@ def aligned_panel(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame,
     and ``in_macro`` say which of the two has the week.
     """
     own = align_on_keys(asset_sources(weekly, micro, search_weekly, securities), ["security_id", "week"])
-    out = with_benchmark(own.join(assets(securities), "security_id"), benchmark_weeks(weekly, securities), "left")
+    out = with_benchmark(own.join(assets(securities), "security_id"), benchmark_weeks(bench_weekly, securities), "left")
     macro = macro_block(weekly_macro).withColumn("in_macro", F.lit(True))
     return out.join(F.broadcast(macro), "week", "left").select(*PANEL_COLUMNS, "in_bench", "in_macro")
 
@@ -84,12 +88,23 @@ def complete_rows(aligned: DataFrame) -> DataFrame:
     return aligned.select(*PANEL_COLUMNS).na.drop("any")
 
 
-def panel_inputs(spark: SparkSession, root: str, treatments=MACRO_TREATMENTS,
+def panel_treatments(chosen: dict[str, str | Callable] | None = None) -> dict[str, str | Callable]:
+    """The usual treatments with the caller's own in their place; an unknown source or treatment fails."""
+    unknown = set(chosen or ()) - set(SOURCE_TREATMENTS)
+    if unknown:
+        raise ValueError(f"unknown source {sorted(unknown)}; expected one of {', '.join(SOURCE_TREATMENTS)}")
+    treatments = {**SOURCE_TREATMENTS, **(chosen or {})}
+    require_treatments(treatments.values())
+    return treatments
+
+
+def panel_inputs(spark: SparkSession, root: str, treatments: dict[str, str | Callable] | None = None,
                  received_by: str | None = None) -> dict[str, DataFrame]:
-    """The panel's sources; ``treatments`` sets how each macro series becomes weekly, by name or function.
+    """The panel's sources; ``treatments`` sets how each becomes weekly, by name or function.
 
     With ``received_by``, only bars received and macro vintages published by then are used.
     """
+    how = panel_treatments(treatments)
     t = Tables(spark, root)
     bars, observations = t.bars(), t.macro_observations()
     require_columns(bars, OHLCV_FIELDS)
@@ -97,13 +112,15 @@ def panel_inputs(spark: SparkSession, root: str, treatments=MACRO_TREATMENTS,
         cutoff = F.to_timestamp_ntz(F.lit(received_by))
         bars = bars.filter(F.col("received_at") <= cutoff)
         observations = observations.filter(F.col("vintage") <= cutoff.cast("date"))
-    closes, weekly_bars = weekly_closes_and_bars(current_bars(bars, DEFAULT_START))
+    current = current_bars(bars, DEFAULT_START)
+    closes, weekly_bars = weekly_closes_and_bars(current)
     return {
-        "weekly": closes,
+        "weekly": closes if how["price"] == "last" else treated_closes(current, how["price"]),
+        "bench_weekly": closes if how["bench"] == "last" else treated_closes(current, how["bench"]),
         "micro": add_microstructure(weekly_bars),
-        "search_weekly": weekly_search_interest(t.search_exports()),
+        "search_weekly": treated_search_interest(t.search_exports(), how["gt_interest"]),
         "securities": t.securities(),
-        "weekly_macro": treated_macro_series(observations, t.macro_catalog(), treatments),
+        "weekly_macro": treated_macro_series(observations, t.macro_catalog(), {c: how[c] for c in MACRO_TREATMENTS}),
     }
 
 
@@ -125,7 +142,7 @@ def panel_quality_report(inputs: dict[str, DataFrame]) -> DataFrame:
         F.max(F.when(complete, F.col("week"))).alias("last_week"))
     macro = macro_block(inputs["weekly_macro"]).select("week", F.lit(True).alias("in_macro"))
     n_macro = macro.agg(F.count(F.lit(1))).scalar()
-    others = (benchmark_weeks(inputs["weekly"], inputs["securities"]).join(F.broadcast(macro), "week", "left")
+    others = (benchmark_weeks(inputs["bench_weekly"], inputs["securities"]).join(F.broadcast(macro), "week", "left")
               .groupBy("benchmark_symbol").agg(F.count_if(F.col("in_macro").isNull()).alias("bench_only")))
     rows = with_benchmark(assets(inputs["securities"]), others, "left", on=()).join(own, "security_id", "left")
     weeks = (F.coalesce("own", F.lit(0)) + n_macro + F.coalesce("bench_only", F.lit(0))

@@ -11,17 +11,20 @@ model table, run metrics, reports) -> ``dashboard``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from weekcast.operators.align import left_enrich
-from weekcast.operators.models import model_spec
+from weekcast.operators.features import output_names, validate_specs
+from weekcast.operators.models import FINAL_FOLD, model_spec
 from weekcast.operators.windows import series_window
 from weekcast.plans import training as TR
-from weekcast.plans.features import FEATURE_SPECS, features_before_drop, run_features_stage
-from weekcast.plans.panel import MACRO_TREATMENTS, build_panel, panel_inputs
+from weekcast.plans.features import (BETA_WINDOW, FEATURE_COLUMNS, FEATURE_SPECS, features_before_drop,
+                                     run_features_stage)
+from weekcast.plans.panel import build_panel, panel_inputs, panel_treatments
 from weekcast.plans.weekly import DEFAULT_START, weekly_close_prices, weekly_macro_series
 from weekcast.session import fresh_run_dir
 from weekcast.sources.stages import StageStore
@@ -64,31 +67,73 @@ def dashboard_table(store: StageStore, context_columns: Sequence[str] = DASHBOAR
     return store.write_and_read(enriched, "dashboard")
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """Everything a run can be told to do otherwise; wrong names fail here, before any work.
+
+    ``treatments`` says how each source becomes weekly.  ``specs`` and ``inputs``
+    name the features to make and those to learn from.  A target other than
+    next week's alpha is computed by ``target``, from a column of the panel's
+    returns, beta and alpha.
+    """
+
+    treatments: dict = field(default_factory=dict)
+    specs: Sequence[dict] = tuple(FEATURE_SPECS)
+    inputs: TR.ModelInputs = TR.INPUTS
+    target: Callable[[WindowSpec], Column] | None = None
+    model_type: str = "ridge"
+    alpha: float | None = 20.0
+    fit_intercept: bool = True
+    train_window: int = TR.TRAIN_WINDOW
+    horizon: int = TR.HORIZON
+    beta_window: int = BETA_WINDOW
+
+    def __post_init__(self):
+        panel_treatments(self.treatments)
+        validate_specs(self.specs)
+        model_spec(self.model_type, self.alpha, self.fit_intercept)
+        made = {*FEATURE_COLUMNS[:9], *(name for spec in self.specs for name in output_names(spec))}
+        missing = [c for c in self.inputs.features if c not in made]
+        if missing:
+            raise ValueError(f"no feature spec makes the model inputs {', '.join(missing)}")
+        if self.target is None and self.inputs.target != TR.TARGET:
+            raise ValueError(f"the target {self.inputs.target} needs an expression")
+
+    @property
+    def model(self) -> dict:
+        return model_spec(self.model_type, self.alpha, self.fit_intercept)
+
+    def feature_rows(self, panel: DataFrame) -> DataFrame:
+        """Every feature row of a panel, with the target, nulls included."""
+        rows = features_before_drop(panel, self.specs, self.beta_window)
+        if self.target is None:
+            return rows
+        return rows.withColumn(self.inputs.target, self.target(series_window(TR.KEYS, TR.ORDER)))
+
+
 class ForecastRun:
     """All stages from the landed tables to the dashboard, skipping stages already complete."""
 
-    def __init__(self, spark: SparkSession, tables_root: str, run_dir: str, specs=FEATURE_SPECS,
-                 model_type: str = "ridge", alpha: float | None = 20.0, T: int = TR.TRAIN_WINDOW,
-                 H: int = TR.HORIZON, inputs: TR.ModelInputs = TR.INPUTS):
-        model_spec(model_type, alpha)
-        self.spark, self.tables_root = spark, tables_root
+    def __init__(self, spark: SparkSession, tables_root: str, run_dir: str, settings: RunSettings = RunSettings()):
+        self.spark, self.tables_root, self.settings = spark, tables_root, settings
         self.store = StageStore(spark, run_dir)
-        self.specs, self.model_type, self.alpha, self.T, self.H = specs, model_type, alpha, T, H
-        self.inputs = inputs
 
     def ensure_panel(self) -> None:
         if not self.store.has("preprocessing"):
-            self.store.write(build_panel(panel_inputs(self.spark, self.tables_root)), "preprocessing")
+            inputs = panel_inputs(self.spark, self.tables_root, self.settings.treatments)
+            self.store.write(build_panel(inputs), "preprocessing")
 
     def ensure_features(self) -> None:
         self.ensure_panel()
         if not self.store.has("features"):
-            run_features_stage(self.store, self.specs)
+            run_features_stage(self.store, self.settings.feature_rows)
 
     def ensure_model(self) -> None:
         self.ensure_features()
         if not self.store.has("run_metrics"):
-            train_and_report(self.store, self.model_type, self.alpha, True, self.T, self.H, inputs=self.inputs)
+            s = self.settings
+            train_and_report(self.store, s.model_type, s.alpha, s.fit_intercept, s.train_window, s.horizon,
+                             inputs=s.inputs)
 
     def run(self) -> DataFrame:
         self.ensure_model()
@@ -96,39 +141,33 @@ class ForecastRun:
             dashboard_table(self.store)
         return self.store.read("dashboard")
 
+    def tested_rows(self) -> DataFrame:
+        """Every feature row with its target, model inputs and out-of-sample prediction, null where no fold tests it."""
+        self.ensure_model()
+        s, feats = self.settings, self.store.read("features")
+        models = self.store.read("fold_models").filter(F.col("fold") != FINAL_FOLD)
+        tested = TR.predict_tests(feats, models, s.train_window, s.horizon, s.inputs).select(
+            *TR.KEYS, TR.ORDER, F.col("pred").alias(s.inputs.predicted))
+        kept = feats.select(*TR.KEYS, TR.ORDER, s.inputs.target, *s.inputs.features)
+        return kept.join(tested, [*TR.KEYS, TR.ORDER], "left")
+
 
 # Other settings than the shipped ones: next week's return over the benchmark's, from six features.
-EXCESS_TREATMENTS = {**MACRO_TREATMENTS, "vol_index": "mean"}
-EXCESS_SPECS = [
-    {"type": "diff", "column": "treasury_10y", "lag": 1},
-    {"type": "rolling_mean", "column": "treasury_10y_diff_1", "window": 4},
-    {"type": "zscore", "column": "vol_index", "window": 8},
-    {"type": "momentum", "column": "price", "window": 4},
-    {"type": "lagged_alpha", "column": "alpha", "lags": [1]},
-    {"type": "latest_pct_change", "column": "cpi"},
-    {"type": "lag", "column": "asset_ret", "lag": 1},
-]
-EXCESS_INPUTS = TR.ModelInputs("excess_ret_fwd_1", (
-    "treasury_10y_diff_1_rm_4", "vol_index_z_8", "price_mom_4", "alpha_lag1", "cpi_latest_pct_change",
-    "asset_ret_lag_1"))
-
-
-def excess_return_run(store: StageStore, panel: DataFrame) -> DataFrame:
-    """Forecast next week's return over the benchmark's: every complete row, with its out-of-sample prediction.
-
-    Writes the features, the fold models and the run record.  The prediction is
-    null where no fold tests the row.
-    """
-    inputs = EXCESS_INPUTS
-    gap = F.lead(F.col("asset_ret") - F.col("bench_ret")).over(series_window(TR.KEYS, TR.ORDER))
-    rows = features_before_drop(panel, EXCESS_SPECS).withColumn(inputs.target, gap)
-    feats = store.write_and_read(rows.na.drop("any"), "features")
-    models = store.write_and_read(TR.fits(feats, [TR.default_spec()], inputs=inputs), "fold_models")
-    store.write(TR.run_metrics_record(feats, inputs=inputs, models=models), "run_metrics", fmt="json")
-    tested = TR.predict_tests(feats, models, inputs=inputs).select(
-        *TR.KEYS, TR.ORDER, F.col("pred").alias(inputs.predicted))
-    kept = feats.select(*TR.KEYS, TR.ORDER, inputs.target, *inputs.features)
-    return kept.join(tested, [*TR.KEYS, TR.ORDER], "left")
+EXCESS_RETURN = RunSettings(
+    treatments={"vol_index": "mean"},
+    specs=(
+        {"type": "diff", "column": "treasury_10y", "lag": 1},
+        {"type": "rolling_mean", "column": "treasury_10y_diff_1", "window": 4},
+        {"type": "zscore", "column": "vol_index", "window": 8},
+        {"type": "momentum", "column": "price", "window": 4},
+        {"type": "lagged_alpha", "column": "alpha", "lags": [1]},
+        {"type": "latest_pct_change", "column": "cpi"},
+        {"type": "lag", "column": "asset_ret", "lag": 1},
+    ),
+    inputs=TR.ModelInputs("excess_ret_fwd_1", (
+        "treasury_10y_diff_1_rm_4", "vol_index_z_8", "price_mom_4", "alpha_lag1", "cpi_latest_pct_change",
+        "asset_ret_lag_1")),
+    target=lambda weeks: F.lead(F.col("asset_ret") - F.col("bench_ret")).over(weeks))
 
 
 def export_series_files(weekly_closes: DataFrame, weekly_macro: DataFrame, path: str) -> DataFrame:
@@ -171,10 +210,9 @@ def forecast_run_job(spark: SparkSession, root: str) -> DataFrame:
     return ForecastRun(spark, root, fresh_run_dir(spark, "forecast_run")).run()
 
 
-def custom_config_run_job(spark: SparkSession, root: str) -> DataFrame:
-    store = StageStore(spark, fresh_run_dir(spark, "custom_config_run"))
-    panel = build_panel(panel_inputs(spark, root, EXCESS_TREATMENTS))
-    return excess_return_run(store, store.write_and_read(panel, "preprocessing"))
+def custom_config_run_job(spark: SparkSession, root: str, settings: RunSettings = EXCESS_RETURN) -> DataFrame:
+    """A whole run under the caller's own settings; returns its feature rows with their out-of-sample predictions."""
+    return ForecastRun(spark, root, fresh_run_dir(spark, "custom_config_run"), settings).tested_rows()
 
 
 def restart_from_latest_stage_job(spark: SparkSession, root: str) -> DataFrame:

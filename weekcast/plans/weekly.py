@@ -13,7 +13,7 @@ onto Mondays by a backward as-of expansion.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -105,6 +105,12 @@ def weekly_closes_and_bars(current: DataFrame, materialize: bool = True) -> tupl
     return closes_from_subweeks(sub), ohlcv_from_subweeks(sub)
 
 
+def treated_closes(current: DataFrame, how: str | Callable) -> DataFrame:
+    """(symbol, week, close) from the adjusted closes of current bars, by any treatment."""
+    obs = current.select(F.col("symbol").alias("name"), F.col("ts").alias("obs_date"), F.col("adj_close").alias("value"))
+    return treated(obs, how).select(F.col("name").alias("symbol"), "week", F.col("value").alias("close"))
+
+
 def weekly_close_prices(bars: DataFrame, start: str | None = DEFAULT_START) -> DataFrame:
     """(symbol, week, close): adjusted close of the week's latest bar that has one."""
     return closes_from_current(current_bars(bars, start, ["adj_close"]))
@@ -179,22 +185,34 @@ def _weekly_value(how: str) -> Callable[[DataFrame], DataFrame]:
     return lambda obs: resample_weekly(obs, ["name"], "obs_date", {"value": how}, day="MON")
 
 
-#: Ways to turn observations (name, obs_date, value) into weekly values (name, week, value).
+#: Ways to turn the observations (name, obs_date, value) of any source into weekly values (name, week, value).
 TREATMENTS = {"last": _weekly_value("last"), "mean": _weekly_value("mean"),
-              "forward_fill": lambda obs: forward_fill_macro(_weekly_value("last")(obs))}
+              "forward_fill": lambda obs: forward_fill_macro(_weekly_value("last")(obs)),
+              "spread": lambda obs: upsample_asof(obs, ["name"], "obs_date", ["value"], day="MON")}
 
 
-def treated_macro_series(obs: DataFrame, catalog: DataFrame, treatments: dict[str, str | Callable],
-                         start: str | None = DEFAULT_START) -> DataFrame:
-    """(name, week, value) of the series in ``treatments``, each by a named treatment or the caller's own function."""
-    unknown = {how for how in treatments.values() if not callable(how)} - set(TREATMENTS)
+def require_treatments(chosen: Iterable[str | Callable]) -> None:
+    """Fail on a treatment that is neither a function nor one of ``TREATMENTS``."""
+    unknown = {how for how in chosen if not callable(how)} - set(TREATMENTS)
     if unknown:
         raise ValueError(f"unknown treatment {sorted(unknown)}; expected one of {', '.join(TREATMENTS)}")
+
+
+def treated(obs: DataFrame, how: str | Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(name, week, value) from observations, by a named treatment or the caller's own function."""
+    require_treatments([how])
+    return (how if callable(how) else TREATMENTS[how])(obs).select("name", "week", "value")
+
+
+def treated_macro_series(obs: DataFrame, catalog: DataFrame, treatments: dict[str, str | Callable],
+                         start: str | None = DEFAULT_START) -> DataFrame:
+    """(name, week, value) of the series in ``treatments``, each by its own treatment."""
+    require_treatments(treatments.values())
     latest = M.with_catalog(M.latest_vintage(obs, start), catalog).select("name", "obs_date", "value")
     parts = []
     for how in dict.fromkeys(treatments.values()):
-        series = latest.filter(F.col("name").isin([name for name, chosen in treatments.items() if chosen == how]))
-        parts.append((how if callable(how) else TREATMENTS[how])(series).select("name", "week", "value"))
+        names = [name for name, chosen in treatments.items() if chosen == how]
+        parts.append(treated(latest.filter(F.col("name").isin(names)), how))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -250,6 +268,13 @@ def weekly_search_interest(lines: DataFrame) -> DataFrame:
     return upsample_asof(months, ["security_id"], "month", ["gt_interest"], day="MON")
 
 
+def treated_search_interest(lines: DataFrame, how: str | Callable) -> DataFrame:
+    """(security_id, week, gt_interest) from each security's monthly values, by any treatment."""
+    months = S.security_months(lines).select(F.col("security_id").alias("name"), F.col("month").alias("obs_date"),
+                                             F.col("gt_interest").alias("value"))
+    return treated(months, how).select(F.col("name").alias("security_id"), "week", F.col("value").alias("gt_interest"))
+
+
 def known_search_interest(lines: DataFrame) -> DataFrame:
     """As ``weekly_search_interest``, but each Monday takes the latest month that had ended before it.
 
