@@ -85,7 +85,7 @@ def training_ranges(n: int, train: int, horizon: int, expanding: bool = False) -
     return [slice(0 if expanding else k * horizon, train + k * horizon) for k in range(max(0, (n - train) // horizon))]
 
 
-def _standardised(X: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def standardised(X: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centred and scaled columns, their means and their scales; a constant column becomes 0."""
     mean, varies = X.mean(axis=0), X.min(axis=0) != X.max(axis=0)
     scale = np.where(varies, X.std(axis=0), 1.0)
@@ -139,7 +139,7 @@ def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequen
             chosen = [*chosen, (FINAL_FOLD, slice(None))]
         if not chosen:
             return pd.DataFrame(columns=schema.names)
-        scaled = [_standardised(X[part]) for _, part in chosen]
+        scaled = [standardised(X[part]) for _, part in chosen]
         levels = [y[part].mean() for _, part in chosen]
         parts = [(Z, y[part] - level) for (Z, _, _), (_, part), level in zip(scaled, chosen, levels, strict=True)]
         fits = []

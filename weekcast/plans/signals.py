@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from weekcast.operators.models import regression_metrics
 from weekcast.operators.peers import closest_peers
 from weekcast.operators.pooled import fit_pooled, number_weeks, predict_pooled
 from weekcast.plans import training as TR
-from weekcast.plans.assets import weekly_returns
-from weekcast.plans.features import build_features
+from weekcast.plans.assets import residual_alpha, weekly_returns
+from weekcast.plans.features import build_features, features_before_drop
 from weekcast.plans.model_jobs import features_table
 from weekcast.plans.panel import build_panel, panel_inputs
 from weekcast.plans.weekly import known_search_interest, point_in_time_macro_weekly, weekly_close_prices
@@ -66,19 +68,69 @@ def pooled_walk_forward_job(spark: SparkSession, root: str) -> DataFrame:
     return pooled_walk_forward(features_table(spark, root), StageStore(spark, fresh_run_dir(spark, "pooled_walk_forward")))
 
 
+def known_values(tables: Tables, until: str | None = None) -> dict[str, DataFrame]:
+    """Macro and search values as they were known in each week, from vintages up to a date."""
+    observations = tables.macro_observations()
+    if until is not None:
+        observations = observations.where(F.col("vintage") <= F.to_date(F.lit(until)))
+    return {"weekly_macro": point_in_time_macro_weekly(observations, tables.macro_catalog()),
+            "search_weekly": known_search_interest(tables.search_exports())}
+
+
 def point_in_time_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward metrics with the latest macro and search values, and with those known in each week."""
-    tables, store = Tables(spark, root), StageStore(spark, fresh_run_dir(spark, "point_in_time_evaluation"))
+    store = StageStore(spark, fresh_run_dir(spark, "point_in_time_evaluation"))
     latest = panel_inputs(spark, root)
-    known = {"weekly_macro": point_in_time_macro_weekly(tables.macro_observations(), tables.macro_catalog()),
-             "search_weekly": known_search_interest(tables.search_exports())}
 
     def evaluated(basis: str, inputs: dict[str, DataFrame]) -> DataFrame:
         features = store.write_and_read(build_features(build_panel(inputs)), f"features_{basis}")
         metrics = TR.walk_forward_metrics(features)
         return metrics.select(*TR.KEYS, F.lit(basis).alias("basis"), "r2_oos", "rmse_oos", "n_oos")
 
-    return evaluated("latest", latest).unionByName(evaluated("as_known", {**latest, **known}))
+    return evaluated("latest", latest).unionByName(
+        evaluated("as_known", {**latest, **known_values(Tables(spark, root))}))
+
+
+def forecast_on(spark: SparkSession, root: str, date: str, store: StageStore) -> DataFrame:
+    """(security_id, pred): the forecasts of one Monday from what had arrived by its beginning.
+
+    Writes the final models and the forecasts.
+    """
+    inputs = panel_inputs(spark, root, received_by=f"{date} 00:00:00")
+    panel = build_panel({**inputs, **known_values(Tables(spark, root), date)})
+    rows = store.write_and_read(features_before_drop(panel), "features_all")
+    final = store.write_and_read(TR.final_model_fit(rows.na.drop("any")), "model")
+    ready = rows.where(F.col(TR.ORDER) == F.to_date(F.lit(date))).na.drop("any", subset=TR.MODEL_FEATURES)
+    scored = TR.score_rows(ready, final).select(*TR.KEYS, F.col(TR.PREDICTED).alias("pred"))
+    return store.write_and_read(scored, "forecasts")
+
+
+def forecast_replay(spark: SparkSession, root: str, dates: Sequence[str], folder: str) -> DataFrame:
+    """(run_date, security_id, pred, y): forecasts as they would have been made on past Mondays, and what happened.
+
+    Each run is written under its date; ``run_metrics`` has their accuracy per
+    date.  ``y`` is null while the week after has not happened.
+    """
+    tables, runs = Tables(spark, root), None
+    for date in dates:
+        made = forecast_on(spark, root, date, StageStore(spark, f"{folder}/run_date={date}"))
+        dated = made.select(F.to_date(F.lit(date)).alias("run_date"), *TR.KEYS, "pred")
+        runs = dated if runs is None else runs.unionByName(dated)
+    happened = residual_alpha(weekly_close_prices(tables.bars()), tables.securities()).select(
+        *TR.KEYS, F.col(TR.ORDER).alias("run_date"), F.col(TR.TARGET).alias("y"))
+    store = StageStore(spark, folder)
+    replayed = store.write_and_read(runs.join(happened, [*TR.KEYS, "run_date"], "left").select(
+        "run_date", *TR.KEYS, "pred", "y"), "replay")
+    store.write(regression_metrics(replayed.where("y is not null"), ["run_date"]), "run_metrics", fmt="json")
+    return replayed
+
+
+#: A Monday in each of six quarters.
+REPLAYED = ("2024-07-01", "2024-10-07", "2025-01-06", "2025-04-07", "2025-07-07", "2025-10-06")
+
+
+def forecast_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_replay(spark, root, REPLAYED, fresh_run_dir(spark, "forecast_replay"))
 
 
 def peer_assets_job(spark: SparkSession, root: str) -> DataFrame:
