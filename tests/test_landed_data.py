@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from weekcast.plans import assets, features, model_jobs, weekly
 from weekcast.session import output_root
 from weekcast.sources.bars import OHLCV_FIELDS
-from weekcast.sources.csv_series import read_series_csv
 from weekcast.sources.stages import StageStore
 from weekcast.sources.tables import Tables
 
@@ -22,13 +21,6 @@ def test_a_missing_price_field_fails(spark, sf0001, tmp_path, field):
             job(spark, str(tmp_path))
 
 
-def test_every_series_file_keeps_its_own_name(spark, tmp_path):
-    for name, value in (("AAA", 1.5), ("BBB", 2.5)):
-        (tmp_path / f"{name}.csv").write_text(f",{name}\n2024-01-01,{value}\n")
-    rows = read_series_csv(spark, [f"{tmp_path}/AAA.csv", f"{tmp_path}/BBB.csv"]).collect()
-    assert [(r.AAA, r.BBB) for r in rows] == [(1.5, 2.5)]
-
-
 def test_a_named_snapshot_is_pinned_but_never_the_latest(spark, tmp_path):
     store = StageStore(spark, str(tmp_path))
     store.write(spark.range(3), "panel")

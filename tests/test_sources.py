@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from weekcast.sources.csv_series import read_preamble_csv, read_series_csv, weekly_series_files, wide_closes
+from weekcast.sources.csv_series import file_observations, weekly_series_files, wide_closes
 from weekcast.sources.stages import StageStore
 
 
@@ -14,22 +14,14 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
-def test_series_csv_with_blank_date_header(spark, scratch):
-    path = os.path.join(scratch, "yield.csv")
-    with open(path, "w") as f:
-        f.write(",ten_year\n2018-01-01,\n2018-01-08,2.47\n2018-01-15,x\n")
-    rows = read_series_csv(spark, path).orderBy("date").collect()
-    assert [r.date for r in rows] == [dt.date(2018, 1, 1), dt.date(2018, 1, 8), dt.date(2018, 1, 15)]
-    assert [r.ten_year for r in rows] == [None, 2.47, None]
-
-
-def test_preamble_export(spark, scratch):
-    path = os.path.join(scratch, "export.csv")
-    with open(path, "w") as f:
-        # A made-up export file: title, blank line, header, data lines with a "<1" value and CRs.
-        f.write("Category: All categories\r\n\r\nMonth,Example: (Worldwide)\r\n2017-12,57\r\n2018-01,<1\r\n \r\n")
-    rows = read_preamble_csv(spark, path).orderBy("month").collect()
-    assert [(r.month, r.gt_interest) for r in rows] == [(dt.date(2017, 12, 1), 57), (dt.date(2018, 1, 1), None)]
+def test_files_with_blank_headers_and_exports_are_read_alike(spark, tmp_path):
+    (tmp_path / "yield.csv").write_text(",ten_year\n2018-01-01,\n2018-01-08,2.47\n2018-01-15,x\n")
+    # a made-up export file: title, blank line, header, data lines with a "<1" value and carriage returns
+    (tmp_path / "export.csv").write_text(
+        "Category: All categories\r\n\r\nMonth,Example: (Worldwide)\r\n2017-12,57\r\n2018-01,<1\r\n \r\n")
+    rows = {(r.name, str(r.obs_date)[:10]): r.value for r in file_observations(spark, str(tmp_path)).collect()}
+    assert rows == {("yield.csv", "2018-01-01"): None, ("yield.csv", "2018-01-08"): 2.47, ("yield.csv", "2018-01-15"): None,
+                    ("export.csv", "2017-12-01"): 57.0, ("export.csv", "2018-01-01"): None}
 
 
 def test_stage_store_latest_pinned_and_incomplete(spark, scratch):

@@ -11,50 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.functions.columns import nan_to_null
 from weekcast.plans.weekly import require_treatments, treated
+from weekcast.sources.csv_series import file_observations, require_files
 from weekcast.sources.stages import StageStore
 
 #: Assets that one copy of a file's weekly values serves when they are joined.
 ASSETS_PER_COPY = 1_000
 
 
-def _file_name(spark: SparkSession, folder: str, path: str) -> F.Column:
-    """The part of a path right below the folder."""
-    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    below = F.substring_index(path, base.toUri().getPath().rstrip("/") + "/", -1)
-    return F.substring_index(below, "/", 1)
-
-
-def file_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """(name, obs_date, value) of every file: its lines with a time and, after the first comma, a number or nothing.
-
-    Of lines with the same time, the last one in the file counts.  NaN and text
-    that is no number are null.
-    """
-    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
-        _file_name(spark, folder, "_metadata.file_path").alias("name"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.regexp_replace("value", r"\s+$", "").alias("line"))
-    time = F.substring_index("line", ",", 1).try_cast("timestamp_ntz")
-    number = nan_to_null(F.expr("substr(line, instr(line, ',') + 1)").try_cast("double"))
-    found = lines.where(F.col("line").contains(",")).select("name", "place", time.alias("obs_date"), number.alias("value"))
-    return (found.where("obs_date is not null").groupBy("name", "obs_date")
-            .agg(F.max_by("value", "place").alias("value")))
-
-
-def require_files(spark: SparkSession, folder: str, listed: DataFrame) -> None:
-    """Fail when a listed file is not in the folder.  Only names are read."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    names = found.select(_file_name(spark, folder, "path").alias("file")).distinct()
-    missing = [row.file for row in listed.select("file").distinct().join(names, "file", "left_anti").limit(5).collect()]
-    if missing:
-        raise FileNotFoundError(f"{folder} lacks {', '.join(map(str, missing))}")
-
-
 def panel_from_files(store: StageStore, folder: str, listed: DataFrame, columns: Sequence[str],
                      treatments: dict[str, str | Callable] | None = None) -> DataFrame:
     """One row per asset and week in which all ``columns`` have a value; written as a new panel snapshot.

@@ -1,45 +1,51 @@
-"""CSV series files: a date column first (its header may be blank), then value columns.
+"""Series files: a header, then lines of a time and a value; and raw monthly exports, which add lines before these.
 
-Also the monthly search-interest export format (two preamble lines, then a
-``Month,<term>: (<region>)`` header).  Files are read with Spark's CSV reader
-and normalised to ``(date, value columns)`` with a proper ``DateType`` index;
-nothing is inferred row by row on the Spark driver.
+Any number of files is one scan of text lines, and nothing is inferred from
+them: a line counts when its first field is a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.functions.columns import nan_to_null
 from weekcast.operators.resample import resample_weekly
 
 
-def normalize_time_column(df: DataFrame, name: str = "date") -> DataFrame:
-    """Rename the first column (``_c0`` when its header is blank) to ``name`` and parse it as a date."""
-    first = df.columns[0]
-    out = df.withColumnRenamed(first, name)
-    return out.withColumn(name, F.to_date(F.col(f"`{name}`")))
+def _file_name(spark: SparkSession, folder: str, path: str) -> Column:
+    """The part of a path right below the folder."""
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    below = F.substring_index(path, base.toUri().getPath().rstrip("/") + "/", -1)
+    return F.substring_index(below, "/", 1)
 
 
-def read_series_csv(spark: SparkSession, paths: str | Sequence[str], value_type: str = "double") -> DataFrame:
-    """Read series CSV files: ``date`` plus every value column cast to ``value_type``.
+def file_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """(name, obs_date, value) of every file: its lines with a time and, after the first comma, a number or nothing.
 
-    Each file keeps the column names of its own header; several files are
-    aligned on their dates.  Values that do not parse become NULL (``try_cast``)
-    instead of failing the job.
+    Of lines with the same time, the last one in the file counts.  NaN and text
+    that is no number are null.
     """
-    several = [paths] if isinstance(paths, str) else list(paths)
-    tables = []
-    for path in several:
-        out = normalize_time_column(spark.read.option("header", True).option("inferSchema", False).csv(path))
-        tables.append(out.select("date", *[F.col(f"`{c}`").try_cast(value_type).alias(c) for c in out.columns[1:]]))
-    if len(tables) == 1:
-        return tables[0]
-    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return every.groupBy("date").agg(*[F.first(f"`{c}`", ignorenulls=True).alias(c) for c in every.columns[1:]])
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        _file_name(spark, folder, "_metadata.file_path").alias("name"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.regexp_replace("value", r"\s+$", "").alias("line"))
+    time = F.substring_index("line", ",", 1).try_cast("timestamp_ntz")
+    number = nan_to_null(F.expr("substr(line, instr(line, ',') + 1)").try_cast("double"))
+    found = lines.where(F.col("line").contains(",")).select("name", "place", time.alias("obs_date"), number.alias("value"))
+    return (found.where("obs_date is not null").groupBy("name", "obs_date")
+            .agg(F.max_by("value", "place").alias("value")))
+
+
+def require_files(spark: SparkSession, folder: str, listed: DataFrame) -> None:
+    """Fail when a listed file is not in the folder.  Only names are read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    names = found.select(_file_name(spark, folder, "path").alias("file")).distinct()
+    missing = [row.file for row in listed.select("file").distinct().join(names, "file", "left_anti").limit(5).collect()]
+    if missing:
+        raise FileNotFoundError(f"{folder} lacks {', '.join(map(str, missing))}")
 
 
 def weekly_series_files(spark: SparkSession, folder: str, day: str = "MON") -> DataFrame:
@@ -60,15 +66,6 @@ def weekly_series_files(spark: SparkSession, folder: str, day: str = "MON") -> D
     return weekly.join(names, "file").select("name", "week", "value")
 
 
-def read_preamble_csv(spark: SparkSession, paths: str | Sequence[str], value_name: str = "gt_interest") -> DataFrame:
-    """Read monthly exports: keep lines whose first field is ``yyyy-MM``; ``(month, value_name)``."""
-    lines = spark.read.text(paths).select(F.regexp_replace("value", r"\s+$", "").alias("line"))
-    month = F.substring_index("line", ",", 1)
-    data = lines.filter(month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$") & F.col("line").contains(","))
-    return data.select(F.to_date(F.concat(month, F.lit("-01"))).alias("month"),
-                       F.expr("substr(line, instr(line, ',') + 1)").try_cast("bigint").alias(value_name))
-
-
 def wide_closes(weekly: DataFrame, symbols: Sequence[str], start: str | None = None,
                 end: str | None = None) -> DataFrame:
     """Weekly closes of the listed symbols, one column per symbol (one pivot, values listed up front)."""
