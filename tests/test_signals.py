@@ -32,9 +32,9 @@ def test_tied_ranks_share_their_mean(spark):
     assert got.rank_ic == pytest.approx(frame["pred"].rank().corr(frame["y"].rank()))
 
 
-@pytest.mark.parametrize("part_rows", [4096, 2])
-def test_pooled_model_equals_a_fit_on_all_training_rows(spark, monkeypatch, part_rows):
-    monkeypatch.setattr(pooled, "PART_ROWS", part_rows)
+@pytest.mark.parametrize("tasks, batch", [(1, 10_000), (7, 5)])
+def test_pooled_model_equals_a_fit_on_all_training_rows(spark, tasks, batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     rng, rows = np.random.default_rng(1), []
     for asset in range(6):
         for week in range(40 * (asset == 5) // 2, 40):
@@ -42,11 +42,12 @@ def test_pooled_model_equals_a_fit_on_all_training_rows(spark, monkeypatch, part
             rows.append((asset, FIRST + dt.timedelta(7 * week), *x, 3.0, x[1] / 50 + rng.normal()))
     rows[3] = (*rows[3][:2], 1e12, *rows[3][3:])  # an extreme value in an early week only
     frame = pd.DataFrame(rows, columns=["security_id", "week", "p", "q", "same", "y"])
-    table, features = spark.createDataFrame(frame), ["p", "q", "same"]
+    table, features = spark.createDataFrame(frame).repartition(tasks), ["p", "q", "same"]
     weeks = pooled.number_weeks(table, "week")
     models = pooled.fit_pooled(table, weeks, "security_id", "week", features, "y", train=20, horizon=4)
     got = pooled.predict_pooled(table, weeks, models, "security_id", "week", features, "y", train=20, horizon=4)
     got = got.toPandas().sort_values(["week", "security_id"])
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     frame["w"] = frame["week"].rank(method="dense").astype(int) - 1
     expected = []
     for fold in range(5):

@@ -1,14 +1,16 @@
 """One ridge model per fold of weeks, trained on the rows of all series together.
 
-A week's rows, however many series there are, are reduced to their count, mean
-and centred cross products.  A fold merges its weeks' moments around its own
-mean, so extreme values in other weeks do not cost it precision.  From the
-first reduction on, sizes depend on the calendar alone.
+Folds begin and end at multiples of a few weeks.  Each task reduces the rows of
+every such block of weeks, batch by batch, to their count, mean and centred
+cross products, so what is shuffled depends on the calendar and the number of
+tasks alone.  A fold merges its blocks' moments around its own mean, so extreme
+values in other weeks do not cost it precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 from weekcast.operators.models import prediction
 from weekcast.session import ship_with_tasks
 
-#: Rows of one week that a task reduces at a time, about.
-PART_ROWS = 4096
 MOMENTS = "n double, mean array<double>, cross array<double>, low array<double>, high array<double>"
 MOMENT_COLUMNS = ["n", "mean", "cross", "low", "high"]
 
@@ -53,10 +53,8 @@ def ridge_from_moments(moments: tuple, alpha: float) -> tuple[float, np.ndarray,
 
 
 def number_weeks(rows: DataFrame, order: str) -> DataFrame:
-    """The distinct weeks, numbered from 0 as ``_w``, and in how many ``_parts`` to reduce each; one row a week."""
-    parts = F.ceil(F.count("*") / PART_ROWS).cast("int")
-    return rows.groupBy(order).agg(parts.alias("_parts")).withColumn(
-        "_w", F.row_number().over(Window.orderBy(order)) - 1)
+    """The distinct weeks, numbered from 0 as ``_w``; one row a week."""
+    return rows.select(order).distinct().withColumn("_w", F.row_number().over(Window.orderBy(order)) - 1)
 
 
 def fit_pooled(rows: DataFrame, weeks: DataFrame, key: str, order: str, features: Sequence[str], target: str, *,
@@ -67,26 +65,32 @@ def fit_pooled(rows: DataFrame, weeks: DataFrame, key: str, order: str, features
     There are no folds with fewer than ``train + horizon`` weeks.
     """
     ship_with_tasks()
-    columns = [*features, target]
+    columns, block = [*features, target], math.gcd(train, horizon)
     folds = max(0, (weeks.count() - train) // horizon)
 
-    def reduce(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(group[0], *moments_of(frame[columns].to_numpy(float)))], columns=["_w", *MOMENT_COLUMNS])
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, tuple] = {}
+        for batch in batches:
+            for number, rows_ in batch.groupby("_b"):
+                found = moments_of(rows_[columns].to_numpy(float))
+                held[number] = found if number not in held else merged(
+                    pd.DataFrame([held[number], found], columns=MOMENT_COLUMNS))
+        yield pd.DataFrame([(number, *found) for number, found in held.items()], columns=["_b", *MOMENT_COLUMNS])
 
     def merge(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(group[0], *merged(frame))], columns=["_w", *MOMENT_COLUMNS])
+        return pd.DataFrame([(group[0], *merged(frame))], columns=["_b", *MOMENT_COLUMNS])
 
     def fit(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(group[0], *ridge_from_moments(merged(frame), alpha))],
                             columns=["fold", "intercept", "coef", "mean", "scale"])
 
-    dealt = rows.join(F.broadcast(weeks), order).select(
-        "_w", F.pmod(F.hash(key), "_parts").alias("_part"), *columns)
-    weekly = (dealt.groupBy("_w", "_part").applyInPandas(reduce, f"_w int, {MOMENTS}")
-              .groupBy("_w").applyInPandas(merge, f"_w int, {MOMENTS}"))
-    first = F.greatest(F.lit(0), F.floor((F.col("_w") - train) / horizon).cast("int") + 1)
-    last = F.least(F.lit(folds - 1), F.floor(F.col("_w") / horizon).cast("int"))
-    training = weekly.where(first <= last).withColumn("fold", F.explode(F.sequence(first, last)))
+    numbered = rows.join(F.broadcast(weeks), order).select(F.floor(F.col("_w") / block).cast("int").alias("_b"), *columns)
+    blocks = (numbered.mapInPandas(reduce, f"_b int, {MOMENTS}")
+              .groupBy("_b").applyInPandas(merge, f"_b int, {MOMENTS}"))
+    week = F.col("_b") * block
+    first = F.greatest(F.lit(0), F.floor((week - train) / horizon).cast("int") + 1)
+    last = F.least(F.lit(folds - 1), F.floor(week / horizon).cast("int"))
+    training = blocks.where(first <= last).withColumn("fold", F.explode(F.sequence(first, last)))
     return training.groupBy("fold").applyInPandas(
         fit, "fold int, intercept double, coef array<double>, mean array<double>, scale array<double>")
 

@@ -17,9 +17,6 @@ from weekcast.sources.tables import Tables
 SYMBOL = ["symbol"]
 ASSET = ["security_id"]
 
-#: Parts over which the assets of one benchmark are dealt.
-SPREAD = 32
-
 
 def assets(securities: DataFrame) -> DataFrame:
     """(security_id, symbol, benchmark_symbol) of securities measured against a benchmark."""
@@ -36,11 +33,13 @@ def benchmark_series(weekly: DataFrame, asset_rows: DataFrame, value: str = "clo
 def with_benchmark(rows: DataFrame, bench: DataFrame, how: str = "inner", on: tuple[str, ...] = ("week",)) -> DataFrame:
     """Asset rows joined with their benchmark's rows, by ``benchmark_symbol`` and ``on``.
 
-    One benchmark may serve every asset, so the assets are dealt over ``SPREAD``
-    parts and the benchmark's short series, a row a week, is repeated for each.
+    One benchmark may serve every asset, so the assets are dealt over as many
+    parts as a shuffle has and the benchmark's short series, a row a week, is
+    repeated for each.
     """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    dealt = rows.withColumn("_part", F.pmod(F.hash("security_id"), F.lit(SPREAD)))
+    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    dealt = rows.withColumn("_part", F.pmod(F.hash("security_id"), F.lit(spread)))
     return dealt.join(bench.withColumn("_part", parts), ["benchmark_symbol", *on, "_part"], how).drop("_part")
 
 
