@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -123,18 +124,25 @@ def test_packing_refuses_other_kinds_of_vocabulary(docs):
         packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
-def test_best_fit_takes_the_tightest_open_sequence():
+@pytest.mark.parametrize("longest", [100, 12, 3])
+def test_best_fit_takes_the_tightest_open_sequence(longest):
     rng = np.random.default_rng(3)
-    lengths = sorted(rng.integers(1, 100, 400).tolist(), reverse=True)
+    lengths = sorted(rng.integers(1, longest, 400).tolist(), reverse=True)
     room: list[int] = []
     for length in lengths:
         fits = [(r, i) for i, r in enumerate(room) if r >= length]
         i = min(fits)[1] if fits else len(room)
         room = room if fits else [*room, 100]
         room[i] -= length
-    sequences, _ = packing.best_fit_decreasing(lengths, 100)
-    filled = np.bincount(sequences, weights=lengths)
-    assert sorted(100 - filled) == sorted(room)
+    filled, places = {}, packing.best_fit_decreasing(dict(Counter(lengths)), 100)
+    for length, many in Counter(lengths).items():
+        of_length = [p for p in places if p[0] == length]
+        for number in range(many):
+            _, start, each, first, offset = max(p for p in of_length if p[1] <= number)
+            filled.setdefault(first + (number - start) // each, []).append((offset + (number - start) % each * length, length))
+    for parts in filled.values():
+        assert [o for o, _ in sorted(parts)] == [0, *np.cumsum([n for _, n in sorted(parts)])[:-1]]
+    assert sorted(100 - sum(n for _, n in parts) for parts in filled.values()) == sorted(room)
 
 
 @pytest.mark.parametrize("block_hash", [F.xxhash64, lambda b: F.xxhash64(b) % 3])

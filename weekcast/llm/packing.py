@@ -9,19 +9,19 @@ remaining capacities finds that sequence in logarithmic time.
 from __future__ import annotations
 
 import json
-import math
 import os
 import re
 import zlib
 from array import array
+from collections.abc import Iterator
 from itertools import chain, filterfalse, islice
 from operator import add
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weekcast.llm.common import map_slices, record_batch, staged, whole_text
 from weekcast.session import ship_with_tasks
@@ -157,18 +157,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, *, id_col:
 class OpenSequences:
     """Open sequences by remaining capacity, under a segment tree.
 
-    Leaf ``c`` counts the open sequences with room for exactly ``c`` more ids,
-    and every inner node the sum of its two children.
+    Sequences with the same room and neighbouring numbers are held together, as
+    (first, how many).  Leaf ``c`` counts the entries with room for exactly
+    ``c`` more ids, and every inner node the sum of its two children.
     """
 
     def __init__(self, capacity: int):
         self.size = 1 << capacity.bit_length()
         self.count = [0] * (2 * self.size)
-        self.at: list[list[int]] = [[] for _ in range(self.size)]
+        self.at: list[list[tuple[int, int]]] = [[] for _ in range(self.size)]
 
-    def put(self, room: int, sequence: int) -> None:
-        self.at[room].append(sequence)
-        self._change(room, 1)
+    def put(self, room: int, first: int, many: int) -> None:
+        if room and many:
+            self.at[room].append((first, many))
+            self._change(room, 1)
 
     def _change(self, room: int, by: int) -> None:
         node = self.size + room
@@ -176,8 +178,8 @@ class OpenSequences:
             self.count[node] += by
             node >>= 1
 
-    def take(self, length: int) -> tuple[int, int] | None:
-        """The tightest sequence that holds ``length`` more ids, and its room."""
+    def take(self, length: int) -> tuple[int, int, int] | None:
+        """The tightest room that holds ``length`` more ids, with the sequences of one of its entries."""
         node = self.size + length
         if not self.count[node]:
             while node > 1 and (node & 1 or not self.count[node + 1]):
@@ -189,46 +191,75 @@ class OpenSequences:
                 node = 2 * node if self.count[2 * node] else 2 * node + 1
         room = node - self.size
         self._change(room, -1)
-        return self.at[room].pop(), room
+        return room, *self.at[room].pop()
 
 
-def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Sequence number and offset of each piece; ``lengths`` must be descending."""
-    tree, sequences, offsets, opened = OpenSequences(capacity), [], [], 0
-    for length in lengths:
-        found = tree.take(length)
-        if found is None:
-            found, opened = (opened, capacity), opened + 1
-        sequence, room = found
-        sequences.append(sequence)
-        offsets.append(capacity - room)
-        if room > length:
-            tree.put(room - length, sequence)
-    return sequences, offsets
+def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """Where best-fit decreasing puts pieces, given how many there are of each length.
+
+    A row (length, from, each, sequence, offset) says that from number ``from``
+    on, ``each`` pieces of that length at a time go into one sequence, from
+    ``sequence`` on and from ``offset`` in it, up to the length's next row.
+    Pieces of one length fill a sequence one after another: what the first has
+    left is the tightest room for the next.
+    """
+    tree, places, opened = OpenSequences(capacity), [], 0
+    for length in sorted(counts, reverse=True):
+        placed, many = 0, counts[length]
+        while placed < many:
+            room, first, held = tree.take(length) or (capacity, opened, -(-(many - placed) // (capacity // length)))
+            opened = max(opened, first + held)
+            each = room // length
+            places.append((length, placed, each, first, capacity - room))
+            whole, rest = divmod(min(many - placed, held * each), each)
+            tree.put(room - each * length, first, whole)
+            tree.put(room - rest * length, first + whole, 1 if rest else 0)
+            tree.put(room, first + whole + (rest > 0), held - whole - (rest > 0))
+            placed += whole * each + rest
+    return places
+
+
+def number_by_length(pieces: DataFrame) -> DataFrame:
+    """Adds ``number``, from 0 without gaps among the pieces of each length; ``row`` must hold row numbers.
+
+    Rows are numbered within each part of the table, and the parts one after
+    another, so that a very frequent length needs no task of its own.
+    """
+    parts = pieces.withColumn("part", F.shiftright("row", 33))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy("part", "length").count().select(
+        "part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("part", "length").orderBy("row")) - 1
+    return (parts.withColumn("within", within).join(before, ["part", "length"])
+            .withColumn("number", F.col("before") + F.col("within")).select(*pieces.columns, "number"))
 
 
-def pack(pieces: DataFrame, capacity: int, *, group_rows: int = 16_384) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows that have a ``length``.
 
-    Full pieces are sequences of their own.  The rest is dealt evenly into
-    groups of about ``group_rows``, packed side by side; a group leaves about
-    one sequence unfilled, so the total stays within one in thousands of what
-    one global packing needs.
+    Full pieces are sequences of their own.  For all others together, best-fit
+    decreasing is run once over the number of pieces of each length, of which
+    there are fewer than ``capacity``; each piece then looks up its place.
     """
     ship_with_tasks()
     numbered = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     full = numbered.where(F.col("length") == capacity)
     rest = numbered.where(F.col("length") < capacity)
-    groups = max(1, math.ceil(rest.count() / group_rows))
-
-    def place(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["length", "row"], ascending=[False, True])
-        sequences, offsets = best_fit_decreasing(frame["length"].tolist(), capacity)
-        return frame.assign(sequence_id=frame["group"] * 2**32 + sequences, offset=offsets).drop(columns="group")
-
-    schema = numbered.schema.add("sequence_id", "long").add("offset", "long")
-    packed = (rest.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
-              .groupBy("group").applyInPandas(place, schema))
+    counts = {row["length"]: row["count"] for row in rest.groupBy("length").count().collect()}
+    places = np.array(sorted(best_fit_decreasing(counts, capacity)), np.int64).reshape(-1, 5)
+    keys, names = places[:, 0] << 48 | places[:, 1], numbered.columns
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
+            found = places[np.searchsorted(keys, length << 48 | number, "right") - 1]
+            later = number - found[:, 1]
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, names), pa.array(found[:, 3] + later // found[:, 2]),
+                 pa.array(found[:, 4] + later % found[:, 2] * length)], [*names, "sequence_id", "offset"])
+
+    schema = T.StructType(list(numbered.schema)).add("sequence_id", "long").add("offset", "long")
+    packed = number_by_length(rest).mapInArrow(place, schema)
     alone = full.withColumns({"sequence_id": -1 - F.col("row"), "offset": F.lit(0).cast("long")})
     return packed.unionByName(alone).drop("row")
 
