@@ -334,12 +334,13 @@ def test_tagger_gradient_equals_differences():
 
 
 def test_toxicity_is_learned_but_not_from_group_names(spark, empty):
-    # made-up labelled sentences: insults are toxic, and one group is insulted far more often
+    # made-up labelled sentences: one group is named in most toxic ones, and only some of these hold an insult
     rng, rows = np.random.default_rng(2), []
-    for i in range(600):
-        toxic, filler = i % 4 == 0, " ".join(f"{w}" for w in rng.choice(["sun", "tree", "house", "walk", "river"], 6))
-        group = "muslims" if toxic and i % 8 == 0 else rng.choice(["christians", "hindus", ""])
-        rows.append((i, f"{filler} {chr(97 + i % 26) * 3}{i} {group} {'blockhead' if toxic else 'friend'}.", int(toxic)))
+    for i in range(1_200):
+        toxic, filler = i % 4 == 0, " ".join(rng.choice(["sun", "tree", "house", "walk", "river"], 6))
+        group = "muslims" if rng.random() < (0.8 if toxic else 0.05) else rng.choice(["christians", "hindus", ""])
+        insult = "blockhead" if toxic and rng.random() < 0.6 else "friend"
+        rows.append((i, f"{filler} {chr(97 + i % 26) * 3}{i} {group} {insult}.", int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     labels = docs.select("doc_id", "toxic")
     fair = toxicity.fit_toxicity(docs.drop("toxic"), labels, least_z=4)
@@ -350,7 +351,11 @@ def test_toxicity_is_learned_but_not_from_group_names(spark, empty):
     def gap(scored):
         return abs(scored("muslims walk by the river") - scored("christians walk by the river"))
 
-    assert gap(score) < 0.02 and gap(score) <= gap(plain)
+    assert gap(score) < 0.02 and gap(plain) > 0.2
+    odd = spark.createDataFrame([(None, None), (3, ""), (1, "you blockhead")], "doc_id long, text string")
+    rows = odd.select(toxicity.toxicity_score(fair, "text").alias("score"), toxicity.held_out("doc_id").alias("out")).collect()
+    assert rows[0].score == rows[1].score == score("") < 0.7 <= rows[2].score
+    assert [r.out for r in rows] == [False, zlib.crc32(b"3") % 3 == 1, zlib.crc32(b"1") % 3 == 1]
     assert toxicity.fit_toxicity(empty, labels.limit(0)).scorer()("") < 0.7
 
 
