@@ -72,9 +72,9 @@ class RunSettings:
     """Everything a run can be told to do otherwise; wrong names fail here, before any work.
 
     ``treatments`` says how each source becomes weekly.  ``specs`` and ``inputs``
-    name the features to make and those to learn from.  A target other than
-    next week's alpha is computed by ``target``, from a column of the panel's
-    returns, beta and alpha.
+    name the features to make and those to learn from.  For a target other than
+    next week's alpha, ``target`` gives its expression, from the window of an
+    asset's weeks.
     """
 
     treatments: dict = field(default_factory=dict)
