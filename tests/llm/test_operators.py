@@ -256,20 +256,34 @@ def test_repeated_passages_equal_a_scan_of_every_window(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_longest_previous_factors_equal_a_search_of_earlier_documents():
+    rng, repeated = np.random.default_rng(6), 0
+    for _ in range(200):
+        passages = ["".join(rng.choice(list("ab"), rng.integers(30, 60))).encode() for _ in range(rng.integers(1, 12))]
+        passages += [p[3:] + b"b" for p in passages if len(p) > 40]
+        ids = rng.integers(0, 9, len(passages))
+        found = repeated_passages.longest_previous_factors(passages, ids, 12)
+        plain = [12 * any(p[a:a + 12] in other for other, j in zip(passages, ids, strict=True) if j < i)
+                 for p, i in zip(passages, ids, strict=True) for a in range(len(p) - 11)]
+        assert found.tolist() == plain
+        repeated += sum(plain)
+    assert repeated
+
+
 def test_a_frequent_phrase_does_not_gather_its_documents_in_one_group(spark, monkeypatch):
     # made-up letters around one phrase; the last 100 texts repeat 70 bytes of the first 100
-    rng, phrase, earliest = np.random.default_rng(4), "all rights reserved by nobody.", repeated_passages.earliest
+    rng, phrase, factors = np.random.default_rng(4), "all rights reserved by nobody.", repeated_passages.longest_previous_factors
 
     def letters(n):
         return "".join(rng.choice(list("abcdefghijklmnop"), n))
 
     def bounded(passages, first, length):
         assert sum(len(p) - length + 1 for p in passages) < 3_000
-        return earliest(passages, first, length)
+        return factors(passages, first, length)
 
     before = [letters(40) for _ in range(500)]
     rows = [(i, f"{letters(60)}{'AB'[i // 500]}{before[i % 500]}{phrase}{'AB'[i // 500]}{letters(60)}") for i in range(600)]
-    monkeypatch.setattr(repeated_passages, "earliest", bounded)
+    monkeypatch.setattr(repeated_passages, "longest_previous_factors", bounded)
     monkeypatch.setattr(repeated_passages, "FREQUENT", 50, raising=False)
     found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes=6_000)
     assert {r.doc_id: r.n_removed for r in found.collect()} == {i: 70 * (i >= 500) for i in range(600)}

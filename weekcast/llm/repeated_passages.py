@@ -1,9 +1,10 @@
 """Removal of passages that an earlier document already has.
 
 Every run of ``length`` bytes that also starts in a document with a smaller id
-goes; the first copy stays.  A suffix array over the passages that may repeat
-puts equal ones side by side, and the longest-previous-factor test between
-neighbours tells which of them have an earlier match.
+goes; the first copy stays.  A suffix array covers the passages that may repeat.
+In its order, the nearest suffixes of smaller document ids, one before and one
+after, give each suffix its longest previous factor: the bytes it shares with an
+earlier document.
 
 To keep each suffix array small, a window of ``length`` bytes is filed under
 the smallest hash among its short substrings.  Equal windows have equal hashes,
@@ -34,6 +35,7 @@ PIECE = 1 << 20
 #: Documents with a hash from which its windows are filed one by one.
 FREQUENT = 10_000
 NO_ID = np.iinfo(np.int64).max
+BEFORE_ALL = np.iinfo(np.int64).min
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -178,31 +180,60 @@ def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def earliest(passages: list[bytes], first: np.ndarray, length: int) -> np.ndarray:
-    """For each window of each passage, the smallest id that has the same ``length`` bytes.
+def nearest_smaller(values: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
+    """What each entry has in common with the nearest earlier entry of a smaller value; 0 if that is below ``least``.
 
-    The suffix array covers the windows' starts and compares ``length`` bytes;
-    equal suffixes are in the order of their ids.  So the previous smaller entry
-    of a suffix that matches in full is the head of its stretch.
+    ``shared`` says how much each entry has in common with the one before it.
+    All entries look back at once: one whose neighbour is not smaller goes on
+    from where that neighbour has got to.
+    """
+    at, common = np.arange(len(values)) - 1, shared.copy()
+    open_ = np.flatnonzero(common >= least)
+    common[common < least] = 0
+    while len(open_):
+        open_ = open_[values[at[open_]] >= values[open_]]
+        before = at[open_]
+        common[open_], at[open_] = np.minimum(common[open_], common[before]), at[before]
+        open_ = open_[common[open_] >= least]
+    return common
+
+
+def common_bytes(words: list[np.ndarray], offsets: list[int]) -> np.ndarray:
+    """Leading bytes that each entry shares with the one before it, as far as its 8-byte words go; 0 for the first."""
+    shared = np.zeros(len(words[0]), np.int32)
+    same = np.arange(1, len(shared))
+    for word, offset in zip(words, offsets, strict=True):
+        different = word[same] ^ word[same - 1]
+        shared[same] = offset + sum((different < np.uint64(1 << bits)).astype(np.int32) for bits in range(0, 64, 8))
+        same = same[different == 0]
+    return shared
+
+
+def longest_previous_factors(passages: list[bytes], first: np.ndarray, length: int) -> np.ndarray:
+    """For each window of each passage, how many of its bytes also start in a document with a smaller id.
+
+    The suffix array covers the windows' starts, in order of their ``length``
+    bytes.  Of all suffixes of smaller ids, the nearest before and after a
+    suffix have most in common with it.  Matches shorter than ``length`` are
+    of no use here and count as 0.
     """
     data = np.frombuffer(b"".join(passages), np.uint8).astype(np.uint64)
     sizes = np.array([len(p) for p in passages])
     windows = sizes - length + 1
     starts = stretches(np.cumsum(sizes) - sizes, windows)
-    ids = np.repeat(first, windows)
     words = data[:-1] << np.uint64(8) | data[1:]
     words = words[:-2] << np.uint64(16) | words[2:]
     words = words[:-4] << np.uint64(32) | words[4:]
-    keys = [words[starts + at] for at in [*range(0, length - 7, 8), length - 8]]
-    order = np.lexsort([ids, *keys[::-1]])
-    head = np.ones(len(order), bool)
-    head[1:] = False
-    for key in keys:
-        ordered = key[order]
-        head[1:] |= ordered[1:] != ordered[:-1]
-    result = np.empty(len(order), np.int64)
-    result[order] = ids[order][np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
-    return result
+    offsets = [*range(0, length - 7, 8), length - 8]
+    keys = [words[starts + at] for at in offsets]
+    suffixes = np.lexsort(keys[::-1])
+    shared = common_bytes([key[suffixes] for key in keys], offsets)
+    ids = np.repeat(first, windows)[suffixes]
+    previous = nearest_smaller(ids, shared, length)
+    following = nearest_smaller(ids[::-1], np.r_[0, shared[:0:-1]], length)[::-1]
+    factors = np.empty(len(suffixes), np.int32)
+    factors[suffixes] = np.maximum(previous, following)
+    return factors
 
 
 def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
@@ -266,10 +297,14 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
         return pa.Table.from_arrays([pa.array([r[i] for r in found], f.type) for i, f in enumerate(passage)],
                                     schema=passage)
 
-    answer = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("at", pa.binary()), ("earliest", pa.binary())])
+    answer = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("at", pa.binary()), ("after", pa.binary())])
 
     def answer_passages(table: pa.Table) -> pa.Table:
-        """For each block's passages, where the earliest id changes from window to window, and to what."""
+        """From which id on a document is not the first to have a window, for each window of each block's passages.
+
+        That is the smallest id with the whole passage, or any id if the window has a longest previous factor of
+        ``length``.  Only the windows where the answer changes are sent back.
+        """
         places: dict[bytes, int] = {}
         place, first, counts = [], [], []
         for sizes, ids, joined in zip(*(table[c].to_pylist() for c in ("sizes", "first", "passages")), strict=True):
@@ -281,7 +316,9 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
         least = np.full(len(places), NO_ID)
         np.minimum.at(least, place, np.concatenate(first))
         windows = np.array([len(p) - length + 1 for p in places])
-        every = earliest(list(places), least, length)[stretches((np.cumsum(windows) - windows)[place], windows[place])]
+        repeated = longest_previous_factors(list(places), least, length) == length
+        after = np.where(repeated, BEFORE_ALL, np.repeat(least, windows))
+        every = after[stretches((np.cumsum(windows) - windows)[place], windows[place])]
         found = np.split(every, np.cumsum(counts)[:-1])
         changes = [np.flatnonzero(np.r_[True, f[1:] != f[:-1]]) for f in found]
         return pa.Table.from_arrays([
@@ -299,13 +336,13 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
         answers = right.filter(pa.compute.is_valid(right["at"]))
         p = Passages(ids, texts, right.filter(pa.compute.is_valid(right["names"])), length, blocks)
         known = {b: (np.frombuffer(at, np.int32), np.frombuffer(e, np.int64)) for b, at, e in
-                 zip(*(answers[c].to_pylist() for c in ("bucket", "at", "earliest")), strict=True)}
+                 zip(*(answers[c].to_pylist() for c in ("bucket", "at", "after")), strict=True)}
         counts = np.array([len(x) - length + 1 for x in p.passages], np.int64)
-        earliest_of = np.concatenate([np.zeros(0, np.int64)] + [
+        after = np.concatenate([np.zeros(0, np.int64)] + [
             np.repeat(known[b][1], np.diff(np.r_[known[b][0], counts[part].sum()])) for b, part in _cells(p.bucket)])
         offset = np.cumsum(counts) - counts
         n = p.windows
-        later = earliest_of[stretches(offset[p.place], n)] < np.repeat(ids[p.text], n)
+        later = np.repeat(ids[p.text], n) > after[stretches(offset[p.place], n)]
         sizes = np.array([len(t) for t in texts], np.int64)
         base = np.cumsum(sizes) - sizes
         at = stretches(base[p.text] + p.start, n)[later]
@@ -327,8 +364,8 @@ def repeated_passages(docs: DataFrame, *, length: int = 50, id_col: str = "doc_i
     passages = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         send_passages, "bucket int, block int, sizes binary, first binary, passages binary")
     answers = passages.groupBy("bucket").applyInArrow(
-        answer_passages, "bucket int, block int, at binary, earliest binary")
-    told = shared.withColumns({"at": F.lit(None).cast("binary"), "earliest": F.lit(None).cast("binary")}).unionByName(
+        answer_passages, "bucket int, block int, at binary, after binary")
+    told = shared.withColumns({"at": F.lit(None).cast("binary"), "after": F.lit(None).cast("binary")}).unionByName(
         answers.withColumns({"names": F.lit(None).cast("binary"), "documents": F.lit(None).cast("binary")}))
     removed = rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
