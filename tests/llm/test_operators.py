@@ -26,6 +26,7 @@ from weekcast.llm import (
     token_counts,
     toxicity,
 )
+from weekcast.llm.common import join_groups
 from weekcast.llm.components import components
 from weekcast.llm.queries import tokenizer_file
 from weekcast.llm.tagger import SYMBOLS, Tagger
@@ -160,6 +161,15 @@ def test_exact_duplicates_also_when_block_hashes_clash(docs, empty, block_hash):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_rows_of_a_large_group_are_joined_where_they_are(spark):
+    rows = spark.range(0, 9_000, 1, 6).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 4_000).alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    found = join_groups(rows, groups, ["key"], "n")
+    assert sorted(found.collect()) == sorted(rows.join(groups.drop("n"), "key").collect())
+    spread = found.where("key = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) == 6 and max(r["count"] for r in spread) < 600
+
+
 def test_exact_duplicates_of_rows_that_every_read_deals_anew(spark):
     deal = F.udf(lambda: random.SystemRandom().randrange(1_000), "int").asNondeterministic()
     docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 300).alias("text"))

@@ -12,6 +12,8 @@ from weekcast.session import fresh_run_dir, ship_with_tasks
 
 #: Rows turned into Python objects at a time inside a task.
 SLICE_ROWS = 256
+#: A group with over one in this many of all rows is joined by broadcast; there are fewer such groups than that.
+LARGE_SHARE = 1_000
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +33,20 @@ def whole_text(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Each row with the columns of its group, no group's rows gathered in one task.
+
+    ``groups`` has one row a group, and ``size`` names the column with its
+    number of rows, which is left out of the result.  The few large groups are
+    broadcast, so their rows stay where they are; the others meet by shuffle.
+    Both tables are read several times and should be written ones.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * LARGE_SHARE > total
+    large, small = F.broadcast(groups.where(is_large).drop(size)), groups.where(~is_large).drop(size)
+    return rows.join(large, keys).unionByName(rows.join(large, keys, "left_anti").join(small, keys))
+
+
 def map_slices(df: DataFrame, worker: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
                schema: str) -> DataFrame:
     """Run a function over small slices of each partition's rows.

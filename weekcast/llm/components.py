@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import staged
+from weekcast.llm.common import join_groups, staged
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Links each node's larger neighbours to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    least = staged(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count("*").alias("links")), "smallest")
+    return join_groups(both, least, ["u"], "links").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _smaller_together(edges: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(least.withColumnRenamed("m", "v")).distinct()
+    least = staged(edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("links")), "smallest")
+    moved = join_groups(edges, least, ["u"], "links").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,4 +36,4 @@ def components(links: DataFrame) -> DataFrame:
         if sums == state or not sums[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         state = sums
-        edges = staged(_smaller_together(_to_smallest(edges)), "links")
+        edges = staged(_smaller_together(staged(_to_smallest(edges), "links")), "links")

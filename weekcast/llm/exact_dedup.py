@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import staged, whole_text
+from weekcast.llm.common import join_groups, staged, whole_text
 
 #: The white space that does not count when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -31,7 +31,7 @@ def _blocks(text: Column, size: int) -> Column:
 
 
 def _named(distinct: DataFrame, keys: list[str], stage: str) -> DataFrame:
-    """Distinct rows in sorted order, each with a unique integer ``name``."""
+    """Rows with distinct keys in sorted order, each with a unique integer ``name``."""
     ordered = distinct.sort(*keys).withColumn("name", F.monotonically_increasing_id())
     return staged(ordered, stage)
 
@@ -43,16 +43,17 @@ def _block_names(texts: DataFrame, size: int, block_hash: Callable[[Column], Col
     is known by its hash and its ``variant``: 1, or its place among the
     distinct blocks that happen to share the hash.
     """
-    distinct = texts.select(F.explode(_blocks(F.col("text"), size)).alias("block")).distinct()
-    hashes = staged(distinct.select(block_hash(F.col("block")).alias("hash")).groupBy("hash")
-                    .agg(F.count("*").alias("variants")), "block_hashes")
-    variants = hashes.select("hash", F.explode(F.sequence(F.lit(1).cast("long"), "variants")).alias("variant"))
+    distinct = (texts.select(F.explode(_blocks(F.col("text"), size)).alias("block")).groupBy("block")
+                .agg(F.count("*").alias("uses")))
+    hashes = staged(distinct.select(block_hash(F.col("block")).alias("hash"), "uses").groupBy("hash")
+                    .agg(F.count("*").alias("variants"), F.sum("uses").alias("uses")), "block_hashes")
+    variants = hashes.select("hash", "uses", F.explode(F.sequence(F.lit(1).cast("long"), "variants")).alias("variant"))
     shared = hashes.where("variants > 1").select("hash")
     if shared.isEmpty():
         clashes = shared.select("hash", F.lit("").alias("block"), F.lit(1).cast("long").alias("variant"))
     else:
         order = Window.partitionBy("hash").orderBy("block")
-        clashes = staged(distinct.withColumn("hash", block_hash(F.col("block"))).join(shared, "hash")
+        clashes = staged(distinct.drop("uses").withColumn("hash", block_hash(F.col("block"))).join(shared, "hash")
                          .withColumn("variant", F.row_number().over(order).cast("long")), "block_clashes")
     return _named(variants, ["hash", "variant"], "block_names"), clashes
 
@@ -74,7 +75,8 @@ def name_texts(texts: DataFrame, *, block_chars: int = 4096,
         spelled = cut.select("row", F.size("blocks").alias("n"), F.posexplode("blocks").alias("i", "block"))
         known = (spelled.withColumn("hash", block_hash(F.col("block"))).join(clashes, ["hash", "block"], "left")
                  .select("row", "n", "i", "hash", F.coalesce("variant", F.lit(1)).cast("long").alias("variant")))
-    items = staged(known.join(names, ["hash", "variant"]).select("row", "n", "i", "name"), "named_blocks")
+    items = staged(join_groups(staged(known, "hashed_blocks"), names, ["hash", "variant"], "uses")
+                   .select("row", "n", "i", "name"), "named_blocks")
     longest = items.agg(F.max("n")).first()[0] or 1
     identities, level = [], 0
     while True:
@@ -88,8 +90,8 @@ def name_texts(texts: DataFrame, *, block_chars: int = 4096,
                  .agg(F.max(F.when(F.col("i") % 2 == 0, F.col("name"))).alias("left"),
                       F.coalesce(F.max(F.when(F.col("i") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right")))
         pairs = staged(pairs, "name_pairs")
-        names = _named(pairs.select("left", "right").distinct(), ["left", "right"], "pair_names")
-        items = staged(pairs.join(names, ["left", "right"]).select("row", "n", "i", "name"), "named_pairs")
+        names = _named(pairs.groupBy("left", "right").agg(F.count("*").alias("uses")), ["left", "right"], "pair_names")
+        items = staged(join_groups(pairs, names, ["left", "right"], "uses").select("row", "n", "i", "name"), "named_pairs")
         longest, level = (longest + 1) // 2, level + 1
     result = identities[0]
     for more in identities[1:]:
@@ -116,10 +118,11 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                                     normalised(F.col("original")).alias("text")), "texts")
     identities = name_texts(numbered.select("row", "text"), block_chars=block_chars, block_hash=block_hash)
     rows = numbered.select("row", "id", "n_chars", "text_hash", F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))
-    known = rows.join(identities, "row")
+    known = staged(rows.join(identities, "row"), "identities")
     best = F.struct("n_chars", F.isnotnull("id"), -F.col("id"), -F.col("row"))
-    groups = known.groupBy("level", "name").agg(F.count("*").alias("group_size"),
-                                                F.max_by(F.struct("id", "row"), best).alias("keep"))
-    return known.join(groups, ["level", "name"]).select(
+    groups = staged(known.groupBy("level", "name").agg(
+        F.count("*").alias("rows"), F.count("*").alias("group_size"), F.max_by(F.struct("id", "row"), best).alias("keep")),
+        "text_groups")
+    return join_groups(known, groups, ["level", "name"], "rows").select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", "text_hash")

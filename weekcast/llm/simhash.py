@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.common import keep_documents, map_slices, record_batch, staged, whole_text
+from weekcast.llm.common import join_groups, keep_documents, map_slices, record_batch, staged, whole_text
 from weekcast.llm.components import components
 from weekcast.session import ship_with_tasks
 
@@ -162,12 +162,14 @@ def _rooted(docs: DataFrame, words: int, max_bits: int, id_col: str, text_col: s
     text = whole_text(text_col)
     rows = staged(map_slices(docs.select(F.col(id_col).cast("long"), F.xxhash64(text), text), worker,
                              "id long, text_hash long, value long"), "fingerprints")
-    values = rows.groupBy("value").agg(F.min("id").alias("least"))
+    values = rows.groupBy("value").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
     roots = components(near_fingerprints(values.select("value"), max_bits))
     placed = staged(values.join(roots, F.col("value") == F.col("node"), "left")
-                    .select("value", "least", F.coalesce("root", "value").alias("root")), "components")
-    smallest = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(placed.join(smallest, "root").select("value", "root", "component_id"), "value")
+                    .select("value", "least", "rows", F.coalesce("root", "value").alias("root")), "components")
+    smallest = staged(placed.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("values")),
+                      "component_ids")
+    known = staged(join_groups(placed, smallest, ["root"], "values").drop("least"), "fingerprint_components")
+    return join_groups(rows, known, ["value"], "rows")
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
