@@ -188,6 +188,8 @@ def test_shards_are_even_and_numbered_without_gaps(spark, docs, empty):
     rows = sharding.shard_records(many, 4).collect()
     held = [[r for r in rows if r.shard == s] for s in range(4)]
     assert all(sorted(r.slot for r in h) == list(range(len(h))) for h in held)
+    checksums = by_id(rows)
+    assert all(checksums[key].text_crc32 == zlib.crc32(text.encode()) for key, text in whole())
     load = [sum(r["size"] for r in h) for h in held]
     assert len(rows) == many.count() and max(load) - min(load) <= max(r["size"] for r in rows)
     assert sharding.shard_records(empty, 4).count() == 0

@@ -9,6 +9,7 @@ the verdict by itself, and neutral mentions stay neutral.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -47,11 +48,11 @@ def word_features(word: str) -> list[str]:
     return [word + "$"] + [word[:n] for n in BEGINNINGS if len(word) >= n]
 
 
-def twins(text: str) -> Iterator[tuple[str, str]]:
+def twins(text: str, groups: list[list[str]]) -> Iterator[tuple[str, str]]:
     """Each identity term in a sentence of the text, with each term that can stand in its place."""
     for sentence in SENTENCE.findall(text):
         for word in set(WORD.findall(sentence)):
-            for group in IDENTITY_TERMS:
+            for group in groups:
                 if word in group:
                     yield from ((word, other) for other in group if other != word)
 
@@ -100,7 +101,8 @@ def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, la
 
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     found = texts.join(F.broadcast(chosen), "id").select("toxic", "text")  # max_rows small rows at most
-    return map_slices(found, worker, "toxic int, text string, mark long").dropDuplicates(["mark", "toxic"])
+    return (map_slices(found, worker, "toxic int, text string, mark long").groupBy("toxic", "mark")
+            .agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("toxic", "text"))
 
 
 def _telling_features(sample: DataFrame, least_z: float, most: int) -> list[str]:
@@ -124,8 +126,11 @@ def _telling_features(sample: DataFrame, least_z: float, most: int) -> list[str]
             .orderBy(F.desc("z"), "feature").limit(most).collect()]
 
 
-def _design(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sampled texts and twin differences as matrices over the chosen features."""
+def _design(sample: DataFrame, features: list[str], groups: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sampled texts and twin differences as matrices over the chosen features.
+
+    Each swap of two terms has one row, weighted by how often it occurs.
+    """
     column = {f: i for i, f in enumerate(features)}
     schema = pa.schema([("toxic", pa.int32()), ("present", pa.list_(pa.int32())),
                         ("swaps", pa.list_(pa.string()))])
@@ -137,7 +142,7 @@ def _design(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndar
                 text = text.lower()
                 words = set(WORD.findall(text))
                 present.append(sorted({column[f] for w in words for f in word_features(w) if f in column}))
-                swaps.append(sorted({f"{a} {b}" for a, b in twins(text)}))
+                swaps.append(sorted({f"{a} {b}" for a, b in twins(text, groups)}))
             return record_batch(schema, [batch.column(0), present, swaps])
 
         return mark
@@ -146,13 +151,13 @@ def _design(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndar
     x, d = np.zeros((len(rows), len(features))), []
     for i, row in enumerate(rows):
         x[i, row.present] = 1
-        for swap in row.swaps:
-            before, after = ({column[f] for f in word_features(w) if f in column} for w in swap.split())
-            if before != after:
-                change = np.zeros(len(features))
-                change[list(after)] += 1
-                change[list(before)] -= 1
-                d.append(change)
+    for swap, times in sorted(Counter(swap for row in rows for swap in row.swaps).items()):
+        before, after = ({column[f] for f in word_features(w) if f in column} for w in swap.split())
+        if before != after:
+            change = np.zeros(len(features))
+            change[list(after)] += 1
+            change[list(before)] -= 1
+            d.append(np.sqrt(times) * change)
     return x, np.array([r.toxic for r in rows], float), np.array(d).reshape(len(d), len(features))
 
 
@@ -176,8 +181,14 @@ def solve(x: np.ndarray, y: np.ndarray, changes: np.ndarray, *, shrink: float, p
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_rows: int = 12_000, max_features: int = 400, least_z: float = 7.0,
-                 shrink: float = 0.005, penalty: float = 10.0) -> ToxicityModel:
-    """Fit the model on at most ``max_rows`` labelled documents.
+                 shrink: float = 0.005, penalty: float = 10.0,
+                 identity_terms: list[list[str]] = IDENTITY_TERMS) -> ToxicityModel:
+    """Fit the model on at most ``max_rows`` labelled documents and ``max_features`` words and beginnings.
+
+    The features are those most typical of toxic texts, at least ``least_z``
+    standard deviations above chance.  ``identity_terms`` lists single
+    lower-case words for groups of people, those that can replace each other
+    together.
 
     Labels without a document, null labels and null ids are left out; of
     contradicting labels toxic wins.  Without any toxic example every text gets
@@ -185,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     """
     sample = staged(_labelled(docs, labels, id_col, text_col, label_col, max_rows), "toxicity_sample")
     features = _telling_features(sample, least_z, max_features)
-    x, y, changes = _design(sample, features)
+    x, y, changes = _design(sample, features, identity_terms)
     if not len(y):
         return ToxicityModel({}, -3.0)
     weights, bias = solve(x, y, changes, shrink=shrink, penalty=penalty)
