@@ -57,3 +57,8 @@ def test_only_the_fits_run_python(panel):
     plan = physical(TR.walk_forward_metrics(panel_features(panel), model_spec("ridge", 20.0)))
     assert plan.count("FlatMapGroupsInPandas") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_bars_are_shuffled_once_to_their_weekly_parts(spark, root):
+    current = W.current_bars(Tables(spark, root).bars())
+    assert physical(W.subweek_bars(current)).count("Exchange hashpartitioning") == 1

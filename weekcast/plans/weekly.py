@@ -2,9 +2,9 @@
 
 Prices: bars are reduced to their current delivery per (symbol, ts), then to
 one row per symbol and week (``W-MON`` for closes, ``W-FRI`` for OHLCV bars),
-with empty weeks between a symbol's first and last week filled in.  Both steps
-are partial aggregations, so the benchmark's dense intraday bars (or any hot
-symbol) are combined map-side and produce one row per week like any symbol.
+with empty weeks between a symbol's first and last week filled in.  Bars are
+dealt out by symbol and week, so the benchmark's dense intraday bars (or any hot
+symbol) are spread over many tasks and produce one row per week like any symbol.
 
 Macro: observations are reduced to their latest vintage and resampled per
 catalogued series.  Search interest: monthly exports are parsed and spread
@@ -24,7 +24,7 @@ from weekcast.functions.columns import nan_to_null, safe_div
 from weekcast.operators.asof import upsample_asof
 from weekcast.operators.resample import fill_calendar, ohlcv_bars, resample_weekly
 from weekcast.operators.windows import forward_fill, pct_change, rolling_std_col
-from weekcast.session import fresh_run_dir, shared_dir
+from weekcast.session import fresh_run_dir
 from weekcast.sources import bars as B
 from weekcast.sources import macro as M
 from weekcast.sources import search as S
@@ -41,14 +41,21 @@ PANEL_BAR_FIELDS = ["adj_close", *B.OHLCV_FIELDS]
 
 
 def current_bars(bars: DataFrame, start: str | None = DEFAULT_START, values=PANEL_BAR_FIELDS) -> DataFrame:
-    """Current delivery of each (symbol, ts) from ``start``: the one shared de-duplication pass."""
-    return B.current_values(B.since(bars, start), values)
+    """Current delivery of each (symbol, ts) from ``start``, with its Monday week in ``monday``.
+
+    Deliveries are few a bar, so combining them before the shuffle saves little
+    and widens every row.  They are dealt out by symbol and week as they are,
+    and aggregations within such weeks need no shuffle of their own.
+    """
+    dealt = B.since(bars, start).withColumn("monday", week_ending("ts", "MON")).repartition("symbol", "monday")
+    return B.current_values(dealt, values, carried=["monday"])
 
 
 def closes_from_current(current: DataFrame) -> DataFrame:
     """(symbol, week, close) from current bars: adjusted close of the week's latest bar that has one."""
-    return resample_weekly(current.select("symbol", "ts", "adj_close"), SYMBOL, "ts",
-                           {"adj_close": "last"}, day="MON").withColumnRenamed("adj_close", "close")
+    week = F.col("monday") if "monday" in current.columns else week_ending("ts", "MON")
+    latest = F.max_by("adj_close", F.when(F.col("adj_close").isNotNull(), F.col("ts")))
+    return fill_calendar(current.groupBy("symbol", week.alias("week")).agg(latest.alias("close")), SYMBOL, "week", 7)
 
 
 def ohlcv_from_current(current: DataFrame) -> DataFrame:
@@ -61,12 +68,12 @@ def subweek_bars(current: DataFrame) -> DataFrame:
 
     Every bar belongs to one Monday week and one Friday week, so these rows
     carry everything both calendars need, including the timestamps that order
-    first and last values in the roll-ups.  A partial aggregation: a hot symbol
-    is combined map-side.
+    first and last values in the roll-ups.  Current bars lie by symbol and Monday
+    week already, so this needs no shuffle.
     """
     ts = F.col("ts")
     has = lambda c: F.when(F.col(c).isNotNull(), ts)
-    return (current.withColumns({"_mon": week_ending("ts", "MON"), "_fri": week_ending("ts", "FRI")})
+    return (current.withColumn("_fri", week_ending("ts", "FRI")).withColumnRenamed("monday", "_mon")
                    .groupBy("symbol", "_mon", "_fri")
                    .agg(F.max_by("adj_close", has("adj_close")).alias("adj_close"),
                         F.max(has("adj_close")).alias("_adj_ts"),
@@ -94,14 +101,13 @@ def ohlcv_from_subweeks(sub: DataFrame) -> DataFrame:
 def weekly_closes_and_bars(current: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
     """Monday-week closes and Friday-week OHLCV bars from one pass over the current bars.
 
-    With ``materialize`` the sub-week rows are checkpointed to the session's
-    checkpoint folder, so the bars are scanned and shuffled once even though
+    With ``materialize`` the sub-week rows are written to a new table under the
+    output folder, so the bars are scanned and shuffled once even though
     both calendars (and the benchmark side of every asset) read them.
     """
     sub = subweek_bars(current)
     if materialize:
-        shared_dir(current.sparkSession)
-        sub = sub.checkpoint(eager=True)
+        sub = write_table(sub, fresh_run_dir(current.sparkSession, "subweek_bars"))
     return closes_from_subweeks(sub), ohlcv_from_subweeks(sub)
 
 

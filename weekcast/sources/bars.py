@@ -3,9 +3,9 @@
 Bars arrive re-delivered (exact copies) and corrected (same symbol and bar
 time, later ``received_at``).  The current row of a bar is the one with the
 greatest ``received_at``; rows equal in (symbol, ts, received_at) are copies.
-De-duplication is a ``max_by`` aggregation on (symbol, ts): it combines copies
-map-side before the shuffle, so a symbol or bar with a huge number of
-deliveries never lands in one task whole.  ``symbol`` is used exactly as stored.
+De-duplication is a ``max_by`` aggregation on (symbol, ts), which keeps one row
+a bar in memory however often it was delivered.  ``symbol`` is used exactly as
+stored.
 """
 
 from __future__ import annotations
@@ -75,17 +75,18 @@ def since(bars: DataFrame, start: str | None, ts: str = "ts") -> DataFrame:
     return bars.filter(F.col(ts) >= F.to_timestamp_ntz(F.lit(f"{start} 00:00:00")))
 
 
-def current_values(bars: DataFrame, values: Sequence[str]) -> DataFrame:
+def current_values(bars: DataFrame, values: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per (symbol, ts) holding the latest delivery's ``values``.
 
     NaN prices become NULL.  Each value is ``max_by(value, received_at)``, a
-    fixed-width aggregate that runs as a partial hash aggregation.
+    fixed-width aggregate that runs as a hash aggregation.  ``carried`` columns
+    follow from the symbol and time; bars dealt out by them stay where they are.
     """
     aggs = []
     for c in values:
         x = nan_to_null(F.col(c)) if c in DOUBLE_FIELDS else F.col(c)
         aggs.append(F.max_by(x, F.col("received_at")).alias(c))
-    return bars.groupBy("symbol", "ts").agg(*aggs)
+    return bars.groupBy("symbol", "ts", *carried).agg(*aggs)
 
 
 def dedup_keep_last(bars: DataFrame) -> DataFrame:
