@@ -62,3 +62,10 @@ def test_only_the_fits_run_python(panel):
 def test_bars_are_shuffled_once_to_their_weekly_parts(spark, root):
     current = W.current_bars(Tables(spark, root).bars())
     assert physical(W.subweek_bars(current)).count("Exchange hashpartitioning") == 1
+
+
+def test_null_report_does_not_shuffle_the_feature_values(spark, panel, tmp_path):
+    FT.features_before_drop(panel).write.parquet(str(tmp_path / "rows"))
+    plan = physical(FT.null_rows_report(spark.read.parquet(str(tmp_path / "rows"))))
+    shuffled = plan[plan.index("Exchange hashpartitioning"):].split("\n")[1]
+    assert "nan_columns" in shuffled and plan.count("Exchange hashpartitioning") == 1

@@ -22,12 +22,15 @@ def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 .orderBy(F.desc("nulls"), F.asc("column")))
 
 
+def row_nulls(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every row's number of NULLs among ``columns``, and in which, in column order."""
+    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.select(*keys, names.alias("nan_columns")).select(*keys, F.size("nan_columns").alias("num_nans"), "nan_columns")
+
+
 def null_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Rows with at least one NULL among ``columns``: how many and which, in column order."""
-    names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
-    out = df.select(*keys, names.alias("nan_columns"))
-    out = out.withColumn("num_nans", F.size("nan_columns"))
-    return out.filter(F.col("num_nans") > 0).select(*keys, "num_nans", "nan_columns")
+    return row_nulls(df, keys, columns).filter(F.col("num_nans") > 0)
 
 
 def top_correlated_pairs(corr: DataFrame, keys: Sequence[str], top_n: int = 10) -> DataFrame:

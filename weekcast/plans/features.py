@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.align import skip_warmup
-from weekcast.operators.diagnostics import null_counts, null_rows
+from weekcast.operators.diagnostics import null_counts, row_nulls
 from weekcast.operators.features import apply_feature_specs, validate_specs
 from weekcast.operators.windows import by_series
 from weekcast.plans.assets import add_returns_beta_alpha
@@ -95,8 +95,9 @@ def feature_null_counts(before_drop: DataFrame) -> DataFrame:
 
 
 def null_rows_report(before_drop: DataFrame, warmup: int = WARMUP_ROWS) -> DataFrame:
-    after_warmup = skip_warmup(before_drop, KEYS, ORDER, warmup)
-    return null_rows(after_warmup, KEYS + [ORDER], before_drop.columns)
+    # rows are counted with their null columns' names alone, not with every value
+    nulls = row_nulls(before_drop, KEYS + [ORDER], before_drop.columns)
+    return skip_warmup(nulls, KEYS, ORDER, warmup).filter(F.col("num_nans") > 0)
 
 
 def run_features_stage(store: StageStore, rows_of: Callable[[DataFrame], DataFrame] = features_before_drop,
