@@ -4,12 +4,14 @@ import os
 
 import pytest
 
+from weekcast.functions.calendar import week_ending
 from weekcast.operators.models import model_spec
 from weekcast.plans import features as FT
 from weekcast.plans import panel as P
 from weekcast.plans import training as TR
 from weekcast.plans import weekly as W
 from weekcast.sources.tables import Tables
+from weekcast.streaming.incremental import CURRENT, WeeklyTables, _ohlcv
 
 
 def panel_features(panel):
@@ -69,3 +71,18 @@ def test_null_report_does_not_shuffle_the_feature_values(spark, panel, tmp_path)
     plan = physical(FT.null_rows_report(spark.read.parquet(str(tmp_path / "rows"))))
     shuffled = plan[plan.index("Exchange hashpartitioning"):].split("\n")[1]
     assert "nan_columns" in shuffled and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_merge_shuffles_the_bars_of_touched_weeks_once(spark, root, tmp_path):
+    tables = WeeklyTables(spark, str(tmp_path / "tables"))
+    tables.merge(Tables(spark, root).bars())
+    merges = tables.version().merges
+    added = tables._read("current", CURRENT, merges).withColumn("week", week_ending("ts", "FRI"))
+    with_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = physical(_ohlcv(tables._touched(merges, added, ["2024-01"], "FRI")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
+    # the bars once, and the touched weeks' keys
+    assert plan.count("Exchange hashpartitioning") == 2

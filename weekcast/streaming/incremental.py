@@ -57,10 +57,10 @@ def _when(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.col("ts"))
 
 
-def _latest(deliveries: DataFrame) -> DataFrame:
-    """The current delivery of every bar."""
+def _latest(deliveries: DataFrame, *carried: str) -> DataFrame:
+    """The current delivery of every bar.  ``carried`` columns follow from the symbol and time."""
     values = [F.max_by(c, "received_at").alias(c) for c in VALUES]
-    return deliveries.groupBy("symbol", "ts").agg(F.max("received_at").alias("received_at"), *values)
+    return deliveries.groupBy("symbol", "ts", *carried).agg(F.max("received_at").alias("received_at"), *values)
 
 
 def _closes(bars: DataFrame) -> DataFrame:
@@ -170,8 +170,10 @@ class WeeklyTables:
         whole = not before.merges or len(before.merges) >= self.compact_after
         if whole:
             rows = self._read("current", CURRENT, before.merges).select(*rows.columns).unionByName(rows)
-        month = F.date_format("ts", "yyyy-MM").alias("month")
-        self._write(_latest(rows).select("*", month).hint("rebalance", "month"), "current", name, ("month",))
+        # one shuffle serves the latest deliveries and the months' files; a month is in as many parts as a dozen months need
+        parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 12)
+        dealt = rows.withColumns({"month": F.date_format("ts", "yyyy-MM"), "part": F.pmod(F.hash("symbol"), F.lit(parts))})
+        self._write(_latest(dealt.repartition("month", "part"), "month", "part").drop("part"), "current", name, ("month",))
         added = self._read("current", CURRENT, (name,))
         received, months = added.agg(F.max("received_at").cast("string"), F.collect_set("month")).first()
         merges = before.merges
@@ -188,9 +190,10 @@ class WeeklyTables:
         """Current bars of the symbol-weeks that have an added bar, read from the months around those."""
         near = {f"{at // 12:04d}-{at % 12 + 1:02d}" for month in months
                 for own in [12 * int(month[:4]) + int(month[5:]) - 1] for at in (own - 1, own, own + 1)}
-        bars = _latest(self._read("current", CURRENT, merges).where(F.col("month").isin(sorted(near))))
-        weeks = added.select("symbol", "week").distinct()
-        return bars.withColumn("week", week_ending("ts", day)).join(weeks, ["symbol", "week"], "left_semi")
+        bars = self._read("current", CURRENT, merges).where(F.col("month").isin(sorted(near)))
+        weeks = added.select("symbol", "week").distinct().hint("shuffle_hash")
+        # bars are left by symbol and week, where their latest deliveries and weekly values need no further shuffle
+        return _latest(bars.withColumn("week", week_ending("ts", day)).join(weeks, ["symbol", "week"], "left_semi"), "week")
 
 
 def merge_by_cutoffs(bars: DataFrame, tables: WeeklyTables, cutoffs: Sequence[str]) -> None:
