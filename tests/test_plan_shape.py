@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from weekcast import session
 from weekcast.functions.calendar import week_ending
 from weekcast.operators.models import model_spec
 from weekcast.plans import features as FT
@@ -66,6 +67,16 @@ def test_bars_are_shuffled_once_to_their_weekly_parts(spark, root):
     assert physical(W.subweek_bars(current)).count("Exchange hashpartitioning") == 1
 
 
+def test_large_files_are_shuffled_into_more_partitions(spark, root, monkeypatch):
+    bars = Tables(spark, root).bars()
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert session.partitions_for(bars) == configured
+    size = sum(os.path.getsize(file.removeprefix("file://")) for file in bars.inputFiles())
+    monkeypatch.setattr(session, "FILE_BYTES_PER_TASK", size // (3 * configured))
+    assert session.partitions_for(bars) >= 3 * configured
+    assert f", {session.partitions_for(bars)})" in physical(W.current_bars(bars))
+
+
 def test_null_report_does_not_shuffle_the_feature_values(spark, panel, tmp_path):
     FT.features_before_drop(panel).write.parquet(str(tmp_path / "rows"))
     plan = physical(FT.null_rows_report(spark.read.parquet(str(tmp_path / "rows"))))

@@ -19,18 +19,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekcast.functions.columns import safe_div
+from weekcast.session import partitions_for
 
 
 def by_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition by the series keys into ``spark.sql.shuffle.partitions`` partitions.
+    """Hash-partition by the series keys into ``partitions_for`` partitions.
 
     Per-series windows and moment sums are compute-bound on few bytes; an
     explicit partition count keeps AQE from merging them into a handful of
     tasks by size.  Later windows and aggregations on the same keys reuse this
     partitioning, so it is the only exchange of the block.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
+    return df.repartition(partitions_for(df), *keys)
 
 
 def series_window(keys: Sequence[str], order: str) -> WindowSpec:

@@ -23,8 +23,8 @@ from weekcast.functions.calendar import week_ending
 from weekcast.functions.columns import nan_to_null, safe_div
 from weekcast.operators.asof import upsample_asof
 from weekcast.operators.resample import fill_calendar, ohlcv_bars, resample_weekly
-from weekcast.operators.windows import forward_fill, pct_change, rolling_std_col
-from weekcast.session import fresh_run_dir
+from weekcast.operators.windows import by_series, forward_fill, pct_change, rolling_std_col
+from weekcast.session import fresh_run_dir, partitions_for
 from weekcast.sources import bars as B
 from weekcast.sources import macro as M
 from weekcast.sources import search as S
@@ -47,7 +47,8 @@ def current_bars(bars: DataFrame, start: str | None = DEFAULT_START, values=PANE
     and widens every row.  They are dealt out by symbol and week as they are,
     and aggregations within such weeks need no shuffle of their own.
     """
-    dealt = B.since(bars, start).withColumn("monday", week_ending("ts", "MON")).repartition("symbol", "monday")
+    dated = B.since(bars, start).withColumn("monday", week_ending("ts", "MON"))
+    dealt = dated.repartition(partitions_for(bars), "symbol", "monday")
     return B.current_values(dealt, values, carried=["monday"])
 
 
@@ -84,13 +85,13 @@ def subweek_bars(current: DataFrame) -> DataFrame:
 
 
 def closes_from_subweeks(sub: DataFrame) -> DataFrame:
-    closes = (sub.groupBy("symbol", F.col("_mon").alias("week"))
+    closes = (by_series(sub, SYMBOL).groupBy("symbol", F.col("_mon").alias("week"))
                  .agg(F.max_by("adj_close", F.col("_adj_ts")).alias("close")))
     return fill_calendar(closes, SYMBOL, "week", 7)
 
 
 def ohlcv_from_subweeks(sub: DataFrame) -> DataFrame:
-    bars = (sub.groupBy("symbol", F.col("_fri").alias("week"))
+    bars = (by_series(sub, SYMBOL).groupBy("symbol", F.col("_fri").alias("week"))
                .agg(F.min_by("open", F.col("_open_ts")).alias("open"), F.max("high").alias("high"),
                     F.min("low").alias("low"), F.max_by("close", F.col("_close_ts")).alias("close"),
                     F.sum("volume").alias("volume")))

@@ -6,7 +6,10 @@ import importlib
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Parquet bytes whose rows one task aggregates: about half a million bars.
+FILE_BYTES_PER_TASK = 16 << 20
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +65,17 @@ def output_root(spark: SparkSession) -> str:
     return (path or f"{shared_dir(spark)}/weekcast").rstrip("/")
 
 
+def partitions_for(df: DataFrame) -> int:
+    """How many partitions to shuffle the rows of ``df`` into: as configured, or more when its files are large.
+
+    A task then has no more to hold in memory when the tables grow.
+    """
+    jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in df.inputFiles()]
+    size = sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_BYTES_PER_TASK))
+
+
 def fresh_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the output root for one run of a job."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
