@@ -97,3 +97,19 @@ def test_merge_shuffles_the_bars_of_touched_weeks_once(spark, root, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_threshold)
     # the bars once, and the touched weeks' keys
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_landed_bars_are_stored_without_a_shuffle(spark, root, tmp_path):
+    stored = []
+
+    class Watched(WeeklyTables):
+        def _write(self, rows, table, *args):
+            if table == "current":
+                stored.append(physical(rows))
+            super()._write(rows, table, *args)
+
+    bars = Tables(spark, root).bars()
+    tables = Watched(spark, str(tmp_path / "tables"))
+    for landed in (bars.where("received_at < '2022-01-01'"), bars.where("received_at >= '2022-01-01'")):
+        tables.merge(landed)
+    assert len(stored) == 2 and not any("Exchange" in plan for plan in stored)

@@ -2,7 +2,7 @@
 
 A merge adds files and never changes any.  Under the tables' folder there are
 
-* ``current/merge=<name>/month=<yyyy-MM>``  the latest delivery of each (symbol, ts) among the bars merged;
+* ``current/merge=<name>/month=<yyyy-MM>``  the bars merged, as they landed;
 * ``closes/merge=<name>``, ``ohlcv/merge=<name>``  the symbol-weeks that these bars changed;
 * ``versions/<number>.json``  which merges make up a version, and how far deliveries have been merged.
 
@@ -170,10 +170,13 @@ class WeeklyTables:
         whole = not before.merges or len(before.merges) >= self.compact_after
         if whole:
             rows = self._read("current", CURRENT, before.merges).select(*rows.columns).unionByName(rows)
-        # one shuffle serves the latest deliveries and the months' files; a month is in as many parts as a dozen months need
-        parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 12)
-        dealt = rows.withColumns({"month": F.date_format("ts", "yyyy-MM"), "part": F.pmod(F.hash("symbol"), F.lit(parts))})
-        self._write(_latest(dealt.repartition("month", "part"), "month", "part").drop("part"), "current", name, ("month",))
+        rows = rows.withColumn("month", F.date_format("ts", "yyyy-MM"))
+        if whole and before.merges:
+            # only the latest deliveries are kept, in few files: a month is in as many parts as a dozen months need
+            parts = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 12)
+            dealt = rows.withColumn("part", F.pmod(F.hash("symbol"), F.lit(parts))).repartition("month", "part")
+            rows = _latest(dealt, "month", "part").drop("part")
+        self._write(rows, "current", name, ("month",))
         added = self._read("current", CURRENT, (name,))
         received, months = added.agg(F.max("received_at").cast("string"), F.collect_set("month")).first()
         merges = before.merges
@@ -181,7 +184,9 @@ class WeeklyTables:
             merges = (name,) if whole else (*before.merges, name)
             for table, day, weekly in (("closes", "MON", _closes), ("ohlcv", "FRI", _ohlcv)):
                 bars = added.withColumn("week", week_ending("ts", day))
-                self._write(weekly(bars if whole else self._touched(merges, bars, months, day)), table, name)
+                latest = _latest(bars.repartition("symbol", "week"), "week") if whole else \
+                    self._touched(merges, bars, months, day)
+                self._write(weekly(latest), table, name)
         received_at = max(filter(None, (before.received_at, received)), default=None)
         self._publish(Version(number, merges, received_at, before.batch if batch is None else batch))
         return number
@@ -232,16 +237,19 @@ def upsert_weekly_closes(spark: SparkSession, bars: DataFrame, root: str,
 
 
 def stream_weekly_tables(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                         files_per_trigger: int = 1) -> WeeklyTables:
+                         files_per_trigger: int | None = 1) -> WeeklyTables:
     """Run a stream over landed bar files until everything available has been merged.
 
-    Files are taken in landing order, and each micro-batch becomes a version.
+    Files are taken in landing order, and each micro-batch becomes a version;
+    without ``files_per_trigger`` all files that have landed are one.
     The checkpoint records the files read; a micro-batch that was merged before
     a stop but not recorded there is known by its number and not merged again.
     """
     tables = WeeklyTables(spark, root)
-    stream = (spark.readStream.schema(B.BAR_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                   .parquet(landing))
+    reader = spark.readStream.schema(B.BAR_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(landing)
     query = (stream.writeStream.foreachBatch(lambda df, epoch: tables.merge(df, epoch) and None)
                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
