@@ -7,6 +7,7 @@ import pytest
 from weekcast import session
 from weekcast.functions.calendar import week_ending
 from weekcast.operators.models import model_spec
+from weekcast.plans import confidence
 from weekcast.plans import features as FT
 from weekcast.plans import panel as P
 from weekcast.plans import training as TR
@@ -77,6 +78,11 @@ def test_large_files_are_shuffled_into_more_partitions(spark, root, monkeypatch)
     assert f", {session.partitions_for(bars)})" in physical(W.current_bars(bars))
 
 
+def test_feature_groups_are_fitted_in_one_pass(panel):
+    plan = physical(confidence.feature_group_value(panel_features(panel)))
+    assert plan.count("FlatMapGroupsInPandas") == 1
+
+
 def test_null_report_does_not_shuffle_the_feature_values(spark, panel, tmp_path):
     FT.features_before_drop(panel).write.parquet(str(tmp_path / "rows"))
     plan = physical(FT.null_rows_report(spark.read.parquet(str(tmp_path / "rows"))))

@@ -20,6 +20,7 @@ are centred); without one it is 0 and the coefficients are unchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -112,23 +113,29 @@ def _explained(errors: np.ndarray, centred: np.ndarray) -> float | None:
 
 def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequence[str], target: str,
               specs: Sequence[dict], train: int = 228, horizon: int = 4, *, expanding: bool = False,
-              folds: str = "all", final: bool = False) -> DataFrame:
+              folds: str = "all", final: bool = False,
+              left_out: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """One fitted model per (keys, fold, spec): intercept, standardised coefficients, mean and scale.
 
     ``folds`` is ``all``, ``last`` (only each key's last fold) or ``none``.
     ``final`` adds fold ``FINAL_FOLD``, fitted on all rows of keys that have a
     fold.  ``reg_alpha`` holds the spec's penalty, named apart from any feature;
     ``r2_train`` is the share of the training rows' variance that the fit explains.
+    With ``left_out``, every model is fitted once without each named group of
+    features; these have coefficient 0, and a column ``left_out`` has the name.
     """
     ship_with_tasks()
     keys, features, specs = list(keys), list(features), list(specs)
     first = {"all": 0, "last": -1, "none": None}[folds]
     arr = T.ArrayType(T.DoubleType())
+    variants = [(name, [j for j, c in enumerate(features) if c not in group])
+                for name, group in (left_out or {None: ()}).items()]
     schema = T.StructType([rows.schema[k] for k in keys] + [
         T.StructField("fold", T.IntegerType()), T.StructField("model", T.StringType()),
         T.StructField("reg_alpha", T.DoubleType()), T.StructField("fit_intercept", T.BooleanType()),
         T.StructField("intercept", T.DoubleType()), T.StructField("coef", arr),
-        T.StructField("mean", arr), T.StructField("scale", arr), T.StructField("r2_train", T.DoubleType())])
+        T.StructField("mean", arr), T.StructField("scale", arr), T.StructField("r2_train", T.DoubleType())]
+        + ([T.StructField("left_out", T.StringType())] if left_out else []))
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(order)
@@ -143,9 +150,12 @@ def fit_folds(rows: DataFrame, keys: Sequence[str], order: str, features: Sequen
         levels = [y[part].mean() for _, part in chosen]
         parts = [(Z, y[part] - level) for (Z, _, _), (_, part), level in zip(scaled, chosen, levels, strict=True)]
         fits = []
-        for spec in specs:
-            coef, intercepts = _coefficients(parts, spec), levels if spec["fit_intercept"] else [0.0] * len(levels)
+        for spec, (name, kept) in product(specs, variants):
+            coef = np.zeros((len(parts), len(features)))
+            coef[:, kept] = _coefficients([(Z[:, kept], y) for Z, y in parts], spec)
+            intercepts = levels if spec["fit_intercept"] else [0.0] * len(levels)
             fits.append(pd.DataFrame({
+                "left_out": name,
                 "fold": [fold for fold, _ in chosen], "model": spec["model"], "reg_alpha": float(spec["alpha"]),
                 "fit_intercept": spec["fit_intercept"], "intercept": intercepts,
                 "coef": list(coef), "mean": [mean for _, mean, _ in scaled], "scale": [scale for _, _, scale in scaled],

@@ -143,12 +143,8 @@ def feature_group_value(features: DataFrame, groups: dict[str, Sequence[str]] =
     unknown = {c for group in groups.values() for c in group} - set(inputs.features)
     if unknown:
         raise ValueError(f"the model has no input {', '.join(sorted(unknown))}")
-    tested = None
-    for name, group in {"none": (), **groups}.items():
-        kept = TR.ModelInputs(inputs.target, tuple(c for c in inputs.features if c not in group))
-        part = TR.walk_forward_predictions(features, inputs=kept).withColumn("left_out", F.lit(name))
-        tested = part if tested is None else tested.unionByName(part)
-    return regression_metrics(tested, [*TR.KEYS, "left_out"])
+    models = TR.fits(features, [TR.default_spec()], inputs=inputs, left_out={"none": (), **groups})
+    return regression_metrics(TR.predict_tests(features, models, inputs=inputs, carried=["left_out"]), [*TR.KEYS, "left_out"])
 
 
 def merge_clusters(distance: np.ndarray, limit: float) -> list[list[int]]:
