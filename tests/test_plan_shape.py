@@ -6,7 +6,9 @@ import pytest
 
 from weekcast import session
 from weekcast.functions.calendar import week_ending
+from weekcast.operators.align import align_on_keys
 from weekcast.operators.models import model_spec
+from weekcast.operators.windows import by_series
 from weekcast.plans import confidence
 from weekcast.plans import features as FT
 from weekcast.plans import panel as P
@@ -78,6 +80,13 @@ def test_large_files_are_shuffled_into_more_partitions(spark, root, monkeypatch)
     assert f", {session.partitions_for(bars)})" in physical(W.current_bars(bars))
 
 
+def test_aligned_series_need_no_further_shuffle_for_their_windows(spark):
+    price, interest = (spark.range(9).selectExpr("id % 3 as security_id", "date_add(date'2024-01-01', 7 * int(id)) as week",
+                                                 f"id as {name}") for name in ("price", "gt_interest"))
+    aligned = align_on_keys([price, interest], ["security_id", "week"])
+    assert physical(by_series(aligned, ["security_id"])).count("Exchange hashpartitioning") == 1
+
+
 def test_feature_groups_are_fitted_in_one_pass(panel):
     plan = physical(confidence.feature_group_value(panel_features(panel)))
     assert plan.count("FlatMapGroupsInPandas") == 1
