@@ -13,6 +13,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -163,13 +164,19 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, id_col: str = "doc_id", te
 
 def decode_ids(encoded: DataFrame, ranks_path: str, *, id_col: str = "doc_id") -> DataFrame:
     """Adds ``decoded binary``, the bytes that a row's ``ids`` stand for."""
-    token_bytes = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
     schema = pa.schema([("id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
 
     def worker():
         def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-            decoded = [b"".join(map(token_bytes.__getitem__, ids)) for ids in batch.column(1).to_pylist()]
-            return record_batch(schema, [batch.column(0), batch.column(1).cast(schema.field("ids").type), decoded])
+            ids = batch.column(1)
+            starts = ids.offsets.to_numpy()
+            spelled = pa.ListArray.from_arrays(pa.array(starts - starts[0]), tokens.take(ids.flatten()))
+            decoded = pc.binary_join(spelled, b"")
+            if decoded.null_count:
+                raise ValueError("an id has no token")
+            return record_batch(schema, [batch.column(0), ids.cast(schema.field("ids").type), decoded])
 
         return decode
 
