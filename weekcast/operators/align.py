@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,21 +10,26 @@ from pyspark.sql import functions as F
 from weekcast.operators.windows import by_series
 
 
-def align_on_keys(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+def align_on_keys(sources: Sequence[DataFrame], keys: Sequence[str],
+                  unfold: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Full outer alignment of sources that are each unique on ``keys``.
 
     Instead of a chain of full outer joins (one shuffle each), the sources are
     stacked with ``unionByName`` and merged by one aggregation on the keys.
     Every value column comes from exactly one source, so ``max`` picks it.
     Rows are dealt out by the first key, a series, whose windows then need no
-    further shuffle.
+    further shuffle.  ``unfold`` turns rows into those to align once they are
+    dealt out, so that what it adds is not shuffled.
     """
     keys = list(keys)
     stacked = sources[0]
     for s in sources[1:]:
         stacked = stacked.unionByName(s, allowMissingColumns=True)
-    values = [c for c in stacked.columns if c not in keys]
-    return by_series(stacked, keys[:1]).groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
+    dealt = by_series(stacked, keys[:1])
+    if unfold is not None:
+        dealt = unfold(dealt)
+    values = [c for c in dealt.columns if c not in keys]
+    return dealt.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
 
 
 def select_context_columns(context: DataFrame, wanted: Sequence[str], keys: Sequence[str],

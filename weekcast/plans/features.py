@@ -76,12 +76,17 @@ CHAINED_SPECS = [
 
 def features_before_drop(panel: DataFrame, specs=FEATURE_SPECS, beta_window: int = BETA_WINDOW) -> DataFrame:
     """Every feature row of the panel, nulls included (warm-up rows and the unlabelled last row)."""
+    return series_features(by_series(panel, KEYS), KEYS, specs, beta_window)
+
+
+def series_features(rows: DataFrame, keys, specs=FEATURE_SPECS, beta_window: int = BETA_WINDOW) -> DataFrame:
+    """Every feature row of panel rows that lie by asset; ``keys`` tell one series from another."""
     validate_specs(specs)
-    rows = by_series(panel, KEYS).withColumn("gt_interest", F.col("gt_interest").cast("double"))
-    rows = add_returns_beta_alpha(rows, beta_window, KEYS, ORDER)
+    rows = rows.withColumn("gt_interest", F.col("gt_interest").cast("double"))
+    rows = add_returns_beta_alpha(rows, beta_window, keys, ORDER)
     before = set(rows.columns)
-    rows = apply_feature_specs(rows, specs, KEYS, ORDER)
-    usual = [c for c in FEATURE_COLUMNS if c in rows.columns]
+    rows = apply_feature_specs(rows, specs, keys, ORDER)
+    usual = [*[k for k in keys if k not in FEATURE_COLUMNS], *[c for c in FEATURE_COLUMNS if c in rows.columns]]
     return rows.select(*usual, *[c for c in rows.columns if c not in before and c not in usual])
 
 

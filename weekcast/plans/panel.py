@@ -53,21 +53,21 @@ def macro_block(weekly_macro: DataFrame) -> DataFrame:
 
 
 def asset_sources(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame,
-                  securities: DataFrame) -> list[DataFrame]:
-    """Each asset's own weekly sources, unique on (security_id, week)."""
+                  securities: DataFrame, carried: tuple[str, ...] = ()) -> list[DataFrame]:
+    """Each asset's own weekly sources, unique on (security_id, week); ``carried`` columns of all three are kept."""
     a = assets(securities)
-    price = weekly.join(a, "symbol").select("security_id", "week", F.col("close").alias("price"))
-    gt = search_weekly.join(a, "security_id").select("security_id", "week", "gt_interest")
+    price = weekly.join(a, "symbol").select("security_id", "week", *carried, F.col("close").alias("price"))
+    gt = search_weekly.join(a, "security_id").select("security_id", "week", *carried, "gt_interest")
     m = (micro.join(a, "symbol")
-              .select("security_id", F.date_add("week", 3).alias("week"),
+              .select("security_id", F.date_add("week", 3).alias("week"), *carried,
                       *[F.col(k).alias(v) for k, v in MICRO_COLUMNS.items()]))
     return [price, gt, m]
 
 
-def benchmark_weeks(weekly: DataFrame, securities: DataFrame) -> DataFrame:
-    """(benchmark_symbol, week, bench, in_bench) of every benchmark."""
+def benchmark_weeks(weekly: DataFrame, securities: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(benchmark_symbol, week, bench, in_bench) of every benchmark, with the ``carried`` columns."""
     return benchmark_series(weekly, assets(securities)).select(
-        "benchmark_symbol", "week", F.col("close").alias("bench"), F.lit(True).alias("in_bench"))
+        "benchmark_symbol", "week", *carried, F.col("close").alias("bench"), F.lit(True).alias("in_bench"))
 
 
 def aligned_panel(weekly: DataFrame, micro: DataFrame, search_weekly: DataFrame, securities: DataFrame,

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weekcast.operators.models import regression_metrics
+from weekcast.operators.models import fit_folds, regression_metrics
 from weekcast.operators.peers import closest_peers
 from weekcast.operators.pooled import fit_pooled, number_weeks, predict_pooled
+from weekcast.operators.windows import by_series
 from weekcast.plans import training as TR
 from weekcast.plans.assets import residual_alpha, weekly_returns
-from weekcast.plans.features import build_features, features_before_drop
+from weekcast.plans.dated_panels import DATES, RUN, fold_dates, panels_on, unfold_dates
+from weekcast.plans.features import build_features, series_features
 from weekcast.plans.model_jobs import features_table
 from weekcast.plans.panel import build_panel, panel_inputs
 from weekcast.plans.weekly import known_search_interest, point_in_time_macro_weekly, weekly_close_prices
@@ -91,34 +93,37 @@ def point_in_time_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
         evaluated("as_known", {**latest, **known_values(Tables(spark, root))}))
 
 
-def forecast_on(spark: SparkSession, root: str, date: str, store: StageStore) -> DataFrame:
-    """(security_id, pred): the forecasts of one Monday from what had arrived by its beginning.
+def forecasts_on(tables: Tables, dates: Sequence[str], store: StageStore) -> DataFrame:
+    """(run_date, security_id, pred): the forecasts of past Mondays, each from what had arrived by its beginning.
 
-    Writes the final models and the forecasts.
+    All dates are worked out side by side, and rows that are the same on
+    several of them are shuffled and written once.  Writes the feature rows,
+    and the final models and the forecasts under their dates.
     """
-    inputs = panel_inputs(spark, root, received_by=f"{date} 00:00:00")
-    panel = build_panel({**inputs, **known_values(Tables(spark, root), date)})
-    rows = store.write_and_read(features_before_drop(panel), "features_all")
-    final = store.write_and_read(TR.final_model_fit(rows.na.drop("any")), "model")
-    ready = rows.where(F.col(TR.ORDER) == F.to_date(F.lit(date))).na.drop("any", subset=TR.MODEL_FEATURES)
-    scored = TR.score_rows(ready, final).select(*TR.KEYS, F.col(TR.PREDICTED).alias("pred"))
-    return store.write_and_read(scored, "forecasts")
+    keys = [RUN, *TR.KEYS]
+    macro = {date: known_values(tables, date)["weekly_macro"] for date in dates}
+    panels = panels_on(tables, dates, macro, known_search_interest(tables.search_exports()), store)
+    rows = store.write_and_read(fold_dates(series_features(panels, keys), dates), "features_all")
+    labelled = rows.na.drop("any").select(DATES, *TR.KEYS, TR.ORDER, *TR.MODEL_FEATURES, TR.TARGET)
+    models = fit_folds(unfold_dates(by_series(labelled, TR.KEYS)), keys, TR.ORDER, TR.MODEL_FEATURES, TR.TARGET,
+                       [TR.default_spec()], TR.TRAIN_WINDOW, TR.HORIZON, folds="none", final=True)
+    final = store.write_and_read(TR.model_table(models, keys), "model", partition_by=[RUN])
+    ready = unfold_dates(rows.where(F.array_contains(DATES, F.col(TR.ORDER)))).where(F.col(RUN) == F.col(TR.ORDER))
+    scored = TR.score_rows(ready.na.drop("any", subset=TR.MODEL_FEATURES), final, keys=keys).select(
+        *keys, F.col(TR.PREDICTED).alias("pred"))
+    return store.write_and_read(scored, "forecasts", partition_by=[RUN])
 
 
 def forecast_replay(spark: SparkSession, root: str, dates: Sequence[str], folder: str) -> DataFrame:
     """(run_date, security_id, pred, y): forecasts as they would have been made on past Mondays, and what happened.
 
-    Each run is written under its date; ``run_metrics`` has their accuracy per
-    date.  ``y`` is null while the week after has not happened.
+    ``run_metrics`` has their accuracy per date.  ``y`` is null while the week
+    after has not happened.
     """
-    tables, runs = Tables(spark, root), None
-    for date in dates:
-        made = forecast_on(spark, root, date, StageStore(spark, f"{folder}/run_date={date}"))
-        dated = made.select(F.to_date(F.lit(date)).alias("run_date"), *TR.KEYS, "pred")
-        runs = dated if runs is None else runs.unionByName(dated)
+    tables, store = Tables(spark, root), StageStore(spark, folder)
+    runs = forecasts_on(tables, dates, store)
     happened = residual_alpha(weekly_close_prices(tables.bars()), tables.securities()).select(
         *TR.KEYS, F.col(TR.ORDER).alias("run_date"), F.col(TR.TARGET).alias("y"))
-    store = StageStore(spark, folder)
     replayed = store.write_and_read(runs.join(happened, [*TR.KEYS, "run_date"], "left").select(
         "run_date", *TR.KEYS, "pred", "y"), "replay")
     store.write(regression_metrics(replayed.where("y is not null"), ["run_date"]), "run_metrics", fmt="json")

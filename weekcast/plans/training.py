@@ -153,11 +153,12 @@ def oos_cutoff_date(features: DataFrame, T: int = TRAIN_WINDOW, H: int = HORIZON
     return cutoff_rows(numbered(features), KEYS, ORDER, T, H)
 
 
-def score_rows(features: DataFrame, last: DataFrame, inputs: ModelInputs = INPUTS) -> DataFrame:
+def score_rows(features: DataFrame, last: DataFrame, inputs: ModelInputs = INPUTS,
+               keys: Sequence[str] = KEYS) -> DataFrame:
     """Every row of each asset scored with its one model in ``last``."""
-    models = last.select(*KEYS, "intercept", "coef", "mean", "scale")
-    scored = features.select(*KEYS, ORDER, inputs.target, *inputs.features).join(models, KEYS)
-    return scored.select(*KEYS, ORDER, inputs.target, prediction(inputs.features).alias(inputs.predicted),
+    models = last.select(*keys, "intercept", "coef", "mean", "scale")
+    scored = features.select(*keys, ORDER, inputs.target, *inputs.features).join(models, list(keys))
+    return scored.select(*keys, ORDER, inputs.target, prediction(inputs.features).alias(inputs.predicted),
                          *inputs.features)
 
 
@@ -167,10 +168,10 @@ def score_with_last_fold(features: DataFrame, spec: dict | None = None, T: int =
     return score_rows(features, fits(features, [spec or default_spec()], T, H, expanding, inputs, folds="last"), inputs)
 
 
-def model_table(models: DataFrame) -> DataFrame:
+def model_table(models: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The final refits among fitted models."""
     return models.filter(F.col("fold") == FINAL_FOLD).select(
-        *KEYS, F.col("model").alias("model_type"), "mean", "scale", "coef", "intercept")
+        *keys, F.col("model").alias("model_type"), "mean", "scale", "coef", "intercept")
 
 
 def final_model_fit(features: DataFrame, spec: dict | None = None, T: int = TRAIN_WINDOW,

@@ -64,8 +64,8 @@ def ohlcv_from_current(current: DataFrame) -> DataFrame:
     return ohlcv_bars(current.select("symbol", "ts", *B.OHLCV_FIELDS), SYMBOL, "ts", day="FRI")
 
 
-def subweek_bars(current: DataFrame) -> DataFrame:
-    """Current bars reduced per (symbol, Monday week, Friday week).
+def subweek_bars(current: DataFrame, keys=SYMBOL) -> DataFrame:
+    """Current bars reduced per series (``keys``), Monday week and Friday week.
 
     Every bar belongs to one Monday week and one Friday week, so these rows
     carry everything both calendars need, including the timestamps that order
@@ -75,7 +75,7 @@ def subweek_bars(current: DataFrame) -> DataFrame:
     ts = F.col("ts")
     has = lambda c: F.when(F.col(c).isNotNull(), ts)
     return (current.withColumn("_fri", week_ending("ts", "FRI")).withColumnRenamed("monday", "_mon")
-                   .groupBy("symbol", "_mon", "_fri")
+                   .groupBy(*keys, "_mon", "_fri")
                    .agg(F.max_by("adj_close", has("adj_close")).alias("adj_close"),
                         F.max(has("adj_close")).alias("_adj_ts"),
                         F.min_by("open", has("open")).alias("open"), F.min(has("open")).alias("_open_ts"),
@@ -84,18 +84,20 @@ def subweek_bars(current: DataFrame) -> DataFrame:
                         F.sum("volume").alias("volume")))
 
 
-def closes_from_subweeks(sub: DataFrame) -> DataFrame:
-    closes = (by_series(sub, SYMBOL).groupBy("symbol", F.col("_mon").alias("week"))
+def closes_from_subweeks(sub: DataFrame, keys=SYMBOL) -> DataFrame:
+    """Monday-week closes from sub-week rows that lie by symbol."""
+    closes = (sub.groupBy(*keys, F.col("_mon").alias("week"))
                  .agg(F.max_by("adj_close", F.col("_adj_ts")).alias("close")))
-    return fill_calendar(closes, SYMBOL, "week", 7)
+    return fill_calendar(closes, keys, "week", 7)
 
 
-def ohlcv_from_subweeks(sub: DataFrame) -> DataFrame:
-    bars = (by_series(sub, SYMBOL).groupBy("symbol", F.col("_fri").alias("week"))
+def ohlcv_from_subweeks(sub: DataFrame, keys=SYMBOL) -> DataFrame:
+    """Friday-week OHLCV bars from sub-week rows that lie by symbol."""
+    bars = (sub.groupBy(*keys, F.col("_fri").alias("week"))
                .agg(F.min_by("open", F.col("_open_ts")).alias("open"), F.max("high").alias("high"),
                     F.min("low").alias("low"), F.max_by("close", F.col("_close_ts")).alias("close"),
                     F.sum("volume").alias("volume")))
-    bars = fill_calendar(bars, SYMBOL, "week", 7, zero_cols=["volume"])
+    bars = fill_calendar(bars, keys, "week", 7, zero_cols=["volume"])
     return bars.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0)).cast("bigint"))
 
 
@@ -109,7 +111,8 @@ def weekly_closes_and_bars(current: DataFrame, materialize: bool = True) -> tupl
     sub = subweek_bars(current)
     if materialize:
         sub = write_table(sub, fresh_run_dir(current.sparkSession, "subweek_bars"))
-    return closes_from_subweeks(sub), ohlcv_from_subweeks(sub)
+    dealt = by_series(sub, SYMBOL)
+    return closes_from_subweeks(dealt), ohlcv_from_subweeks(dealt)
 
 
 def treated_closes(current: DataFrame, how: str | Callable) -> DataFrame:

@@ -88,7 +88,7 @@ class StageStore:
             reader = reader.schema(schema)
         return reader.load(self.path(stage, version))
 
-    def write_and_read(self, df: DataFrame, stage: str, fmt: str = "parquet") -> DataFrame:
+    def write_and_read(self, df: DataFrame, stage: str, fmt: str = "parquet", partition_by=()) -> DataFrame:
         """Write a new version and continue from the written files (cuts lineage)."""
-        version = self.write(df, stage, fmt)
+        version = self.write(df, stage, fmt, partition_by)
         return self.read(stage, version, fmt, schema=df.schema).select(*df.columns)
