@@ -128,3 +128,20 @@ def test_landed_bars_are_stored_without_a_shuffle(spark, root, tmp_path):
     for landed in (bars.where("received_at < '2022-01-01'"), bars.where("received_at >= '2022-01-01'")):
         tables.merge(landed)
     assert len(stored) == 2 and not any("Exchange" in plan for plan in stored)
+
+
+def test_merge_leaves_other_earlier_bars_out_before_the_shuffle(spark, root, tmp_path):
+    weekly = []
+
+    class Watched(WeeklyTables):
+        def _write(self, rows, table, *args):
+            if table != "current":
+                weekly.append(physical(rows))
+            super()._write(rows, table, *args)
+
+    bars = Tables(spark, root).bars()
+    tables = Watched(spark, str(tmp_path / "tables"))
+    for landed in (bars.where("received_at < '2022-01-01'"), bars.where("received_at >= '2022-01-01'")):
+        tables.merge(landed)
+    for plan in weekly[2:]:
+        assert plan.index("Exchange hashpartitioning(symbol") < plan.index("LeftSemi")

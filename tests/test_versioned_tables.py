@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekcast.plans import weekly
 from weekcast.sources.tables import Tables
+from weekcast.streaming import incremental
 from weekcast.streaming.incremental import (WeeklyTables, merge_by_cutoffs, stream_weekly_tables, upsert_weekly_closes,
                                             weekly_close_changes)
 
@@ -89,6 +90,14 @@ def test_a_small_batch_writes_only_its_own_weeks(spark, bars, tmp_path):
     assert tables.changed_closes(2).count() <= 1
 
 
+def test_many_late_bars_are_merged_as_few_are(spark, bars, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "LATE_BARS", 0)
+    tables = WeeklyTables(spark, str(tmp_path))
+    merge_by_cutoffs(bars, tables, CUTOFFS)
+    assert same(tables.closes(), weekly.weekly_close_prices(bars))
+    assert same(tables.ohlcv(), weekly.weekly_ohlcv(bars, weekly.DEFAULT_START))
+
+
 def test_compacting_keeps_earlier_versions(spark, bars, tmp_path):
     tables = WeeklyTables(spark, str(tmp_path), compact_after=2)
     merge_by_cutoffs(bars, tables, CUTOFFS)

@@ -13,7 +13,9 @@ is read as the newest row of each key among its version's merges; weeks
 without any bar are filled in then.
 
 A merge reads only the months around its own bars and writes only these bars
-and the symbol-weeks that they touch.  Once a version is made up of
+and the symbol-weeks that they touch.  Most bars open a week that is later than
+all merged ones; earlier bars are needed for the other weeks alone, and while
+these are few, no other earlier bars are shuffled.  Once a version is made up of
 ``compact_after`` merges, the next one writes the whole tables anew, so that
 reading stays cheap; earlier versions stay as they are.
 Nothing is dropped for lateness: a bar landing a year late reopens its week.
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -42,14 +44,22 @@ CLOSES = "symbol string, week date, close double, merge string"
 OHLCV = "symbol string, week date, open double, high double, low double, close double, volume bigint, merge string"
 
 
+#: Late bars whose weeks a merge broadcasts, about 100 MB; with more of them, earlier bars are shuffled to meet these weeks.
+LATE_BARS = 2_000_000
+
+
 @dataclass(frozen=True)
 class Version:
-    """A published state: its number, its merges from old to new, and what has been merged so far."""
+    """A published state: its number, its merges from old to new, and what has been merged so far.
+
+    ``last_bar`` is the time of the latest bar; without it, any week may have been merged before.
+    """
 
     number: int = 0
     merges: tuple[str, ...] = ()
     received_at: str | None = None
     batch: int | None = None
+    last_bar: str | None = None
 
 
 def _when(column: str) -> Column:
@@ -63,6 +73,12 @@ def _latest(deliveries: DataFrame, *carried: str) -> DataFrame:
     return deliveries.groupBy("symbol", "ts", *carried).agg(F.max("received_at").alias("received_at"), *values)
 
 
+def _months_around(months: Iterable[str]) -> list[str]:
+    """The months and those next to them, which hold all bars of their weeks."""
+    return sorted({f"{at // 12:04d}-{at % 12 + 1:02d}" for month in months
+                   for own in [12 * int(month[:4]) + int(month[5:]) - 1] for at in (own - 1, own, own + 1)})
+
+
 def _closes(bars: DataFrame) -> DataFrame:
     return bars.groupBy("symbol", "week").agg(F.max_by("adj_close", _when("adj_close")).alias("close"))
 
@@ -178,24 +194,38 @@ class WeeklyTables:
             rows = _latest(dealt, "month", "part").drop("part")
         self._write(rows, "current", name, ("month",))
         added = self._read("current", CURRENT, (name,))
-        received, months = added.agg(F.max("received_at").cast("string"), F.collect_set("month")).first()
+        # weeks that start after the latest bar so far have no earlier bars
+        late = F.lit(True) if before.last_bar is None else \
+            F.col("ts") < F.to_timestamp_ntz(F.lit(before.last_bar)) + F.expr("INTERVAL 7 DAYS")
+        received, last, months, late_months, n_late = added.agg(
+            F.max("received_at").cast("string"), F.max("ts").cast("string"), F.collect_set("month"),
+            F.collect_set(F.when(late, F.col("month"))), F.count_if(late)).first()
         merges = before.merges
         if months:
             merges = (name,) if whole else (*before.merges, name)
             for table, day, weekly in (("closes", "MON", _closes), ("ohlcv", "FRI", _ohlcv)):
                 bars = added.withColumn("week", week_ending("ts", day))
-                latest = _latest(bars.repartition("symbol", "week"), "week") if whole else \
-                    self._touched(merges, bars, months, day)
+                if not whole and n_late > LATE_BARS:
+                    latest = self._touched(merges, bars, months, day)
+                else:
+                    if not whole:
+                        bars = bars.unionByName(self._reopened(before.merges, bars.where(late), late_months, day))
+                    latest = _latest(bars.repartition("symbol", "week"), "week")
                 self._write(weekly(latest), table, name)
-        received_at = max(filter(None, (before.received_at, received)), default=None)
-        self._publish(Version(number, merges, received_at, before.batch if batch is None else batch))
+        newest = lambda *times: max(filter(None, times), default=None)
+        self._publish(Version(number, merges, newest(before.received_at, received),
+                              before.batch if batch is None else batch, newest(before.last_bar, last)))
         return number
 
+    def _reopened(self, merges: tuple[str, ...], late: DataFrame, months: list[str], day: str) -> DataFrame:
+        """Merged bars of the symbol-weeks that few late bars belong to; the others are left out where they are read."""
+        bars = self._read("current", CURRENT, merges).where(F.col("month").isin(_months_around(months)))
+        weeks = F.broadcast(late.select("symbol", "week").distinct())
+        return bars.withColumn("week", week_ending("ts", day)).join(weeks, ["symbol", "week"], "left_semi")
+
     def _touched(self, merges: tuple[str, ...], added: DataFrame, months: list[str], day: str) -> DataFrame:
         """Current bars of the symbol-weeks that have an added bar, read from the months around those."""
-        near = {f"{at // 12:04d}-{at % 12 + 1:02d}" for month in months
-                for own in [12 * int(month[:4]) + int(month[5:]) - 1] for at in (own - 1, own, own + 1)}
-        bars = self._read("current", CURRENT, merges).where(F.col("month").isin(sorted(near)))
+        bars = self._read("current", CURRENT, merges).where(F.col("month").isin(_months_around(months)))
         weeks = added.select("symbol", "week").distinct().hint("shuffle_hash")
         # bars are left by symbol and week, where their latest deliveries and weekly values need no further shuffle
         return _latest(bars.withColumn("week", week_ending("ts", day)).join(weeks, ["symbol", "week"], "left_semi"), "week")
