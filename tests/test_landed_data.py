@@ -56,3 +56,11 @@ def test_relative_strength_against_a_plain_walk(spark, sf0001):
     closes = weekly.weekly_close_prices_job(spark, sf0001)
     owned = assets.assets(Tables(spark, sf0001).securities())
     assert len(found) == closes.join(owned, "symbol").where(F.col("week").isNotNull()).count()
+
+
+def test_weekly_parts_carry_no_times_and_give_the_weeks_of_the_bars(spark, sf0001):
+    current = weekly.current_bars(Tables(spark, sf0001).bars()).cache()
+    assert "timestamp" not in " ".join(kind for _, kind in weekly.subweek_bars(current).dtypes)
+    closes, ohlcv = weekly.weekly_closes_and_bars(current, materialize=False)
+    for found, expected in ((closes, weekly.closes_from_current(current)), (ohlcv, weekly.ohlcv_from_current(current))):
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions.calendar import week_ending
@@ -68,34 +68,39 @@ def subweek_bars(current: DataFrame, keys=SYMBOL) -> DataFrame:
     """Current bars reduced per series (``keys``), Monday week and Friday week.
 
     Every bar belongs to one Monday week and one Friday week, so these rows
-    carry everything both calendars need, including the timestamps that order
-    first and last values in the roll-ups.  Current bars lie by symbol and Monday
-    week already, so this needs no shuffle.
+    carry everything both calendars need.  The parts of a week follow each other
+    in time as their weeks in the other calendar do, which orders first and last
+    values in the roll-ups.  Current bars lie by symbol and Monday week already,
+    so this needs no shuffle.
     """
     ts = F.col("ts")
     has = lambda c: F.when(F.col(c).isNotNull(), ts)
     return (current.withColumn("_fri", week_ending("ts", "FRI")).withColumnRenamed("monday", "_mon")
                    .groupBy(*keys, "_mon", "_fri")
                    .agg(F.max_by("adj_close", has("adj_close")).alias("adj_close"),
-                        F.max(has("adj_close")).alias("_adj_ts"),
-                        F.min_by("open", has("open")).alias("open"), F.min(has("open")).alias("_open_ts"),
+                        F.min_by("open", has("open")).alias("open"),
                         F.max("high").alias("high"), F.min("low").alias("low"),
-                        F.max_by("close", has("close")).alias("close"), F.max(has("close")).alias("_close_ts"),
+                        F.max_by("close", has("close")).alias("close"),
                         F.sum("volume").alias("volume")))
 
 
+def _part_with(value: str, other_week: str) -> Column:
+    """Orders the parts of a week that have the value, by their week in the other calendar."""
+    return F.when(F.col(value).isNotNull(), F.col(other_week))
+
+
 def closes_from_subweeks(sub: DataFrame, keys=SYMBOL) -> DataFrame:
     """Monday-week closes from sub-week rows that lie by symbol."""
     closes = (sub.groupBy(*keys, F.col("_mon").alias("week"))
-                 .agg(F.max_by("adj_close", F.col("_adj_ts")).alias("close")))
+                 .agg(F.max_by("adj_close", _part_with("adj_close", "_fri")).alias("close")))
     return fill_calendar(closes, keys, "week", 7)
 
 
 def ohlcv_from_subweeks(sub: DataFrame, keys=SYMBOL) -> DataFrame:
     """Friday-week OHLCV bars from sub-week rows that lie by symbol."""
     bars = (sub.groupBy(*keys, F.col("_fri").alias("week"))
-               .agg(F.min_by("open", F.col("_open_ts")).alias("open"), F.max("high").alias("high"),
-                    F.min("low").alias("low"), F.max_by("close", F.col("_close_ts")).alias("close"),
+               .agg(F.min_by("open", _part_with("open", "_mon")).alias("open"), F.max("high").alias("high"),
+                    F.min("low").alias("low"), F.max_by("close", _part_with("close", "_mon")).alias("close"),
                     F.sum("volume").alias("volume")))
     bars = fill_calendar(bars, keys, "week", 7, zero_cols=["volume"])
     return bars.withColumn("volume", F.coalesce(F.col("volume"), F.lit(0)).cast("bigint"))
